@@ -72,20 +72,37 @@ def upper_median(values: DataFrame, key: list[str], value: str) -> DataFrame:
             .select(*key, F.col(value).alias("median")))
 
 
-def source_agreement(candidates: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:
-    """Per key: ``n_sources`` and ``src_spread_pct`` = r2(100 * (max - min) / upper median)
-    over non-zero volumes, 0 when there are none."""
+def null_safe_join(left: DataFrame, right: DataFrame, key: list[str],
+                   how: str = "inner") -> DataFrame:
+    """Join on ``key`` treating null as an ordinary key value (as grouping does)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in key],
+                           *[c for c in right.columns if c not in key])
+    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in key]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in key])
+
+
+def _agreement_aggregates() -> list[F.Column]:
     nonzero = F.when(F.col("volume") != 0, F.col("volume"))
-    counts = candidates.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n_sources"),
-        F.min(nonzero).alias("_vmin"),
-        F.max(nonzero).alias("_vmax"))
+    return [F.count(F.lit(1)).alias("n_sources"),
+            F.min(nonzero).alias("_vmin"),
+            F.max(nonzero).alias("_vmax")]
+
+
+def _with_spread(per_key: DataFrame, candidates: DataFrame, key: list[str]) -> DataFrame:
+    """Attach ``src_spread_pct`` to per-key aggregates holding ``_vmin`` and ``_vmax``."""
     medians = upper_median(candidates.where(F.col("volume") != 0).select(*key, "volume"),
                            key, "volume")
     spread = round_half_even(F.lit(100.0) * (F.col("_vmax") - F.col("_vmin")) / F.col("median"), 2)
-    return (counts.join(medians, key, "left")
-            .select(*key, "n_sources",
-                    F.coalesce(spread, F.lit(0.0)).alias("src_spread_pct")))
+    return (null_safe_join(per_key, medians, key, "left")
+            .withColumn("src_spread_pct", F.coalesce(spread, F.lit(0.0)))
+            .drop("_vmin", "_vmax", "median"))
+
+
+def source_agreement(candidates: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:
+    """Per key: ``n_sources`` and ``src_spread_pct`` = r2(100 * (max - min) / upper median)
+    over non-zero volumes, 0 when there are none."""
+    per_key = candidates.groupBy(*key).agg(*_agreement_aggregates())
+    return _with_spread(per_key, candidates, key).select(*key, "n_sources", "src_spread_pct")
 
 
 def bound_flags(products: DataFrame) -> tuple[DataFrame, list[F.Column]]:
@@ -134,13 +151,15 @@ def consolidate(screened: DataFrame, products: DataFrame,
     and ``folder_day`` are kept after the published columns.
     """
     candidates = screened.where(F.col("status") == "candidate")
-    winners = latest_versions(candidates)
-    agreement = source_agreement(candidates)
+    payload = F.struct(*[F.col(c) for c in WINNER_COLUMNS])
+    per_day = (candidates.groupBy(*DAY_KEY)
+               .agg(F.min_by(payload, _version_order()).alias("w"), *_agreement_aggregates())
+               .select(*DAY_KEY, "w.*", "n_sources", "_vmin", "_vmax"))
+    judged = _with_spread(per_day, candidates, DAY_KEY)
     bounds, bflags = bound_flags(products)
     implied, mismatch = implied_price(tolerance)
     disagreement = (F.col("src_spread_pct") > disagreement_pct).alias("source_disagreement")
-    flagged = (winners.join(agreement, DAY_KEY, "inner")
-               .join(bounds, "product", "left")
+    flagged = (judged.join(bounds, "product", "left")
                .select("*", *bflags, implied, mismatch, disagreement))
     flags = F.concat_ws(";", *[F.when(F.col(f), F.lit(f)) for f in FLAG_ORDER]).alias("flags")
     extra = ["file_id", "sheet_idx", "mtime", "folder_ym", "folder_day"] if keep_provenance else []

@@ -66,7 +66,8 @@ judged AS (
              AND abs(w.revenue / w.volume - w.price) / w.price > 0.15, false)
       AS implied_price_mismatch
   FROM winners w
-  JOIN agreement a USING (station_id, product, date)
+  JOIN agreement a ON a.station_id IS NOT DISTINCT FROM w.station_id
+    AND a.product IS NOT DISTINCT FROM w.product AND a.date IS NOT DISTINCT FROM w.date
   LEFT JOIN fuel_products p ON p.product = w.product
 ),
 daily_all AS (
