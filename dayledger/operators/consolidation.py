@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from dayledger import profile
 from dayledger.functions.rounding import round_half_even
+from dayledger.operators.joins import null_safe_join
 from dayledger.operators.screening import assign_status
 from dayledger.schemas import DAILY_COLUMNS, DAY_KEY, MEASURES
 from dayledger.sources.archive import checked_broadcast
@@ -72,15 +73,6 @@ def upper_median(values: DataFrame, key: list[str], value: str) -> DataFrame:
             .select(*key, F.col(value).alias("median")))
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, key: list[str],
-                   how: str = "inner") -> DataFrame:
-    """Join on ``key`` treating null as an ordinary key value (as grouping does)."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in key],
-                           *[c for c in right.columns if c not in key])
-    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in key]
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in key])
-
-
 def _agreement_aggregates() -> list[F.Column]:
     nonzero = F.when(F.col("volume") != 0, F.col("volume"))
     return [F.count(F.lit(1)).alias("n_sources"),

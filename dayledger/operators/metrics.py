@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dayledger import profile
 from dayledger.functions.calendar import month_key, shift_month_key
 from dayledger.functions.rounding import pct_change, round_half_even
+from dayledger.operators.joins import null_safe_join
 from dayledger.schemas import PAY_METHODS, SERIES
 
 
@@ -145,7 +146,7 @@ def _growth_against(clean: DataFrame, offset: int, series: list[str]) -> DataFra
         shift_month_key(F.col("month"), offset).alias("base_month"))
     base = months.select(*series, F.col("month").alias("base_month"),
                          F.col("volume").alias("bv"), F.col("revenue").alias("br"))
-    return ref.join(base, [*series, "base_month"], "inner")
+    return null_safe_join(ref, base, [*series, "base_month"])
 
 
 def mom_growth(clean: DataFrame, series: list[str] = SERIES) -> DataFrame:
@@ -207,7 +208,7 @@ def payment_mix(clean: DataFrame, days: int = profile.TRAILING_DAYS,
                   .agg(F.max_by(F.struct("month", "volume"), F.col("rank")).alias("p"))
                   .select(*series, F.col("p.month").alias("pool_month"),
                           (F.col("p.volume") == 0).alias("fallback")))
-    pooled = c.join(pool_month, series, "inner").where(
+    pooled = null_safe_join(c, pool_month, series).where(
         F.when(F.col("fallback"), F.col("date") > F.date_sub(F.col("last_date"), days))
          .otherwise(F.col("month") == F.col("pool_month")))
     sums = pooled.groupBy(*series).agg(
@@ -257,9 +258,9 @@ def month_pace(mtd: DataFrame, latest: DataFrame, trailing: DataFrame,
                series: list[str] = SERIES) -> DataFrame:
     """Pace of the current month: month-to-date revenue per elapsed day against the trailing
     daily average; elapsed days are the day of month of the latest date."""
-    j = (mtd.select(*series, "mtd_revenue")
-         .join(latest.select(*series, "as_of"), series)
-         .join(trailing.select(*series, "avg_daily_revenue"), series))
+    j = null_safe_join(null_safe_join(mtd.select(*series, "mtd_revenue"),
+                                      latest.select(*series, "as_of"), series),
+                       trailing.select(*series, "avg_daily_revenue"), series)
     elapsed = F.dayofmonth("as_of").cast("double")
     ratio = F.when((elapsed > 0) & (F.col("avg_daily_revenue") > 0),
                    (F.col("mtd_revenue") / elapsed) / F.col("avg_daily_revenue"))

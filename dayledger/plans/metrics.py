@@ -141,7 +141,7 @@ SELECT r.station_id, r.product, r.month,
   {_r('100.0 * (r.volume - b.volume) / nullif(b.volume, 0)', 1)} AS volume_pct,
   {_r('100.0 * (r.revenue - b.revenue) / nullif(b.revenue, 0)', 1)} AS revenue_pct{extra}
 FROM ranked_months r JOIN monthly b
-  ON b.station_id = r.station_id AND b.product = r.product
+  ON b.station_id IS NOT DISTINCT FROM r.station_id AND b.product IS NOT DISTINCT FROM r.product
   AND b.month = strftime(CAST(r.month || '-01' AS DATE) - INTERVAL {months_back} MONTH, '%Y-%m')
 WHERE r.rank = 2"""
 
@@ -205,7 +205,8 @@ pool_month AS (
   FROM ranked_months WHERE rank <= 2 GROUP BY station_id, product
 ),
 pool AS (
-  SELECT c.* FROM clean_l c JOIN pool_month p USING (station_id, product)
+  SELECT c.* FROM clean_l c JOIN pool_month p
+    ON p.station_id IS NOT DISTINCT FROM c.station_id AND p.product IS NOT DISTINCT FROM c.product
   WHERE CASE WHEN p.fallback THEN c.date > c.last_date - 30 ELSE c.month = p.pool_month END
 ),
 sums AS (
@@ -284,7 +285,11 @@ j AS (
     CASE WHEN day(latest.as_of) > 0 AND trail.avg_daily_revenue > 0
       THEN (mtd.mtd_revenue / CAST(day(latest.as_of) AS DOUBLE)) / trail.avg_daily_revenue
     END AS ratio
-  FROM mtd JOIN latest USING (station_id, product) JOIN trail USING (station_id, product)
+  FROM mtd
+  JOIN latest ON latest.station_id IS NOT DISTINCT FROM mtd.station_id
+    AND latest.product IS NOT DISTINCT FROM mtd.product
+  JOIN trail ON trail.station_id IS NOT DISTINCT FROM mtd.station_id
+    AND trail.product IS NOT DISTINCT FROM mtd.product
 )
 SELECT station_id, product, ratio,
   CASE WHEN ratio >= 1.05 THEN 'ahead' WHEN ratio <= 0.95 THEN 'behind'
