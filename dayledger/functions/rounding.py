@@ -15,4 +15,9 @@ def round_half_even(col: Column | str, places: int) -> Column:
 
 def pct_change(cur: Column, prev: Column) -> Column:
     """Percent change rounded to one place; null when the base is zero or missing."""
-    return round_half_even(F.lit(100.0) * (cur - prev) / F.nullif(prev, F.lit(0.0)), 1)
+    return round_half_even(safe_div(F.lit(100.0) * (cur - prev), prev), 1)
+
+
+def safe_div(num: Column, den: Column) -> Column:
+    """Division that yields null for a zero or missing divisor (ANSI mode would raise)."""
+    return num / F.nullif(den, F.lit(0))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayledger import profile
-from dayledger.functions.rounding import round_half_even
+from dayledger.functions.rounding import round_half_even, safe_div
 from dayledger.operators.joins import null_safe_join
 from dayledger.operators.screening import assign_status
 from dayledger.schemas import DAILY_COLUMNS, DAY_KEY, MEASURES
@@ -84,7 +84,8 @@ def _with_spread(per_key: DataFrame, candidates: DataFrame, key: list[str]) -> D
     """Attach ``src_spread_pct`` to per-key aggregates holding ``_vmin`` and ``_vmax``."""
     medians = upper_median(candidates.where(F.col("volume") != 0).select(*key, "volume"),
                            key, "volume")
-    spread = round_half_even(F.lit(100.0) * (F.col("_vmax") - F.col("_vmin")) / F.col("median"), 2)
+    spread = round_half_even(safe_div(F.lit(100.0) * (F.col("_vmax") - F.col("_vmin")),
+                                      F.col("median")), 2)
     return (null_safe_join(per_key, medians, key, "left")
             .withColumn("src_spread_pct", F.coalesce(spread, F.lit(0.0)))
             .drop("_vmin", "_vmax", "median"))
@@ -115,9 +116,9 @@ def bound_flags(products: DataFrame) -> tuple[DataFrame, list[F.Column]]:
 def implied_price(tolerance: float = profile.PRICE_MISMATCH_TOLERANCE) -> tuple[F.Column, F.Column]:
     """``implied_price`` = r4(revenue / volume) and the mismatch flag on the unrounded ratio."""
     vol, rev, price = F.col("volume"), F.col("revenue"), F.col("price")
-    ratio = rev / F.nullif(vol, F.lit(0.0))
+    ratio = safe_div(rev, vol)
     mismatch = F.coalesce(
-        (vol != 0) & (rev != 0) & (price > 0) & (F.abs(ratio - price) / price > tolerance),
+        (vol != 0) & (rev != 0) & (price > 0) & (safe_div(F.abs(ratio - price), price) > tolerance),
         F.lit(False))
     return round_half_even(ratio, 4).alias("implied_price"), mismatch.alias("implied_price_mismatch")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dayledger import profile
 from dayledger.functions.calendar import month_key, shift_month_key
-from dayledger.functions.rounding import pct_change, round_half_even
+from dayledger.functions.rounding import pct_change, round_half_even, safe_div
 from dayledger.operators.joins import null_safe_join
 from dayledger.schemas import PAY_METHODS, SERIES
 
@@ -63,7 +63,7 @@ def monthly_rollup(clean: DataFrame, series: list[str] = SERIES) -> DataFrame:
                     round_half_even("volume", 1).alias("volume"),
                     round_half_even("revenue", 0).alias("revenue"),
                     "days",
-                    round_half_even(F.col("revenue") / F.nullif(F.col("volume"), F.lit(0.0)), 2)
+                    round_half_even(safe_div(F.col("revenue"), F.col("volume")), 2)
                     .alias("price_avg"))
 
 
@@ -263,7 +263,7 @@ def month_pace(mtd: DataFrame, latest: DataFrame, trailing: DataFrame,
                        trailing.select(*series, "avg_daily_revenue"), series)
     elapsed = F.dayofmonth("as_of").cast("double")
     ratio = F.when((elapsed > 0) & (F.col("avg_daily_revenue") > 0),
-                   (F.col("mtd_revenue") / elapsed) / F.col("avg_daily_revenue"))
+                   safe_div(safe_div(F.col("mtd_revenue"), elapsed), F.col("avg_daily_revenue")))
     return j.select(*series, ratio.alias("ratio")).select(
         *series, "ratio",
         F.when(F.col("ratio") >= ahead, "ahead").when(F.col("ratio") <= behind, "behind")
