@@ -78,20 +78,30 @@ WHITESPACE_CLASS = _char_class(chr(cp) for cp in range(0x3001) if chr(cp).isspac
 _EXPANSION_CLASS = _char_class(_EXPANSIONS)
 
 
+# Whitespace among ASCII characters as Python defines it.
+ASCII_WHITESPACE_CLASS = r"[\x09-\x0D\x1C-\x20]"
+
+
 def fold_text(col: Column | str) -> Column:
-    """Folded form of a text column used for every label comparison."""
-    c = F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(""))
-    c = F.translate(c, _TRANSLATE_FROM, _TRANSLATE_TO)
+    """Folded form of a text column used for every label comparison.
+
+    Text made only of ASCII characters (nearly all cells) takes a short path of upper-casing
+    and whitespace collapsing; the full Unicode fold runs only for the rest.
+    """
+    raw = F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(""))
+    ascii_only = F.trim(F.regexp_replace(F.upper(raw), ASCII_WHITESPACE_CLASS + "+", " "))
+    c = F.translate(raw, _TRANSLATE_FROM, _TRANSLATE_TO)
     # One-to-many folds are rare; only texts holding one pay for the per-character lookup.
     expansions = F.create_map(*[F.lit(x) for kv in _EXPANSIONS.items() for x in kv])
     expanded = F.array_join(
         F.transform(F.split(c, ""), lambda ch: F.coalesce(F.try_element_at(expansions, ch), ch)),
         "")
     c = F.when(c.rlike(_EXPANSION_CLASS), expanded).otherwise(c)
-    c = F.regexp_replace(c, COMBINING_CLASS, "")
+    # A cheap property test guards the exact (long) combining-class removal.
+    c = F.when(c.rlike(r"\p{M}"), F.regexp_replace(c, COMBINING_CLASS, "")).otherwise(c)
     c = F.upper(c)
-    c = F.regexp_replace(c, WHITESPACE_CLASS + "+", " ")
-    return F.trim(c)
+    c = F.trim(F.regexp_replace(c, WHITESPACE_CLASS + "+", " "))
+    return F.when(raw.rlike(r"[^\x00-\x7F]"), c).otherwise(ascii_only)
 
 
 def strip_unicode(col: Column) -> Column:
@@ -101,7 +111,7 @@ def strip_unicode(col: Column) -> Column:
 
 def is_blank(col: Column) -> Column:
     """True when a text is null or holds only whitespace."""
-    return F.coalesce(strip_unicode(col) == "", F.lit(True))
+    return F.coalesce(col.rlike(f"^{WHITESPACE_CLASS}*$"), F.lit(True))
 
 
 def fold_python(value) -> str:
