@@ -21,3 +21,25 @@ def pct_change(cur: Column, prev: Column) -> Column:
 def safe_div(num: Column, den: Column) -> Column:
     """Division that yields null for a zero or missing divisor (ANSI mode would raise)."""
     return num / F.nullif(den, F.lit(0))
+
+
+# Fixed-point type measures are summed in: wide enough for any archive total, fine enough to
+# keep every digit a double carries for daily figures.
+SUM_DECIMAL = "decimal(38,10)"
+
+
+def exact_sum(col: Column | str) -> Column:
+    """Sum of a double measure that does not depend on row or partition order.
+
+    Floating-point addition is not associative, so a plain ``sum`` can change in its last bits
+    with the partitioning; summing in fixed point and casting back gives the same double on any
+    cluster layout.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast(SUM_DECIMAL)).cast("double")
+
+
+def exact_avg(col: Column | str) -> Column:
+    """Mean of the non-null values of a measure, summed in fixed point."""
+    c = F.col(col) if isinstance(col, str) else col
+    return exact_sum(c) / F.nullif(F.count(c), F.lit(0))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from dayledger import profile
 from dayledger.functions.calendar import month_key, shift_month_key
-from dayledger.functions.rounding import pct_change, round_half_even, safe_div
+from dayledger.functions.rounding import (SUM_DECIMAL, exact_avg, exact_sum, pct_change,
+                                         round_half_even, safe_div)
 from dayledger.operators.joins import null_safe_join
 from dayledger.schemas import PAY_METHODS, SERIES
 
@@ -51,8 +52,8 @@ def monthly_sums(clean: DataFrame, series: list[str] = SERIES) -> DataFrame:
     """Unrounded monthly volume and revenue and reported days per series."""
     return (clean.withColumn("month", month_key(F.col("date")))
             .groupBy(*series, "month")
-            .agg(F.sum(_z("volume")).alias("volume"),
-                 F.sum(_z("revenue")).alias("revenue"),
+            .agg(exact_sum(_z("volume")).alias("volume"),
+                 exact_sum(_z("revenue")).alias("revenue"),
                  F.count("date").alias("days")))
 
 
@@ -83,13 +84,13 @@ def period_totals(clean: DataFrame, days: int = profile.TRAILING_DAYS,
     trailing = F.col("date") > F.date_sub(F.col("last_date"), days)
     return c.groupBy(*series).agg(
         F.max("last_date").alias("last_date"),
-        F.sum(F.when(in_month, _z("volume"))).alias("mtd_volume"),
-        F.sum(F.when(in_month, _z("revenue"))).alias("mtd_revenue"),
+        exact_sum(F.when(in_month, _z("volume"))).alias("mtd_volume"),
+        exact_sum(F.when(in_month, _z("revenue"))).alias("mtd_revenue"),
         F.count(F.when(in_month, F.col("date"))).alias("mtd_days"),
-        F.sum(F.when(in_year, _z("volume"))).alias("ytd_volume"),
-        F.sum(F.when(in_year, _z("revenue"))).alias("ytd_revenue"),
-        F.avg(F.when(trailing, F.col("volume"))).alias("avg_volume"),
-        F.avg(F.when(trailing, F.col("revenue"))).alias("avg_revenue"),
+        exact_sum(F.when(in_year, _z("volume"))).alias("ytd_volume"),
+        exact_sum(F.when(in_year, _z("revenue"))).alias("ytd_revenue"),
+        exact_avg(F.when(trailing, F.col("volume"))).alias("avg_volume"),
+        exact_avg(F.when(trailing, F.col("revenue"))).alias("avg_revenue"),
         F.count(F.when(trailing, F.lit(1))).alias("n_days"))
 
 
@@ -212,7 +213,7 @@ def payment_mix(clean: DataFrame, days: int = profile.TRAILING_DAYS,
         F.when(F.col("fallback"), F.col("date") > F.date_sub(F.col("last_date"), days))
          .otherwise(F.col("month") == F.col("pool_month")))
     sums = pooled.groupBy(*series).agg(
-        *[F.sum(_z(f"pay_{m}_rev")).alias(m) for m in PAY_METHODS])
+        *[exact_sum(_z(f"pay_{m}_rev")).alias(m) for m in PAY_METHODS])
     long = sums.unpivot(series, PAY_METHODS, "method", "total")
     return (long.where(F.col("total") > 0)
             .select(*series, "method", round_half_even("total", 2).alias("amount")))
@@ -221,7 +222,7 @@ def payment_mix(clean: DataFrame, days: int = profile.TRAILING_DAYS,
 def seasonality(clean: DataFrame, series: list[str] = SERIES) -> DataFrame:
     """Per series and year, twelve r0 monthly volumes (0.0 for months without rows)."""
     month = F.month("date")
-    sums = [F.coalesce(F.sum(F.when(month == i, _z("volume"))), F.lit(0.0)) for i in range(1, 13)]
+    sums = [F.coalesce(exact_sum(F.when(month == i, _z("volume"))), F.lit(0.0)) for i in range(1, 13)]
     return (clean.groupBy(*series, F.year("date").alias("year"))
             .agg(F.array(*[F.rint(s) for s in sums]).alias("months")))
 
@@ -229,12 +230,12 @@ def seasonality(clean: DataFrame, series: list[str] = SERIES) -> DataFrame:
 def combined_headline(clean: DataFrame) -> DataFrame:
     """Across all series: latest calendar year's revenue, total revenue, rows and span."""
     by_year = clean.groupBy(F.year("date").alias("year")).agg(
-        F.sum(_z("revenue")).alias("rev"), F.count(F.lit(1)).alias("n"),
+        F.sum(_z("revenue").cast(SUM_DECIMAL)).alias("rev"), F.count(F.lit(1)).alias("n"),
         F.min("date").alias("first"), F.max("date").alias("last"))
     return by_year.agg(
         F.max("year").alias("latest_year"),
-        round_half_even(F.max_by("rev", "year"), 0).alias("ytd_revenue"),
-        round_half_even(F.sum("rev"), 0).alias("total_revenue"),
+        round_half_even(F.max_by("rev", "year").cast("double"), 0).alias("ytd_revenue"),
+        round_half_even(F.sum("rev").cast("double"), 0).alias("total_revenue"),
         F.sum("n").cast("long").alias("total_records"),
         F.min("first").alias("first_date"),
         F.max("last").alias("last_date"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dayledger import profile
 from dayledger.functions.calendar import month_key, month_start
-from dayledger.functions.rounding import safe_div
+from dayledger.functions.rounding import SUM_DECIMAL, exact_sum, safe_div
 from dayledger.operators.joins import null_safe_join
 from dayledger.schemas import ANOMALY_COLUMNS, PAY_VOL_COLUMNS, SERIES
 
@@ -95,7 +95,7 @@ def monthly_coverage(daily: DataFrame, manifest: DataFrame, report_files: DataFr
     """Per series and month: volume, days against calendar days, volume per day, and the
     folder's file and error counts; ``baseline`` is the series' volume per reported day."""
     months = (daily.groupBy(*series, month_key(F.col("date")).alias("month"))
-              .agg(F.sum(_z("volume")).alias("volume"), F.count("date").alias("days")))
+              .agg(exact_sum(_z("volume")).alias("volume"), F.count("date").alias("days")))
     whole = Window.partitionBy(*series)
     cal_days = F.dayofmonth(F.last_day(month_start(F.col("month"))))
     files = folder_file_counts(manifest, report_files)
@@ -105,7 +105,8 @@ def monthly_coverage(daily: DataFrame, manifest: DataFrame, report_files: DataFr
                     safe_div(F.col("volume"), F.col("days")).alias("vol_per_day"),
                     F.coalesce("files", F.lit(0)).alias("files"),
                     F.coalesce("errors", F.lit(0)).alias("errors"),
-                    safe_div(F.sum("volume").over(whole), F.sum("days").over(whole)).alias("baseline")))
+                    safe_div(F.sum(F.col("volume").cast(SUM_DECIMAL)).over(whole).cast("double"),
+                             F.sum("days").over(whole)).alias("baseline")))
 
 
 def low_volume_months(coverage: DataFrame, n: int = profile.LOW_MONTHS,
@@ -222,7 +223,7 @@ def run_summary(screened: DataFrame, daily: DataFrame) -> DataFrame:
     per_series = (daily.groupBy(*SERIES)
                   .agg(F.count(F.lit(1)).alias("n_daily"), F.min("date").alias("first_date"),
                        F.max("date").alias("last_date"),
-                       F.sum(_z("volume")).alias("volume"), F.sum(_z("revenue")).alias("revenue"))
+                       exact_sum(_z("volume")).alias("volume"), exact_sum(_z("revenue")).alias("revenue"))
                   .select(F.lit("series").alias("level"), *SERIES,
                           F.lit(None).cast("int").alias("year"), "n_daily", "first_date",
                           "last_date", "volume", "revenue"))

@@ -25,8 +25,8 @@ clean_l AS (
   SELECT *, max(date) OVER (PARTITION BY station_id, product) AS last_date FROM clean
 ),
 monthly AS (
-  SELECT station_id, product, month, sum(coalesce(volume, 0)) AS volume,
-    sum(coalesce(revenue, 0)) AS revenue, count(date) AS days
+  SELECT station_id, product, month, CAST(sum(CAST(coalesce(volume, 0) AS DECIMAL(38,10))) AS DOUBLE) AS volume,
+    CAST(sum(CAST(coalesce(revenue, 0) AS DECIMAL(38,10))) AS DOUBLE) AS revenue, count(date) AS days
   FROM clean GROUP BY station_id, product, month
 ),
 ranked_months AS (
@@ -78,8 +78,8 @@ def month_to_date(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF
 
 MONTH_TO_DATE_SQL = f"""WITH {SERIES_CTE}
 SELECT station_id, product, strftime(max(last_date), '%Y-%m') AS current_month,
-  {_r("coalesce(sum(coalesce(volume, 0)) FILTER (WHERE month = strftime(last_date, '%Y-%m')), 0)", 0)} AS mtd_volume,
-  {_r("coalesce(sum(coalesce(revenue, 0)) FILTER (WHERE month = strftime(last_date, '%Y-%m')), 0)", 0)} AS mtd_revenue,
+  {_r("coalesce(CAST(sum(CAST(coalesce(volume, 0) AS DECIMAL(38,10))) FILTER (WHERE month = strftime(last_date, '%Y-%m')) AS DOUBLE), 0)", 0)} AS mtd_volume,
+  {_r("coalesce(CAST(sum(CAST(coalesce(revenue, 0) AS DECIMAL(38,10))) FILTER (WHERE month = strftime(last_date, '%Y-%m')) AS DOUBLE), 0)", 0)} AS mtd_revenue,
   count(DISTINCT date) FILTER (WHERE month = strftime(last_date, '%Y-%m')) AS mtd_days
 FROM clean_l GROUP BY station_id, product"""
 
@@ -91,8 +91,8 @@ def year_to_date(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF)
 
 YEAR_TO_DATE_SQL = f"""WITH {SERIES_CTE}
 SELECT station_id, product, CAST(year(max(last_date)) AS INTEGER) AS year,
-  {_r("coalesce(sum(coalesce(volume, 0)) FILTER (WHERE year = year(last_date) AND date <= last_date), 0)", 0)} AS ytd_volume,
-  {_r("coalesce(sum(coalesce(revenue, 0)) FILTER (WHERE year = year(last_date) AND date <= last_date), 0)", 0)} AS ytd_revenue
+  {_r("coalesce(CAST(sum(CAST(coalesce(volume, 0) AS DECIMAL(38,10))) FILTER (WHERE year = year(last_date) AND date <= last_date) AS DOUBLE), 0)", 0)} AS ytd_volume,
+  {_r("coalesce(CAST(sum(CAST(coalesce(revenue, 0) AS DECIMAL(38,10))) FILTER (WHERE year = year(last_date) AND date <= last_date) AS DOUBLE), 0)", 0)} AS ytd_revenue
 FROM clean_l GROUP BY station_id, product"""
 
 
@@ -103,8 +103,8 @@ def trailing_average(spark: SparkSession, folder: str, as_of: dt.date | str = AS
 
 TRAILING_AVERAGE_SQL = f"""WITH {SERIES_CTE}
 SELECT station_id, product,
-  {_r("avg(volume) FILTER (WHERE date > last_date - 30)", 1)} AS avg_daily_volume,
-  {_r("avg(revenue) FILTER (WHERE date > last_date - 30)", 0)} AS avg_daily_revenue,
+  {_r("CAST(sum(CAST(volume AS DECIMAL(38,10))) FILTER (WHERE date > last_date - 30) AS DOUBLE) / nullif(count(volume) FILTER (WHERE date > last_date - 30), 0)", 1)} AS avg_daily_volume,
+  {_r("CAST(sum(CAST(revenue AS DECIMAL(38,10))) FILTER (WHERE date > last_date - 30) AS DOUBLE) / nullif(count(revenue) FILTER (WHERE date > last_date - 30), 0)", 0)} AS avg_daily_revenue,
   count(*) FILTER (WHERE date > last_date - 30) AS n_days
 FROM clean_l GROUP BY station_id, product"""
 
@@ -211,11 +211,11 @@ pool AS (
 ),
 sums AS (
   SELECT station_id, product,
-    sum(coalesce(pay_efectivo_rev, 0)) AS efectivo, sum(coalesce(pay_tarjeta_rev, 0)) AS tarjeta,
-    sum(coalesce(pay_tarjeta_marti_rev, 0)) AS tarjeta_marti,
-    sum(coalesce(pay_bonogas_rev, 0)) AS bonogas, sum(coalesce(pay_credito_rev, 0)) AS credito,
-    sum(coalesce(pay_prepago_rev, 0)) AS prepago, sum(coalesce(pay_tickets_rev, 0)) AS tickets,
-    sum(coalesce(pay_otros_rev, 0)) AS otros
+    CAST(sum(CAST(coalesce(pay_efectivo_rev, 0) AS DECIMAL(38,10))) AS DOUBLE) AS efectivo, CAST(sum(CAST(coalesce(pay_tarjeta_rev, 0) AS DECIMAL(38,10))) AS DOUBLE) AS tarjeta,
+    CAST(sum(CAST(coalesce(pay_tarjeta_marti_rev, 0) AS DECIMAL(38,10))) AS DOUBLE) AS tarjeta_marti,
+    CAST(sum(CAST(coalesce(pay_bonogas_rev, 0) AS DECIMAL(38,10))) AS DOUBLE) AS bonogas, CAST(sum(CAST(coalesce(pay_credito_rev, 0) AS DECIMAL(38,10))) AS DOUBLE) AS credito,
+    CAST(sum(CAST(coalesce(pay_prepago_rev, 0) AS DECIMAL(38,10))) AS DOUBLE) AS prepago, CAST(sum(CAST(coalesce(pay_tickets_rev, 0) AS DECIMAL(38,10))) AS DOUBLE) AS tickets,
+    CAST(sum(CAST(coalesce(pay_otros_rev, 0) AS DECIMAL(38,10))) AS DOUBLE) AS otros
   FROM pool GROUP BY station_id, product
 ),
 long AS (
@@ -233,7 +233,7 @@ def seasonality_vectors(spark: SparkSession, folder: str, as_of: dt.date | str =
 SEASONALITY_VECTORS_SQL = f"""WITH {CLEAN_CTE},
 per_month AS (
   SELECT station_id, product, CAST(year AS INTEGER) AS year, month(date) AS m,
-    sum(coalesce(volume, 0)) AS v
+    CAST(sum(CAST(coalesce(volume, 0) AS DECIMAL(38,10))) AS DOUBLE) AS v
   FROM clean GROUP BY ALL
 )
 SELECT station_id, product, year,
@@ -249,8 +249,8 @@ def combined_headline(spark: SparkSession, folder: str, as_of: dt.date | str = A
 
 COMBINED_HEADLINE_SQL = f"""WITH {CLEAN_CTE}
 SELECT CAST(max(year) AS INTEGER) AS latest_year,
-  {_r("sum(coalesce(revenue, 0)) FILTER (WHERE year = (SELECT max(year) FROM clean))", 0)} AS ytd_revenue,
-  {_r("sum(coalesce(revenue, 0))", 0)} AS total_revenue,
+  {_r("CAST(sum(CAST(coalesce(revenue, 0) AS DECIMAL(38,10))) FILTER (WHERE year = (SELECT max(year) FROM clean)) AS DOUBLE)", 0)} AS ytd_revenue,
+  {_r("CAST(sum(CAST(coalesce(revenue, 0) AS DECIMAL(38,10))) AS DOUBLE)", 0)} AS total_revenue,
   count(*) AS total_records, min(date) AS first_date, max(date) AS last_date
 FROM clean"""
 

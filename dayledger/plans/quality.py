@@ -100,7 +100,7 @@ def monthly_coverage(spark: SparkSession, folder: str, as_of: dt.date | str = AS
 COVERAGE_CTE = DAILY_CTE + """,
 months AS (
   SELECT station_id, product, strftime(date, '%Y-%m') AS month,
-    sum(coalesce(volume, 0)) AS volume, count(DISTINCT date) AS days
+    CAST(sum(CAST(coalesce(volume, 0) AS DECIMAL(38,10))) AS DOUBLE) AS volume, count(DISTINCT date) AS days
   FROM daily GROUP BY ALL
 ),
 folder_files AS (
@@ -114,8 +114,8 @@ coverage AS (
     mo.days / nullif(day(last_day(TRY_CAST(mo.month || '-01' AS DATE))), 0) AS coverage,
     mo.volume / nullif(mo.days, 0) AS vol_per_day,
     coalesce(ff.files, 0) AS files, coalesce(ff.errors, 0) AS errors,
-    sum(mo.volume) OVER (PARTITION BY mo.station_id, mo.product)
-      / nullif(sum(mo.days) OVER (PARTITION BY mo.station_id, mo.product), 0) AS baseline
+    CAST(sum(CAST(mo.volume AS DECIMAL(38,10))) OVER (PARTITION BY mo.station_id, mo.product)
+      AS DOUBLE) / nullif(sum(mo.days) OVER (PARTITION BY mo.station_id, mo.product), 0) AS baseline
   FROM months mo LEFT JOIN folder_files ff
     ON ff.station_id = mo.station_id AND ff.month IS NOT DISTINCT FROM mo.month
 )"""
@@ -257,7 +257,7 @@ SELECT 'all' AS level, CAST(NULL AS BIGINT) AS station_id, CAST(NULL AS VARCHAR)
   CAST(NULL AS DOUBLE) AS volume, CAST(NULL AS DOUBLE) AS revenue
 UNION ALL
 SELECT 'series', station_id, product, NULL, count(*), NULL, NULL, NULL, min(date), max(date),
-  sum(coalesce(volume, 0)), sum(coalesce(revenue, 0))
+  CAST(sum(CAST(coalesce(volume, 0) AS DECIMAL(38,10))) AS DOUBLE), CAST(sum(CAST(coalesce(revenue, 0) AS DECIMAL(38,10))) AS DOUBLE)
 FROM daily GROUP BY station_id, product
 UNION ALL
 SELECT 'year', NULL, NULL, CAST(year(date) AS INTEGER), count(*), NULL, NULL, NULL, NULL, NULL,
