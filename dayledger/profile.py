@@ -83,6 +83,17 @@ DOC_GLP_PHRASES = ["PRODUCTO PRINCIPAL GLP", "RESUMEN DE VENTAS GLP"]
 DOC_GNV_WORDS = ["GNL", "NATURAL"]
 DOC_END_LABEL = "FINALIZACION"
 DOC_START_LABEL = "HORA DE INICIO"
+# A printed amount in document text (thousands commas allowed) and the "<label> <volume> gls
+# RD$ <revenue>" line the sales summary prints for gross, net and per-method sales.
+DOC_NUMBER = r"([\d,]+\.?\d*)"
+DOC_PAIR_TAIL = r"\s+" + DOC_NUMBER + r"\s*GLS\s*RD\$?\s*" + DOC_NUMBER
+DOC_GROSS_LABEL = "VENTAS BRUTAS"
+DOC_NET_LABEL = "VENTAS NETAS"
+DOC_PRICE_LABEL = "PRECIO"
+DOC_TOTAL_SALES_LABEL = "VENTA TOTAL"
+DOC_METER_TOTAL_LABEL = "TOTAL"
+# Short dates printed beside the shift times.
+DOC_DATE = r"(\d{1,2}/\d{1,2}/\d{2,4})"
 DOC_PAYMENT_LABELS = {
     "efectivo": "EFECTIVO",
     "tarjeta": "LOTES DE TARJETAS",
