@@ -29,13 +29,15 @@ def valid_year(d: Column, min_year: int = profile.MIN_YEAR,
 def parse_text_date(text: Column, min_year: int = profile.MIN_YEAR,
                     max_year: int = profile.MAX_YEAR) -> Column:
     """Date read from text: cut at the first space or comma, then the first layout giving a
-    real date in a valid year."""
+    real date in a valid year.
+
+    Layouts of one shape read the year from the same digits, so checking the year once on the
+    first successful parse gives the same answer as checking each layout in turn.
+    """
     head = F.regexp_extract(strip_unicode(text), r"^[^ ,]*", 0)
-    tries = []
-    for shape, pattern in TEXT_DATE_LAYOUTS:
-        parsed = F.try_to_date(head, pattern)
-        tries.append(F.when(head.rlike(shape) & valid_year(parsed, min_year, max_year), parsed))
-    return F.coalesce(*tries)
+    parsed = F.coalesce(*[F.when(head.rlike(shape), F.try_to_date(head, pattern))
+                          for shape, pattern in TEXT_DATE_LAYOUTS])
+    return F.when(valid_year(parsed, min_year, max_year), parsed)
 
 
 def serial_date(num: Column) -> Column:

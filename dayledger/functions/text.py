@@ -86,20 +86,20 @@ def fold_text(col: Column | str) -> Column:
     """Folded form of a text column used for every label comparison.
 
     Text made only of ASCII characters (nearly all cells) takes a short path of upper-casing
-    and whitespace collapsing; the full Unicode fold runs only for the rest.
+    and whitespace collapsing; the full Unicode fold runs only for the rest. Each step of the
+    full fold consumes the previous one at most once or in a short guard, so the expression
+    stays linear in size.
     """
     raw = F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(""))
     ascii_only = F.trim(F.regexp_replace(F.upper(raw), ASCII_WHITESPACE_CLASS + "+", " "))
     c = F.translate(raw, _TRANSLATE_FROM, _TRANSLATE_TO)
-    # One-to-many folds are rare; only texts holding one pay for the per-character lookup.
+    # One-to-many folds: isolate each such character as its own piece, then look it up.
     expansions = F.create_map(*[F.lit(x) for kv in _EXPANSIONS.items() for x in kv])
+    pieces = F.split(c, f"(?<={_EXPANSION_CLASS})|(?={_EXPANSION_CLASS})")
     expanded = F.array_join(
-        F.transform(F.split(c, ""), lambda ch: F.coalesce(F.try_element_at(expansions, ch), ch)),
-        "")
+        F.transform(pieces, lambda p: F.coalesce(F.try_element_at(expansions, p), p)), "")
     c = F.when(c.rlike(_EXPANSION_CLASS), expanded).otherwise(c)
-    # A cheap property test guards the exact (long) combining-class removal.
-    c = F.when(c.rlike(r"\p{M}"), F.regexp_replace(c, COMBINING_CLASS, "")).otherwise(c)
-    c = F.upper(c)
+    c = F.upper(F.regexp_replace(c, COMBINING_CLASS, ""))
     c = F.trim(F.regexp_replace(c, WHITESPACE_CLASS + "+", " "))
     return F.when(raw.rlike(r"[^\x00-\x7F]"), c).otherwise(ascii_only)
 

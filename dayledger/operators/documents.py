@@ -22,6 +22,21 @@ from dayledger.operators.ingest import file_extension
 from dayledger.schemas import PAY_METHODS
 
 
+def optional_rows(df: DataFrame, cols: list[F.Column], keep) -> DataFrame:
+    """Zero or one output row per input row: ``cols`` when ``keep`` holds for them.
+
+    An extractor yields at most one record per document. Building that record as a one-element
+    array, dropping it when unusable and unnesting it keeps the test above the projection that
+    computes it; a plain filter would be pushed below that projection and repeat every regular
+    expression search of the document in the pushed copy.
+
+    The columns must include the never-null ``file_id``; rows without a record come out of the
+    outer unnesting with a null ``file_id`` and are dropped there.
+    """
+    kept = F.filter(F.array(F.struct(*cols)), keep)
+    return df.select(F.inline_outer(kept)).where(F.col("file_id").isNotNull())
+
+
 def pair_pattern(label: str) -> str:
     """``<label> <volume> GLS RD$ <revenue>`` on folded text; groups 1 and 2 are the amounts."""
     return label + profile.DOC_PAIR_TAIL
@@ -56,17 +71,28 @@ def document_product(doc: F.Column | None = None,
              .otherwise("GLP"))
 
 
-def _date_after(doc: F.Column, label: str) -> F.Column:
-    """The first short date anywhere after the first occurrence of ``label``, parsed."""
-    found = F.regexp_extract(doc, "(?s)" + label + ".*?" + profile.DOC_DATE, 1)
-    return parse_text_date(F.when(found != "", found))
+def date_text_after(doc: F.Column, label: str) -> F.Column:
+    """The first short date anywhere after the first occurrence of ``label``, as text (null
+    when there is none)."""
+    return F.nullif(F.regexp_extract(doc, "(?s)" + label + ".*?" + profile.DOC_DATE, 1),
+                    F.lit(""))
 
 
-def document_date(doc: F.Column | None = None, end_label: str = profile.DOC_END_LABEL,
-                  start_label: str = profile.DOC_START_LABEL) -> F.Column:
-    """Business date from the shift end time, else from the shift start time."""
-    doc = F.col("doc") if doc is None else doc
-    return F.coalesce(_date_after(doc, end_label), _date_after(doc, start_label))
+def with_date_texts(docs: DataFrame, end_label: str = profile.DOC_END_LABEL,
+                    start_label: str = profile.DOC_START_LABEL) -> DataFrame:
+    """Adds the date texts printed after the shift end and start labels.
+
+    They are kept as columns so the date parser, which reads its input several times, works on
+    a stored value instead of repeating the search over the whole document.
+    """
+    return docs.select("*", date_text_after(F.col("doc"), end_label).alias("_end_text"),
+                       date_text_after(F.col("doc"), start_label).alias("_start_text"))
+
+
+def document_date() -> F.Column:
+    """Business date from the shift end time, else from the shift start time (over the
+    columns :func:`with_date_texts` adds)."""
+    return F.coalesce(parse_text_date(F.col("_end_text")), parse_text_date(F.col("_start_text")))
 
 
 def _group(doc: F.Column, pattern: str, idx: int) -> F.Column:
@@ -118,8 +144,8 @@ def classify_documents(docs: DataFrame) -> DataFrame:
 
 
 def document_dates(docs: DataFrame) -> DataFrame:
-    return (docs.select("file_id", document_date().alias("date"))
-            .where(F.col("date").isNotNull()))
+    return optional_rows(with_date_texts(docs), [F.col("file_id"), document_date().alias("date")],
+                         lambda r: r["date"].isNotNull())
 
 
 def document_amounts(docs: DataFrame) -> DataFrame:
@@ -127,10 +153,10 @@ def document_amounts(docs: DataFrame) -> DataFrame:
 
 
 def document_fallback_totals(docs: DataFrame) -> DataFrame:
-    return (docs.where(~has_gross_line())
-            .select("file_id", *fallback_columns())
-            .withColumnRenamed("fb_volume", "volume")
-            .withColumnRenamed("fb_revenue", "revenue"))
+    vol, rev = fallback_columns()
+    return optional_rows(docs, [F.col("file_id"), has_gross_line().alias("gross"),
+                                vol.alias("volume"), rev.alias("revenue")],
+                         lambda r: ~r["gross"]).drop("gross")
 
 
 def document_payments(docs: DataFrame,
@@ -149,7 +175,7 @@ def document_payments(docs: DataFrame,
 def document_records(docs: DataFrame, report_files: DataFrame) -> DataFrame:
     """One record per document with a date and a volume; revenue may be missing."""
     pays = {f"pay_{m}_{p}" for m in profile.DOC_PAYMENT_LABELS for p in ("vol", "rev")}
-    staged = docs.select(
+    staged = with_date_texts(docs).select(
         "file_id", document_product().alias("product"), document_date().alias("date"),
         has_gross_line().alias("_gross"), *amount_columns(), *fallback_columns(),
         *payment_columns())
@@ -159,8 +185,9 @@ def document_records(docs: DataFrame, report_files: DataFrame) -> DataFrame:
     pay_cols = [F.col(c) if c in pays else nothing.alias(c)
                 for c in (f"pay_{m}_{p}" for m in PAY_METHODS for p in ("vol", "rev"))]
     files = report_files.select("file_id", "source_file", file_extension().alias("source_ext"))
-    return (staged.select("file_id", "date", "product", volume.alias("volume"),
-                          revenue.alias("revenue"), "price", "volume_neto", "revenue_neto",
-                          *pay_cols, nothing.alias("inv_ventas"))
-            .where(F.col("date").isNotNull() & F.col("volume").isNotNull())
-            .join(files, "file_id", "inner"))
+    record = optional_rows(
+        staged, [F.col("file_id"), F.col("date"), F.col("product"), volume.alias("volume"),
+                 revenue.alias("revenue"), F.col("price"), F.col("volume_neto"),
+                 F.col("revenue_neto"), *pay_cols, nothing.alias("inv_ventas")],
+        lambda r: r["date"].isNotNull() & r["volume"].isNotNull())
+    return record.join(files, "file_id", "inner")
