@@ -13,6 +13,7 @@ from dayledger.plans.common import daily_table, screened_records
 from dayledger.plans.sql import DAILY_CTE, SCREENED_CTE
 from dayledger.schemas import DAILY_COLUMNS, DAY_KEY
 from dayledger.sources.archive import Archive
+from dayledger.sources.outputs import stored
 
 
 def record_status(spark: SparkSession, folder: str,
@@ -76,8 +77,12 @@ SELECT station_id, product, date, implied_price, implied_price_mismatch FROM jud
 
 def consolidate_stored_records(spark: SparkSession, folder: str,
                                as_of: dt.date | str = profile.DEFAULT_AS_OF) -> DataFrame:
-    """The daily table: one row per station, product and date, flagged rows included."""
-    return daily_table(spark, folder, as_of)
+    """The daily table: one row per station, product and date, flagged rows included.
+
+    The table is written to the shared folder and returned from there, so the KPI and check
+    jobs that follow start from stored rows.
+    """
+    return stored(spark, daily_table(spark, folder, as_of), "daily")
 
 
 CONSOLIDATE_STORED_RECORDS_SQL = f"""WITH {DAILY_CTE}

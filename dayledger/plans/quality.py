@@ -14,6 +14,7 @@ from dayledger.plans.common import daily_table, screened_records, station_record
 from dayledger.plans.ingest import SCAN_CTE, _DISTINCT_STORED
 from dayledger.plans.sql import DAILY_CTE, SCREENED_CTE
 from dayledger.sources.archive import Archive
+from dayledger.sources.outputs import stored
 
 AS_OF = profile.DEFAULT_AS_OF
 
@@ -224,10 +225,11 @@ SELECT * FROM (
 
 
 def anomaly_report(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
-    """Every error record plus every flagged daily row."""
+    """Every error record plus every flagged daily row, written to the shared folder as the
+    review table and returned from there."""
     screened = screened_records(spark, folder, as_of)
     daily = consolidate(screened, Archive(spark, folder).products)
-    return q.anomaly_report(screened, daily)
+    return stored(spark, q.anomaly_report(screened, daily), "anomalies")
 
 
 ANOMALY_REPORT_SQL = f"""WITH {DAILY_CTE}

@@ -31,21 +31,22 @@ def build_session(app_name: str = "dayledger", master: str | None = None,
 
 
 def shared_folder(spark: SparkSession, fallback: str | None = None) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder jobs write their intermediate and published tables below.
 
-    Jobs write lineage-cutting tables below it. A caller may pass ``fallback`` for sessions
-    where the setting is unset (local runs); the setting is then filled in so that
-    ``DataFrame.checkpoint`` works too.
+    It is the folder named by ``spark.checkpoint.dir``. Where that is unset, ``fallback`` is
+    used if given (and recorded as the checkpoint folder, so ``DataFrame.checkpoint`` works
+    too); otherwise the session's table location ``spark.sql.warehouse.dir``, which a cluster
+    sets to shared storage.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not fallback:
-            raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
+    if not folder and fallback:
         folder = fallback
         spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
 
