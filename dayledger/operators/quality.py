@@ -208,13 +208,19 @@ def anomaly_report(screened: DataFrame, daily: DataFrame) -> DataFrame:
 
 def run_summary(screened: DataFrame, daily: DataFrame) -> DataFrame:
     """Counts of a consolidation run: an overall row, one per series and one per year."""
-    statuses = screened.agg(
-        F.count_if(F.col("status") == "error").alias("n_error"),
-        F.count_if(F.col("status") == "ghost").alias("n_ghost"),
-        F.count_if(F.col("status") == "future").alias("n_future"))
-    flagged = F.count_if(F.coalesce(F.col("flags"), F.lit("")) != "")
-    overall = (daily.agg(F.count(F.lit(1)).alias("n_daily"), flagged.alias("n_flagged"))
-               .crossJoin(statuses)
+    # Both inputs reduce to one partial-count row; stacking them and summing gives the overall
+    # row without joining.
+    statuses = screened.select(
+        F.lit(0).cast("long").alias("n_daily"), F.lit(0).cast("long").alias("n_flagged"),
+        (F.col("status") == "error").cast("long").alias("n_error"),
+        (F.col("status") == "ghost").cast("long").alias("n_ghost"),
+        (F.col("status") == "future").cast("long").alias("n_future"))
+    flagged = (F.coalesce(F.col("flags"), F.lit("")) != "").cast("long")
+    days = daily.select(F.lit(1).cast("long").alias("n_daily"), flagged.alias("n_flagged"),
+                        *[F.lit(0).cast("long").alias(c) for c in ("n_error", "n_ghost", "n_future")])
+    counts = ["n_daily", "n_flagged", "n_error", "n_ghost", "n_future"]
+    overall = (statuses.unionByName(days)
+               .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts])
                .select(F.lit("all").alias("level"), F.lit(None).cast("long").alias("station_id"),
                        F.lit(None).cast("string").alias("product"),
                        F.lit(None).cast("int").alias("year"), "n_daily",
