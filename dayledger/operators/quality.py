@@ -172,24 +172,26 @@ def file_month_histogram(records: DataFrame) -> DataFrame:
             .select("file_id", "source_file", "folder_ym", "month", "records"))
 
 
-def audit_sample(daily: DataFrame, series: list[str] = SERIES) -> DataFrame:
+def audit_sample(daily: DataFrame, series: list[str] = SERIES,
+                 extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """One positive-volume row per series and year: unflagged first, then nearest the 15th,
-    then earliest."""
+    then earliest. ``extra`` names further daily columns to carry (e.g. provenance)."""
     order = F.struct(
         (F.coalesce(F.col("flags"), F.lit("")) != "").alias("flagged"),
         F.abs(F.dayofmonth("date") - 15).alias("mid"),
         F.col("date").alias("d"))
-    pick = F.min_by(F.struct("date", "volume", "revenue", "flags", "source_file"), order)
+    pick = F.min_by(F.struct("date", "volume", "revenue", "flags", "source_file", *extra), order)
     return (daily.where(F.col("volume") > 0)
             .groupBy(*series, F.year("date").alias("year"))
             .agg(pick.alias("p"))
             .select(*series, "year", "p.*"))
 
 
-def audit_flagged_sample(daily: DataFrame, n: int = 2, series: list[str] = SERIES) -> DataFrame:
+def audit_flagged_sample(daily: DataFrame, n: int = 2, series: list[str] = SERIES,
+                         extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """The audit sample plus the first ``n`` flagged positive-volume days."""
-    cols = [*series, "date", "volume", "revenue", "flags", "source_file"]
-    sample = audit_sample(daily, series).select(F.lit("sample").alias("kind"), *cols)
+    cols = [*series, "date", "volume", "revenue", "flags", "source_file", *extra]
+    sample = audit_sample(daily, series, extra).select(F.lit("sample").alias("kind"), *cols)
     flagged = (daily.where((F.col("volume") > 0) & (F.coalesce(F.col("flags"), F.lit("")) != ""))
                .orderBy(*[F.col(c).asc_nulls_last() for c in ["date", *series]]).limit(n)
                .select(F.lit("flagged").alias("kind"), *cols))
