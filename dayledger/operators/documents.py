@@ -19,24 +19,10 @@ from dayledger.functions.dates import parse_text_date
 from dayledger.functions.numbers import comma_number
 from dayledger.functions.text import fold_text
 from dayledger.operators.ingest import file_extension
+from dayledger.operators.shaping import optional_rows
 from dayledger.schemas import PAY_METHODS
 
 
-def optional_rows(df: DataFrame, cols: list[F.Column], keep) -> DataFrame:
-    """Zero or one output row per input row: ``cols`` when ``keep`` holds for them.
-
-    An extractor yields at most one record per document. Building that record as a one-element
-    array, dropping it when unusable and unnesting it keeps the test above the projection that
-    computes it; a plain filter would be pushed below that projection and repeat every regular
-    expression search of the document in the pushed copy.
-
-    The columns must include the never-null ``file_id``; rows without a record come out of the
-    outer unnesting with a null ``file_id`` and are dropped there.
-    """
-    kept = F.filter(F.array(F.struct(*cols)), keep)
-    return df.select(F.inline_outer(kept)).where(F.col("file_id").isNotNull())
-
-
 def pair_pattern(label: str) -> str:
     """``<label> <volume> GLS RD$ <revenue>`` on folded text; groups 1 and 2 are the amounts."""
     return label + profile.DOC_PAIR_TAIL
@@ -168,7 +154,10 @@ def document_payments(docs: DataFrame,
     entries = F.array(*[F.when(F.col(f"_has_{m}"), F.struct(
         F.lit(m).alias("method"), F.col(f"pay_{m}_vol").alias("pay_vol"),
         F.col(f"pay_{m}_rev").alias("pay_rev"))) for m in labels])
-    return (wide.select("file_id", F.explode(F.array_compact(entries)).alias("e"))
+    # The outer form keeps the planner from inferring a filter on the entries, which would be
+    # pushed below the readings and repeat every search.
+    return (wide.select("file_id", F.explode_outer(F.array_compact(entries)).alias("e"))
+            .where(F.col("e").isNotNull())
             .select("file_id", "e.method", "e.pay_vol", "e.pay_rev"))
 
 

@@ -3,11 +3,12 @@
 Values are found by the labels beside them, not by position, so layouts may drift between
 eras. The cell table has one row per non-empty cell ``(file_id, sheet_idx, r, c)``.
 
-Plan shape: cells are hash-partitioned by sheet once; every later step (the row-major
-``lead`` window used for phrase detection, per-sheet aggregates, and the row-equi band joins
-that read values to the right of a label) is keyed by the sheet plus finer columns, so it
-reuses that partitioning instead of shuffling again. No step gathers a sheet into an array:
-"first" and "last" in row-major order are ``min``/``max`` over ``(r, c)`` structs.
+Plan shape: cells are hash-partitioned by sheet once (``prepare_cells``). The anchor-level
+lookups (``find_anchors``, ``numbers_right``, ``value_right``) are row-equi band joins keyed by
+the sheet plus the row, so they reuse that partitioning. The sheet-level readings (product,
+date, price, totals, payments, inventory and the record) all come from one pass over each
+sheet's gathered cells (:mod:`dayledger.operators.sheet_readings`): one shuffle and one scan
+of the cell table for the whole record.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from dayledger.functions.dates import cell_date
 from dayledger.functions.numbers import cell_number
 from dayledger.functions.text import fold_text, is_blank
 from dayledger.operators.ingest import file_extension
+from dayledger.operators.shaping import optional_rows
+from dayledger.operators.sheet_readings import sheet_readings
 from dayledger.schemas import PAY_METHODS
 
 SHEET = ["file_id", "sheet_idx"]
@@ -99,178 +102,75 @@ def value_right(anchors: DataFrame, prepared: DataFrame, span: int = profile.VAL
             .select(*ANCHOR, "v.*"))
 
 
-def _phrase_windows(prepared: DataFrame, lookahead: int) -> DataFrame:
-    """Each non-empty cell's folded text joined with the next ``lookahead`` cells' text in
-    row-major order, so a phrase split across adjacent cells is still seen."""
-    w = Window.partitionBy(*SHEET).orderBy("r", "c")
-    nonempty = prepared.where(F.col("norm") != "")
-    joined = F.concat_ws(" ", F.col("norm"), *[F.lead("norm", i).over(w)
-                                               for i in range(1, lookahead + 1)])
-    return nonempty.select(*SHEET, "r", "c", "norm", joined.alias("run"))
-
-
-def _any(run: F.Column, phrases: list[str]) -> F.Column:
-    cond = F.lit(False)
-    for p in phrases:
-        cond = cond | run.contains(p)
-    return cond
-
-
-def sheet_facts(prepared: DataFrame,
-                gnv_phrases: list[str] = profile.SHEET_GNV_PHRASES,
-                glp_phrases: list[str] = profile.SHEET_GLP_PHRASES,
-                glp_pair: list[str] = profile.SHEET_GLP_PHRASE_PAIR,
-                header: str = profile.SUMMARY_HEADER,
-                total_labels: dict[str, str] = profile.TOTAL_LABELS) -> DataFrame:
-    """One row per sheet: row count, sheet name, product and the positions of the summary
-    header and the product total labels."""
-    words = max(len(p.split(" ")) for p in [*gnv_phrases, *glp_phrases, *glp_pair])
-    runs = _phrase_windows(prepared, words - 1)
-    pos = F.struct("r", "c")
-    per_sheet = runs.groupBy(*SHEET).agg(
-        F.bool_or(_any(F.col("run"), gnv_phrases)).alias("_gnv"),
-        F.bool_or(_any(F.col("run"), glp_phrases)).alias("_glp"),
-        *[F.bool_or(F.col("run").contains(p)).alias(f"_pair{i}") for i, p in enumerate(glp_pair)],
-        F.min(F.when(F.col("norm").contains(header), pos)).alias("header"),
-        *[F.min(F.when(F.col("norm") == label, pos)).alias(f"total_{prod}")
-          for prod, label in total_labels.items()])
-    pair = F.lit(True)
-    for i in range(len(glp_pair)):
-        pair = pair & F.col(f"_pair{i}")
-    product = F.when(F.col("_gnv"), "GNV").when(F.col("_glp") | pair, "GLP")
-    names = prepared.groupBy(*SHEET).agg(F.max("n_rows").alias("n_rows"),
-                                         F.min("source_sheet").alias("source_sheet"))
-    return (names.join(per_sheet, SHEET, "left")
-            .select(*SHEET, "n_rows", "source_sheet", product.alias("product"), "header",
-                    *[F.col(f"total_{p}") for p in total_labels]))
+def _rows(readings: DataFrame, cols: list, keep) -> DataFrame:
+    return optional_rows(readings, [F.col("file_id"), *cols], keep)
 
 
 def classify_sheets(prepared: DataFrame) -> DataFrame:
-    return sheet_facts(prepared).select(*SHEET, "product")
+    """Fuel of every sheet with a cell (null when no phrase decides it)."""
+    return sheet_readings(prepared).select(*SHEET, "product")
 
 
-def sheet_dates(prepared: DataFrame, prefix: str = profile.DATE_LABEL_PREFIX) -> DataFrame:
+def sheet_dates(prepared: DataFrame) -> DataFrame:
     """Date of each sheet: first date-label anchor whose value reads as a date."""
-    anchors = find_anchors(prepared, label_match(prefix, "prefix"))
-    found = value_right(anchors, prepared).where(F.col("as_date").isNotNull())
-    return (found.groupBy(*SHEET)
-            .agg(F.min_by("as_date", F.struct("r", "c")).alias("date")))
-
-
-def sheet_prices(prepared: DataFrame, prefix: str = profile.PRICE_LABEL_PREFIX) -> DataFrame:
-    """Price of each sheet: first non-zero price-label value, else the last anchor's value."""
-    anchors = find_anchors(prepared, label_match(prefix, "prefix"))
-    vals = anchors.join(value_right(anchors, prepared).select(*ANCHOR, "value"), ANCHOR, "left")
-    pos = F.struct("r", "c")
-    nonzero = (F.col("value") != 0) & F.col("value").isNotNull()
-    return (vals.groupBy(*SHEET)
-            .agg(F.min(F.when(nonzero, F.struct(pos.alias("p"), F.col("value").alias("v"))))
-                 .alias("first"),
-                 F.max_by("value", pos).alias("last"))
-            .select(*SHEET, F.coalesce(F.col("first.v"), F.col("last")).alias("price")))
-
-
-def total_cells(prepared: DataFrame, facts: DataFrame,
-                generic: str = profile.GENERIC_TOTAL, rows_below: int = profile.TOTAL_SEARCH_ROWS,
-                slack: int = profile.BLOCK_COLUMN_SLACK,
-                total_labels: dict[str, str] = profile.TOTAL_LABELS) -> DataFrame:
-    """The total-row label cell of each classified sheet: its product's total label, else a
-    generic total just below and beside the summary header."""
-    exact = F.coalesce(*[F.when(F.col("product") == p, F.col(f"total_{p}")) for p in total_labels])
-    heads = facts.where(F.col("product").isNotNull()).select(
-        *SHEET, "product", exact.alias("exact"), F.col("header.r").alias("r0"),
-        F.col("header.c").alias("c0"))
-    generic_cells = prepared.where(F.col("norm") == generic).select(*SHEET, "r", "c")
-    near = (heads.where(F.col("exact").isNull() & F.col("r0").isNotNull())
-            .join(generic_cells, SHEET, "inner")
-            .where((F.col("r") >= F.col("r0") + 1) & (F.col("r") <= F.col("r0") + rows_below) &
-                   (F.abs(F.col("c") - F.col("c0")) <= slack))
-            .groupBy(*SHEET)
-            .agg(F.min(F.struct("r", F.abs(F.col("c") - F.col("c0")).alias("d"), "c"))
-                 .alias("g")))
-    return (heads.join(near, SHEET, "left")
-            .select(*SHEET, "product", "r0", "c0",
-                    F.coalesce(F.col("exact.r"), F.col("g.r")).alias("r"),
-                    F.coalesce(F.col("exact.c"), F.col("g.c")).alias("c"))
-            .where(F.col("r").isNotNull()))
-
-
-def _two_numbers(cells_at: DataFrame, prepared: DataFrame, span: int) -> DataFrame:
-    """First and second number right of each anchor as ``n1``, ``n2``."""
-    nums = numbers_right(cells_at.select(*ANCHOR), prepared, 2, span)
-    return (nums.groupBy(*ANCHOR)
-            .agg(F.max(F.when(F.col("ordinal") == 1, F.col("value"))).alias("n1"),
-                 F.max(F.when(F.col("ordinal") == 2, F.col("value"))).alias("n2")))
-
-
-def sheet_totals(prepared: DataFrame, facts: DataFrame | None = None,
-                 span: int = profile.NUMBER_SPAN) -> DataFrame:
-    """Total volume and revenue of each sheet from the two numbers on its total row."""
-    facts = sheet_facts(prepared) if facts is None else facts
-    totals = total_cells(prepared, facts)
-    nums = _two_numbers(totals, prepared, span)
-    return (totals.join(nums, ANCHOR, "inner")
-            .where(F.col("n2").isNotNull())
-            .select(*SHEET, F.col("r").alias("total_r"), F.col("c").alias("total_c"), "r0", "c0",
-                    F.col("n1").alias("volume"), F.col("n2").alias("revenue")))
-
-
-def sheet_payments(prepared: DataFrame, totals: DataFrame | None = None,
-                   labels: dict[str, str] = profile.SHEET_PAYMENT_LABELS,
-                   slack: int = profile.BLOCK_COLUMN_SLACK,
-                   span: int = profile.NUMBER_SPAN) -> DataFrame:
-    """Volume and revenue per payment method from the summary block; repeated labels
+    return _rows(sheet_readings(prepared), [F.col("sheet_idx"), F.col("date")],
+                 lambda r: r["date"].isNotNull())
+
+
+def sheet_prices(prepared: DataFrame) -> DataFrame:
+    """Price of each sheet with a price label: first non-zero value, else the last anchor's."""
+    return _rows(sheet_readings(prepared),
+                 [F.col("sheet_idx"), F.col("price"), F.col("n_price_anchors").alias("_n")],
+                 lambda r: r["_n"] > 0).drop("_n")
+
+
+def sheet_totals(prepared: DataFrame) -> DataFrame:
+    """Total volume and revenue of each classified sheet from the two numbers of its total
+    row."""
+    return _rows(sheet_readings(prepared),
+                 [F.col("sheet_idx"), F.col("total_r"), F.col("volume"), F.col("revenue")],
+                 lambda r: r["revenue"].isNotNull())
+
+
+def sheet_payments(prepared: DataFrame) -> DataFrame:
+    """Volume and revenue per payment method of each sheet's summary block; repeated labels
     overwrite field by field in row-major order, and a later missing field keeps the earlier."""
-    totals = sheet_totals(prepared) if totals is None else totals
-    label = F.trim(F.regexp_replace(F.col("norm"), ":+$", ""))
-    method_of = F.create_map(*[F.lit(x) for kv in labels.items() for x in kv])
-    block = (prepared.where(F.col("norm") != "")
-             .select(*ANCHOR, F.try_element_at(method_of, label).alias("method"))
-             .where(F.col("method").isNotNull())
-             .join(totals.select(*SHEET, "r0", "c0", "total_r"), SHEET, "inner")
-             .where((F.col("r") > F.col("r0")) & (F.col("r") < F.col("total_r")) &
-                    (F.abs(F.col("c") - F.col("c0")) <= slack)))
-    nums = _two_numbers(block, prepared, span)
-    pos = F.struct("r", "c")
-    return (block.join(nums, ANCHOR, "inner")
-            .groupBy(*SHEET, "method")
-            .agg(F.max(F.when(F.col("n1").isNotNull(), F.struct(pos.alias("p"), F.col("n1").alias("v"))))
-                 .alias("vol"),
-                 F.max(F.when(F.col("n2").isNotNull(), F.struct(pos.alias("p"), F.col("n2").alias("v"))))
-                 .alias("rev"))
-            .select(*SHEET, "method", F.col("vol.v").alias("pay_vol"), F.col("rev.v").alias("pay_rev"))
-            .where(F.col("pay_vol").isNotNull() | F.col("pay_rev").isNotNull()))
-
-
-def sheet_inventory(prepared: DataFrame, label: str = profile.INVENTORY_SALES_LABEL,
-                    span: int = profile.INVENTORY_SPAN) -> DataFrame:
+    # The outer form keeps the planner from inferring a filter on the payments array, which
+    # would be pushed below the readings and compute them twice.
+    return (sheet_readings(prepared)
+            .select(*SHEET, F.explode_outer("payments").alias("p"))
+            .where(F.col("p").isNotNull())
+            .select(*SHEET, "p.method", "p.pay_vol", "p.pay_rev"))
+
+
+def sheet_inventory(prepared: DataFrame) -> DataFrame:
     """Inventory-control sales: first number right of the first sales label that has one."""
-    anchors = find_anchors(prepared, label_match(label, "equals"))
-    first = numbers_right(anchors, prepared, 1, span)
-    return (first.groupBy(*SHEET)
-            .agg(F.min_by("value", F.struct("r", "c")).alias("inv_ventas")))
+    return _rows(sheet_readings(prepared), [F.col("sheet_idx"), F.col("inv_ventas")],
+                 lambda r: r["inv_ventas"].isNotNull())
 
 
 def sheet_records(prepared: DataFrame, report_files: DataFrame,
                   min_rows: int = profile.MIN_SHEET_ROWS) -> DataFrame:
     """One record per usable sheet: enough rows, a product, a date and both totals."""
-    facts = sheet_facts(prepared)
-    totals = sheet_totals(prepared, facts)
-    pays = sheet_payments(prepared, totals)
-    wide = pays.groupBy(*SHEET).agg(
-        *[F.max(F.when(F.col("method") == m, F.col(part))).alias(f"pay_{m}_{suffix}")
-          for m in PAY_METHODS for part, suffix in (("pay_vol", "vol"), ("pay_rev", "rev"))])
-    files = report_files.select("file_id", "source_file", file_extension().alias("source_ext"))
-    rec = (facts.where((F.col("n_rows") >= min_rows) & F.col("product").isNotNull())
-           .join(sheet_dates(prepared), SHEET, "inner")
-           .join(totals.select(*SHEET, "volume", "revenue"), SHEET, "inner")
-           .join(sheet_prices(prepared), SHEET, "left")
-           .join(wide, SHEET, "left")
-           .join(sheet_inventory(prepared), SHEET, "left")
-           .join(files, "file_id", "inner"))
+    rd = sheet_readings(prepared)
     nothing = F.lit(None).cast("double")
-    pay_cols = [F.col(f"pay_{m}_{s}") if m not in ("tarjeta_marti", "tickets") else
-                nothing.alias(f"pay_{m}_{s}") for m in PAY_METHODS for s in ("vol", "rev")]
-    return rec.select(*SHEET, "date", "product", "volume", "revenue", "price",
-                      nothing.alias("volume_neto"), nothing.alias("revenue_neto"), *pay_cols,
-                      "inv_ventas", "source_file", "source_sheet", "source_ext")
+
+    def pay(m: str, field: str) -> F.Column:
+        return F.get(F.filter("payments", lambda e: e["method"] == m), 0)[field]
+
+    pay_cols = [pay(m, f"pay_{s}").alias(f"pay_{m}_{s}") if m in _SHEET_METHODS
+                else nothing.alias(f"pay_{m}_{s}") for m in PAY_METHODS for s in ("vol", "rev")]
+    rec = _rows(rd, [F.col("sheet_idx"), F.col("date"), F.col("product"), F.col("volume"),
+                     F.col("revenue"), F.col("price"), nothing.alias("volume_neto"),
+                     nothing.alias("revenue_neto"), *pay_cols, F.col("inv_ventas"),
+                     F.col("source_sheet"), F.col("n_rows")],
+                lambda r: (r["n_rows"] >= min_rows) & r["product"].isNotNull() &
+                r["date"].isNotNull() & r["revenue"].isNotNull())
+    files = report_files.select("file_id", "source_file", file_extension().alias("source_ext"))
+    return (rec.join(files, "file_id", "inner")
+            .select(*SHEET, "date", "product", "volume", "revenue", "price", "volume_neto",
+                    "revenue_neto", *[f"pay_{m}_{s}" for m in PAY_METHODS for s in ("vol", "rev")],
+                    "inv_ventas", "source_file", "source_sheet", "source_ext"))
+
+
+_SHEET_METHODS = set(profile.SHEET_PAYMENT_LABELS.values())
