@@ -99,7 +99,9 @@ def fold_text(col: Column | str) -> Column:
     expanded = F.array_join(
         F.transform(pieces, lambda p: F.coalesce(F.try_element_at(expansions, p), p)), "")
     c = F.when(c.rlike(_EXPANSION_CLASS), expanded).otherwise(c)
-    c = F.upper(F.regexp_replace(c, COMBINING_CLASS, ""))
+    # Precomposed accented letters were already mapped by the table; the long combining-mark
+    # class only runs on text that still holds a mark.
+    c = F.upper(F.when(c.rlike(r"\p{M}"), F.regexp_replace(c, COMBINING_CLASS, "")).otherwise(c))
     c = F.trim(F.regexp_replace(c, WHITESPACE_CLASS + "+", " "))
     return F.when(raw.rlike(r"[^\x00-\x7F]"), c).otherwise(ascii_only)
 
