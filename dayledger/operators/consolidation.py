@@ -10,9 +10,10 @@ Per day key (station, product, date) the candidates compete:
 * the winner is flagged against the product's bounds, against its own printed price, and
   when restatements disagree.
 
-All per-key work is expressed as aggregations with map-side partial aggregation. The upper
-median is an exact order statistic computed from per-volume counts with a running sum, so a
-day with very many restatements is sorted (with spill) rather than collected into memory.
+All per-key work is one pass (``day_summary``): an aggregation per key and volume with
+map-side partial aggregation, a window per key for the exact upper median, and a final
+aggregation on the same partitioning. A day with very many restatements is sorted (with
+spill) rather than collected into memory.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 
 from dayledger import profile
 from dayledger.functions.rounding import round_half_even, safe_div
-from dayledger.operators.joins import null_safe_join
 from dayledger.operators.screening import assign_status
 from dayledger.schemas import DAILY_COLUMNS, DAY_KEY, MEASURES
 from dayledger.sources.archive import checked_broadcast
@@ -47,6 +47,43 @@ def _version_order() -> F.Column:
     )
 
 
+def day_summary(candidates: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:
+    """Per key: the winning record (struct ``w``), ``n_sources`` and ``src_spread_pct``.
+
+    One pass: candidates are first reduced per key and volume (count, and the latest version
+    among them), which is a map-side combined aggregation; a window per key then walks the
+    distinct volumes in order to find the exact upper median (element ``n // 2`` of the sorted
+    non-zero volumes); a final aggregation on the same partitioning keeps the latest version
+    of all and the volume bounds. A heavily restated day is sorted with spill, never gathered
+    into one array.
+    """
+    payload = F.struct(*[F.col(c) for c in WINNER_COLUMNS])
+    per_volume = candidates.groupBy(*key, "volume").agg(
+        F.min_by(payload, _version_order()).alias("w"),
+        F.min(_version_order()).alias("o"),
+        F.count(F.lit(1)).alias("_cnt"))
+    nonzero = (F.col("volume") != 0) & F.col("volume").isNotNull()
+    cnt_nz = F.when(nonzero, F.col("_cnt")).otherwise(F.lit(0))
+    ordered = Window.partitionBy(*key).orderBy("volume").rowsBetween(Window.unboundedPreceding,
+                                                                      Window.currentRow)
+    whole = Window.partitionBy(*key)
+    walked = (per_volume
+              .withColumn("_nz", cnt_nz)
+              .withColumn("_upto", F.sum("_nz").over(ordered))
+              .withColumn("_pos", F.floor(F.sum("_nz").over(whole) / 2)))
+    is_median = (F.col("_upto") - F.col("_nz") <= F.col("_pos")) & (F.col("_upto") > F.col("_pos"))
+    per_key = walked.groupBy(*key).agg(
+        F.min_by("w", "o").alias("w"),
+        F.sum("_cnt").alias("n_sources"),
+        F.min(F.when(nonzero, F.col("volume"))).alias("_vmin"),
+        F.max(F.when(nonzero, F.col("volume"))).alias("_vmax"),
+        F.max(F.when(is_median, F.col("volume"))).alias("_median"))
+    spread = round_half_even(safe_div(F.lit(100.0) * (F.col("_vmax") - F.col("_vmin")),
+                                      F.col("_median")), 2)
+    return per_key.select(*key, "w", "n_sources",
+                          F.coalesce(spread, F.lit(0.0)).alias("src_spread_pct"))
+
+
 def latest_versions(candidates: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:
     """One row per key: the winning record's columns."""
     payload = F.struct(*[F.col(c) for c in WINNER_COLUMNS])
@@ -55,47 +92,10 @@ def latest_versions(candidates: DataFrame, key: list[str] = DAY_KEY) -> DataFram
             .select(*key, "w.*"))
 
 
-def upper_median(values: DataFrame, key: list[str], value: str) -> DataFrame:
-    """Exact upper median (element ``n // 2`` of the sorted values) per key.
-
-    Equal values are counted first (partial aggregation), then a running count per key picks
-    the element; only the per-key distinct values are ever sorted together.
-    """
-    counted = values.groupBy(*key, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    ordered = Window.partitionBy(*key).orderBy(value).rowsBetween(Window.unboundedPreceding,
-                                                                  Window.currentRow)
-    whole = Window.partitionBy(*key)
-    ranked = (counted
-              .withColumn("_upto", F.sum("_cnt").over(ordered))
-              .withColumn("_n", F.sum("_cnt").over(whole)))
-    pos = F.floor(F.col("_n") / 2)
-    return (ranked.where((F.col("_upto") - F.col("_cnt") <= pos) & (F.col("_upto") > pos))
-            .select(*key, F.col(value).alias("median")))
-
-
-def _agreement_aggregates() -> list[F.Column]:
-    nonzero = F.when(F.col("volume") != 0, F.col("volume"))
-    return [F.count(F.lit(1)).alias("n_sources"),
-            F.min(nonzero).alias("_vmin"),
-            F.max(nonzero).alias("_vmax")]
-
-
-def _with_spread(per_key: DataFrame, candidates: DataFrame, key: list[str]) -> DataFrame:
-    """Attach ``src_spread_pct`` to per-key aggregates holding ``_vmin`` and ``_vmax``."""
-    medians = upper_median(candidates.where(F.col("volume") != 0).select(*key, "volume"),
-                           key, "volume")
-    spread = round_half_even(safe_div(F.lit(100.0) * (F.col("_vmax") - F.col("_vmin")),
-                                      F.col("median")), 2)
-    return (null_safe_join(per_key, medians, key, "left")
-            .withColumn("src_spread_pct", F.coalesce(spread, F.lit(0.0)))
-            .drop("_vmin", "_vmax", "median"))
-
-
 def source_agreement(candidates: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:
     """Per key: ``n_sources`` and ``src_spread_pct`` = r2(100 * (max - min) / upper median)
     over non-zero volumes, 0 when there are none."""
-    per_key = candidates.groupBy(*key).agg(*_agreement_aggregates())
-    return _with_spread(per_key, candidates, key).select(*key, "n_sources", "src_spread_pct")
+    return day_summary(candidates, key).select(*key, "n_sources", "src_spread_pct")
 
 
 def bound_flags(products: DataFrame) -> tuple[DataFrame, list[F.Column]]:
@@ -144,11 +144,7 @@ def consolidate(screened: DataFrame, products: DataFrame,
     and ``folder_day`` are kept after the published columns.
     """
     candidates = screened.where(F.col("status") == "candidate")
-    payload = F.struct(*[F.col(c) for c in WINNER_COLUMNS])
-    per_day = (candidates.groupBy(*DAY_KEY)
-               .agg(F.min_by(payload, _version_order()).alias("w"), *_agreement_aggregates())
-               .select(*DAY_KEY, "w.*", "n_sources", "_vmin", "_vmax"))
-    judged = _with_spread(per_day, candidates, DAY_KEY)
+    judged = day_summary(candidates).select(*DAY_KEY, "w.*", "n_sources", "src_spread_pct")
     bounds, bflags = bound_flags(products)
     implied, mismatch = implied_price(tolerance)
     disagreement = (F.col("src_spread_pct") > disagreement_pct).alias("source_disagreement")
