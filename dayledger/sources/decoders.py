@@ -1,0 +1,316 @@
+"""Report file trees and decoders: raw report files to the cell, page and failure tables.
+
+``list_report_tree`` lists a station's report tree from file metadata only (no content is
+read). ``decode_reports`` reads the content of the files it is given with the ``binaryFile``
+source and decodes them in Arrow batches on the executors (``mapInPandas``), one file at a
+time, so a file's bytes never leave its task:
+
+* ``xlsx`` and ``ods`` are zipped XML and are read with the standard library: shared strings,
+  date styles, and ODS repeated rows and columns (blank runs are skipped, never expanded);
+* ``xls`` and ``pdf`` need an optional library on the executors; without one the file gets a
+  failure row, so installing a decoder later makes the next refresh retry it;
+* any decoder may be replaced through the ``workbooks`` and ``pages`` arguments (e.g. a
+  plain-text page decoder).
+
+Failures never stop a job: a file that cannot be opened gets a whole-file failure
+(``open: Type: message``) and a sheet that cannot be read gets a sheet failure
+(``sheet 'name': Type: message``).
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import io
+import re
+import zipfile
+from collections.abc import Callable, Iterator
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from dayledger import profile
+
+# One decoded item: a cell, a page or a failure, told apart by ``part``.
+DECODED_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("part", T.StringType()),
+    T.StructField("sheet_idx", T.IntegerType()),
+    T.StructField("source_sheet", T.StringType()),
+    T.StructField("n_rows", T.IntegerType()),
+    T.StructField("r", T.IntegerType()),
+    T.StructField("c", T.IntegerType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("num", T.DoubleType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("page_no", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+])
+
+_NS = {
+    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+    "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
+    "table": "urn:oasis:names:tc:opendocument:xmlns:table:1.0",
+    "office": "urn:oasis:names:tc:opendocument:xmlns:office:1.0",
+    "text": "urn:oasis:names:tc:opendocument:xmlns:text:1.0",
+}
+# Built-in spreadsheet number formats that display dates or times.
+_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+_SERIAL_ORIGIN = _dt.datetime(1899, 12, 30)
+
+
+def _sheet_error(sheet: str, cause: Exception) -> str:
+    """Failure text of a sheet that could not be read; the rest of the workbook still is."""
+    return f"sheet '{sheet}': {type(cause).__name__}: {cause}"
+
+
+def _number_text(v: float) -> str:
+    return str(int(v)) if v.is_integer() and abs(v) < 1e15 else repr(v)
+
+
+def _col_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _is_date_format(code: str) -> bool:
+    plain = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code.lower())
+    return bool(re.search(r"[dmyh]", plain)) and "general" not in plain
+
+
+def _xlsx_sheets(data: bytes):
+    """Yield (sheet name, list of (r, c, kind, text, num, ts), n_rows, error) per sheet."""
+    z = zipfile.ZipFile(io.BytesIO(data))
+    wb = ET.fromstring(z.read("xl/workbook.xml"))
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
+    shared = []
+    if "xl/sharedStrings.xml" in z.namelist():
+        for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
+            shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+    date_styles = set()
+    if "xl/styles.xml" in z.namelist():
+        styles = ET.fromstring(z.read("xl/styles.xml"))
+        custom = {int(f.get("numFmtId")): f.get("formatCode", "")
+                  for f in styles.findall("m:numFmts/m:numFmt", _NS)}
+        for i, xf in enumerate(styles.findall("m:cellXfs/m:xf", _NS)):
+            fid = int(xf.get("numFmtId", "0"))
+            if fid in _DATE_FORMAT_IDS or (fid in custom and _is_date_format(custom[fid])):
+                date_styles.add(i)
+    for sheet in wb.findall("m:sheets/m:sheet", _NS):
+        name = sheet.get("name")
+        try:
+            target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
+            path = target if target.startswith("xl/") else f"xl/{target}"
+            root = ET.fromstring(z.read(path))
+            cells, last_row = [], -1
+            for row in root.iter(f"{{{_NS['m']}}}row"):
+                for cell in row.findall("m:c", _NS):
+                    r = int(re.sub(r"[A-Z]+", "", cell.get("r"))) - 1
+                    c = _col_index(cell.get("r"))
+                    t, v = cell.get("t", "n"), cell.find("m:v", _NS)
+                    if t == "inlineStr":
+                        text = "".join(x.text or "" for x in cell.iter(f"{{{_NS['m']}}}t"))
+                        item = (r, c, "text", text, None, None)
+                    elif v is None or v.text is None:
+                        continue
+                    elif t == "s":
+                        item = (r, c, "text", shared[int(v.text)], None, None)
+                    elif t in ("str", "e"):
+                        item = (r, c, "text", v.text, None, None)
+                    elif t == "b":
+                        item = (r, c, "number", v.text, float(v.text), None)
+                    else:
+                        num = float(v.text)
+                        if int(cell.get("s", "0")) in date_styles:
+                            ts = _SERIAL_ORIGIN + _dt.timedelta(days=num)
+                            item = (r, c, "date", str(ts), None, ts)
+                        else:
+                            item = (r, c, "number", _number_text(num), num, None)
+                    if item[3] is None or (item[2] == "text" and item[3] == ""):
+                        continue
+                    cells.append(item)
+                    last_row = max(last_row, r)
+        except Exception as err:
+            yield name, [], 0, _sheet_error(name, err)
+            continue
+        yield name, cells, last_row + 1, None
+
+
+def _ods_sheets(data: bytes):
+    """Yield (sheet name, cells, n_rows, error) per ODS table; repeated blanks are skipped."""
+    z = zipfile.ZipFile(io.BytesIO(data))
+    root = ET.fromstring(z.read("content.xml"))
+    tq = f"{{{_NS['table']}}}"
+    oq = f"{{{_NS['office']}}}"
+    for table in root.iter(f"{tq}table"):
+        name = table.get(f"{tq}name")
+        try:
+            cells, r, last_row = [], 0, -1
+            for row in table.iter(f"{tq}table-row"):
+                row_rep = int(row.get(f"{tq}number-rows-repeated", "1"))
+                c, row_cells = 0, []
+                for cell in row:
+                    if cell.tag not in (f"{tq}table-cell", f"{tq}covered-table-cell"):
+                        continue
+                    rep = int(cell.get(f"{tq}number-columns-repeated", "1"))
+                    vtype = cell.get(f"{oq}value-type")
+                    text = "\n".join("".join(p.itertext())
+                                     for p in cell.findall("text:p", _NS))
+                    if vtype in ("float", "percentage", "currency"):
+                        num = float(cell.get(f"{oq}value"))
+                        item = ("number", _number_text(num), num, None)
+                    elif vtype == "date":
+                        ts = _dt.datetime.fromisoformat(cell.get(f"{oq}date-value"))
+                        item = ("date", str(ts), None, ts)
+                    elif text != "":
+                        item = ("text", text, None, None)
+                    else:
+                        item = None
+                    if item is not None:
+                        row_cells += [(c + k, *item) for k in range(rep)]
+                    c += rep
+                if row_cells:
+                    for k in range(row_rep):
+                        cells += [(r + k, *x) for x in row_cells]
+                    last_row = r + row_rep - 1
+                r += row_rep
+        except Exception as err:
+            yield name, [], 0, _sheet_error(name, err)
+            continue
+        yield name, cells, last_row + 1, None
+
+
+def _optional_pdf_pages(data: bytes) -> list[str]:
+    """Page texts of a PDF with whichever PDF text library the executors have."""
+    try:
+        import pdfplumber
+    except ImportError:
+        pdfplumber = None
+    if pdfplumber is not None:
+        with pdfplumber.open(io.BytesIO(data)) as pdf:
+            return [p.extract_text() or "" for p in pdf.pages]
+    try:
+        from pypdf import PdfReader
+    except ImportError as err:
+        raise RuntimeError("no PDF text decoder is installed") from err
+    return [p.extract_text() or "" for p in PdfReader(io.BytesIO(data)).pages]
+
+
+def _missing_xls(data: bytes):
+    raise RuntimeError("no decoder for legacy .xls workbooks is installed")
+
+
+WORKBOOK_DECODERS: dict[str, Callable] = {"xlsx": _xlsx_sheets, "ods": _ods_sheets,
+                                          "xls": _missing_xls}
+PAGE_DECODERS: dict[str, Callable[[bytes], list[str]]] = {"pdf": _optional_pdf_pages}
+
+
+def _failure(path: str, sheet_idx, error: str) -> tuple:
+    return (path, "failure", sheet_idx, None, None, None, None, None, None, None, None, None,
+            error)
+
+
+def _decode_one(path: str, ext: str, data: bytes, workbooks: dict, pages: dict) -> list[tuple]:
+    if ext in pages:
+        try:
+            texts = pages[ext](data)
+        except Exception as err:
+            return [_failure(path, None, f"{type(err).__name__}: {err}")]
+        return [(path, "page", None, None, None, None, None, None, t, None, None, i, None)
+                for i, t in enumerate(texts)]
+    if ext not in workbooks:
+        return []
+    rows: list[tuple] = []
+    try:
+        for idx, (name, cells, n_rows, error) in enumerate(workbooks[ext](data)):
+            if error is not None:
+                rows.append(_failure(path, idx, error))
+                continue
+            rows += [(path, "cell", idx, name, n_rows, r, c, kind, text, num, ts, None, None)
+                     for r, c, kind, text, num, ts in cells]
+    except Exception as err:
+        rows = [_failure(path, None, f"open: {type(err).__name__}: {err}")]
+    return rows
+
+
+def _decoder(workbooks: dict, pages: dict):
+    columns = [f.name for f in DECODED_SCHEMA.fields]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for fid, path, ext, content in zip(batch["file_id"], batch["path"], batch["ext"],
+                                               batch["content"]):
+                rows = _decode_one(path, ext, bytes(content), workbooks, pages)
+                if rows:
+                    yield pd.DataFrame([(int(fid), *row) for row in rows], columns=columns)
+    return decode
+
+
+def list_report_tree(spark: SparkSession, root: str, station_id: int) -> DataFrame:
+    """The files below a station's report root in the ``report_files`` layout, read from
+    file metadata only. ``file_id`` is a stable hash of the station and relative path."""
+    root = root.rstrip("/")
+    meta = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+            .select("path", "length", "modificationTime"))
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(root.split(":", 1)[-1]) + "/", "")
+    return meta.select(
+        F.xxhash64(F.lit(station_id), rel).alias("file_id"),
+        F.lit(station_id).cast("long").alias("station_id"), rel.alias("source_file"),
+        F.col("length").alias("size"), F.col("modificationTime").alias("mtime"))
+
+
+def _any_case(ext: str) -> str:
+    return "".join(f"[{ch.lower()}{ch.upper()}]" if ch.isalpha() else ch for ch in ext)
+
+
+def decode_reports(spark: SparkSession, root: str, files: DataFrame,
+                   workbooks: dict | None = None, pages: dict | None = None,
+                   extensions: list[str] = profile.REPORT_EXTENSIONS) -> DataFrame:
+    """Decoded items (``DECODED_SCHEMA``) of the listed files under ``root``.
+
+    Only files listed in ``files`` (``file_id``, ``source_file``) are decoded. Content is read
+    only below the month folders those files sit in, and only for names with a known
+    extension (in any case), so a nightly refresh reads its recent folders, not the archive.
+    The folder list is one name per month, whatever the number of files.
+    """
+    root = root.rstrip("/")
+    wanted = files.select("file_id", F.regexp_replace("source_file", r"\\", "/")
+                          .alias("source_file"))
+    months = sorted(r.m for r in wanted.select(
+        F.split("source_file", "/")[0].alias("m")).distinct().collect()
+        if r.m and re.match(r"^\d{4}-\d{2}", r.m))
+    if not months:
+        return spark.createDataFrame([], DECODED_SCHEMA)
+    glob = "*.{" + ",".join(_any_case(e) for e in extensions) + "}"
+    raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+           .option("pathGlobFilter", glob).load([f"{root}/{m}" for m in months])
+           .select("path", "content"))
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(root.split(":", 1)[-1]) + "/", "")
+    ext = F.lower(F.regexp_extract(rel, r"\.([^.]*)$", 1))
+    chosen = (raw.select("path", rel.alias("source_file"), ext.alias("ext"), "content")
+              .join(wanted, "source_file", "inner"))
+    return chosen.select("file_id", "path", "ext", "content").mapInPandas(
+        _decoder(workbooks or WORKBOOK_DECODERS, pages or PAGE_DECODERS), DECODED_SCHEMA)
+
+
+def split_decoded(decoded: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``sheet_cells``, ``document_pages`` and ``decode_failures`` tables of decoded
+    items (``files`` gives each file's station)."""
+    st = files.select("file_id", "station_id")
+    cells = (decoded.where(F.col("part") == "cell").join(st, "file_id")
+             .select("file_id", "station_id", "sheet_idx", "source_sheet", "n_rows", "r", "c",
+                     "kind", "text", "num", "ts"))
+    pages = (decoded.where(F.col("part") == "page")
+             .select("file_id", "page_no", F.coalesce("text", F.lit("")).alias("text")))
+    failures = (decoded.where(F.col("part") == "failure")
+                .select("file_id", "sheet_idx", "error"))
+    return cells, pages, failures

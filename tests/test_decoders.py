@@ -1,0 +1,144 @@
+"""Report trees on disk: listing, decoding workbooks and PDFs, and failures as rows.
+
+All workbook and report contents here are made up for the test.
+"""
+
+import datetime as dt
+import os
+import tempfile
+import zipfile
+
+from pyspark.sql import functions as F
+
+from dayledger.operators import documents, sheets
+from dayledger.operators.ingest import scan_reports
+from dayledger.sources.decoders import decode_reports, list_report_tree, split_decoded
+
+M = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+
+def col_name(c):
+    name = ""
+    c += 1
+    while c:
+        c, rem = divmod(c - 1, 26)
+        name = chr(65 + rem) + name
+    return name
+
+
+def write_xlsx(path, sheets_cells):
+    """A minimal workbook: shared strings for text, style 1 (a date format) for dates."""
+    strings, sheet_xml = [], []
+    for cells in sheets_cells:
+        if cells is None:
+            sheet_xml.append("<worksheet><not-closed>")
+            continue
+        rows = {}
+        for r, c, value in cells:
+            ref = f"{col_name(c)}{r + 1}"
+            if isinstance(value, str):
+                strings.append(value)
+                xml = f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>'
+            elif isinstance(value, dt.date):
+                serial = (value - dt.date(1899, 12, 30)).days
+                xml = f'<c r="{ref}" s="1"><v>{serial}</v></c>'
+            else:
+                xml = f'<c r="{ref}"><v>{value}</v></c>'
+            rows.setdefault(r, []).append(xml)
+        body = "".join(f'<row r="{r + 1}">{"".join(x)}</row>' for r, x in sorted(rows.items()))
+        sheet_xml.append(f'<worksheet xmlns="{M}"><sheetData>{body}</sheetData></worksheet>')
+    sheets_list = "".join(f'<sheet name="Hoja{i + 1}" sheetId="{i + 1}" r:id="rId{i + 1}"/>'
+                          for i in range(len(sheet_xml)))
+    rels = "".join(f'<Relationship Id="rId{i + 1}" Target="worksheets/sheet{i + 1}.xml"/>'
+                   for i in range(len(sheet_xml)))
+    sst = "".join(f"<si><t>{s}</t></si>" for s in strings)
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{M}" xmlns:r="{R}"><sheets>'
+                   f"{sheets_list}</sheets></workbook>")
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/'
+                   f'relationships">{rels}</Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{M}">{sst}</sst>')
+        z.writestr("xl/styles.xml", f'<styleSheet xmlns="{M}"><cellXfs count="2">'
+                   '<xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
+        for i, xml in enumerate(sheet_xml):
+            z.writestr(f"xl/worksheets/sheet{i + 1}.xml", xml)
+
+
+def write_ods(path, rows):
+    t = "urn:oasis:names:tc:opendocument:xmlns:table:1.0"
+    o = "urn:oasis:names:tc:opendocument:xmlns:office:1.0"
+    x = "urn:oasis:names:tc:opendocument:xmlns:text:1.0"
+    body = []
+    for row in rows:
+        cells = []
+        for kind, value, repeat in row:
+            rep = f' table:number-columns-repeated="{repeat}"' if repeat > 1 else ""
+            if kind == "blank":
+                cells.append(f"<table:table-cell{rep}/>")
+            elif kind == "float":
+                cells.append(f'<table:table-cell{rep} office:value-type="float" '
+                             f'office:value="{value}"><text:p>{value}</text:p></table:table-cell>')
+            else:
+                cells.append(f'<table:table-cell{rep} office:value-type="string">'
+                             f"<text:p>{value}</text:p></table:table-cell>")
+        body.append(f"<table:table-row>{''.join(cells)}</table:table-row>")
+    body.append('<table:table-row table:number-rows-repeated="1000"><table:table-cell '
+                'table:number-columns-repeated="1024"/></table:table-row>')
+    content = (f'<office:document-content xmlns:office="{o}" xmlns:table="{t}" xmlns:text="{x}">'
+               f'<office:body><office:spreadsheet><table:table table:name="Hoja1">'
+               f'{"".join(body)}</table:table></office:spreadsheet></office:body>'
+               f"</office:document-content>")
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("content.xml", content)
+
+
+DAY = dt.date(2025, 8, 11)
+SHEET = [(0, 0, "ESTACION DE PRUEBA"), (2, 1, "Fecha:"), (2, 3, DAY), (3, 1, "Precio"),
+         (3, 2, 137.48), (4, 1, "RESUMEN VENTAS"), (4, 2, "Galones"), (5, 1, "Efectivo"),
+         (5, 2, 10), (5, 4, "1,000.50"), (6, 1, "TOTAL GLP"), (6, 2, 15), (6, 4, 1500.5),
+         (9, 1, "Ventas"), (9, 3, 14.9)]
+
+
+def test_tree_to_records(spark):
+    root = tempfile.mkdtemp(prefix="report-tree-")
+    day_dir = os.path.join(root, "2025-08", "12")
+    os.makedirs(day_dir)
+    write_xlsx(os.path.join(day_dir, "cierre.XLSX"), [SHEET, None])
+    write_ods(os.path.join(root, "2025-08", "cierre.ods"),
+              [[("string", "Fecha", 1), ("blank", "", 2), ("string", "11/8/25", 1)],
+               [("string", "TOTAL GLP", 1), ("float", "7", 1), ("blank", "", 3),
+                ("float", "700", 1)]])
+    with open(os.path.join(day_dir, "roto.xlsx"), "wb") as f:
+        f.write(b"not a zip archive")
+    with open(os.path.join(day_dir, "reporte.pdf"), "wb") as f:
+        f.write("Hora de finalizacion 11/8/25\fVENTAS BRUTAS 1,000.5 gls RD$ 2,000\n".encode())
+    with open(os.path.join(day_dir, "foto.jpg"), "wb") as f:
+        f.write(b"\xff\xd8")
+
+    listed = list_report_tree(spark, root, 7)
+    assert {r.source_file for r in listed.collect()} == {
+        "2025-08/12/cierre.XLSX", "2025-08/cierre.ods", "2025-08/12/roto.xlsx",
+        "2025-08/12/reporte.pdf", "2025-08/12/foto.jpg"}
+    files = scan_reports(listed)
+    decoded = decode_reports(spark, root, files, pages={"pdf": lambda b: b.decode().split("\f")})
+    cells, pages, failures = split_decoded(decoded.cache(), files)
+
+    errors = {r.error.split(":")[0] for r in failures.collect()}
+    assert errors == {"open", "sheet 'Hoja2'"}
+
+    ods = cells.join(files.where(F.col("source_ext") == "ods"), "file_id", "left_semi")
+    got = {(r.r, r.c): (r.kind, r.text) for r in ods.collect()}
+    assert got == {(0, 0): ("text", "Fecha"), (0, 3): ("text", "11/8/25"),
+                   (1, 0): ("text", "TOTAL GLP"), (1, 1): ("number", "7"),
+                   (1, 5): ("number", "700")}
+
+    rec = sheets.sheet_records(sheets.prepare_cells(cells), files).collect()
+    by_ext = {r.source_ext: r for r in rec}
+    x = by_ext["xlsx"]
+    assert (x.date, x.product, x.volume, x.revenue, x.price) == (DAY, "GLP", 15.0, 1500.5, 137.48)
+    assert (x.pay_efectivo_vol, x.pay_efectivo_rev, x.inv_ventas) == (10.0, 1000.5, 14.9)
+
+    doc = documents.document_records(documents.document_text(pages), files).first()
+    assert (doc.date, doc.volume, doc.revenue) == (DAY, 1000.5, 2000.0)
