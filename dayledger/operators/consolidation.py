@@ -98,6 +98,27 @@ def source_agreement(candidates: DataFrame, key: list[str] = DAY_KEY) -> DataFra
     return day_summary(candidates, key).select(*key, "n_sources", "src_spread_pct")
 
 
+def restatement_history(candidates: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:
+    """Every candidate version of each day, oldest first, with its change in volume and
+    revenue against the previous version and whether it is the winner.
+
+    Versions are ordered exactly as the winner is chosen, so the last version of a day is its
+    winner. The window is per day, sorted with spill however many restatements a day has.
+    """
+    newest_first = Window.partitionBy(*key).orderBy(
+        F.col("mtime").desc(), F.col("folder_day").desc(), F.col("source_file").asc(),
+        F.col("sheet_idx").asc_nulls_first())
+    rank = F.row_number().over(newest_first)
+    older = F.lead("volume").over(newest_first), F.lead("revenue").over(newest_first)
+    return candidates.select(
+        *key, (F.count(F.lit(1)).over(Window.partitionBy(*key)) - rank + 1).cast("int")
+        .alias("version"),
+        "file_id", "sheet_idx", "source_file", "mtime", "folder_day", "volume", "revenue",
+        (F.col("volume") - older[0]).alias("volume_change"),
+        (F.col("revenue") - older[1]).alias("revenue_change"),
+        (rank == 1).alias("is_winner"))
+
+
 def bound_flags(products: DataFrame) -> tuple[DataFrame, list[F.Column]]:
     """The product bounds (checked small) and the three out-of-range flag expressions."""
     bounds = checked_broadcast(products.select(

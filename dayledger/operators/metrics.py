@@ -269,3 +269,21 @@ def month_pace(mtd: DataFrame, latest: DataFrame, trailing: DataFrame,
         *series, "ratio",
         F.when(F.col("ratio") >= ahead, "ahead").when(F.col("ratio") <= behind, "behind")
          .when(F.col("ratio").isNotNull(), "similar").alias("pace"))
+
+
+def station_ranking(clean: DataFrame, series: list[str] = SERIES,
+                    group: str = "product") -> DataFrame:
+    """Per ``group`` value (product) and month: every series' volume and revenue, its rank
+    by volume (ties share a rank) and its share of the month's total volume.
+
+    The window is per product and month, so it holds one row per station of that month.
+    """
+    months = monthly_sums(clean, series)
+    peers = Window.partitionBy(group, "month")
+    total = F.sum(F.col("volume").cast(SUM_DECIMAL)).over(peers).cast("double")
+    return months.select(
+        group, "month", *[s for s in series if s != group],
+        round_half_even("volume", 1).alias("volume"),
+        round_half_even("revenue", 0).alias("revenue"),
+        F.rank().over(peers.orderBy(F.col("volume").desc())).cast("int").alias("volume_rank"),
+        round_half_even(safe_div(F.col("volume"), total), 4).alias("volume_share"))

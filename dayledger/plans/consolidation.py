@@ -100,4 +100,27 @@ PUBLISHABLE_DAILY_SQL = f"""WITH {DAILY_CTE}
 SELECT station_id, product, date, volume, revenue, price, flags FROM daily
 WHERE flags NOT LIKE '%out_of_range%'"""
 
+def restatement_history(spark: SparkSession, folder: str,
+                        as_of: dt.date | str = profile.DEFAULT_AS_OF) -> DataFrame:
+    """Every candidate version of each station, product and day, oldest first, with its
+    change against the previous version; the last version is the winner."""
+    return ops.restatement_history(_candidates(spark, folder, as_of))
+
+
+RESTATEMENT_HISTORY_SQL = f"""WITH {SCREENED_CTE},
+c AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id, product, date
+      ORDER BY mtime DESC, folder_day DESC, source_file ASC, sheet_idx ASC NULLS FIRST) AS rk,
+    lead(volume) OVER (PARTITION BY station_id, product, date
+      ORDER BY mtime DESC, folder_day DESC, source_file ASC, sheet_idx ASC NULLS FIRST) AS pv,
+    lead(revenue) OVER (PARTITION BY station_id, product, date
+      ORDER BY mtime DESC, folder_day DESC, source_file ASC, sheet_idx ASC NULLS FIRST) AS pr,
+    count(*) OVER (PARTITION BY station_id, product, date) AS n
+  FROM screened WHERE status = 'candidate'
+)
+SELECT station_id, product, date, CAST(n - rk + 1 AS INTEGER) AS version, file_id, sheet_idx,
+  source_file, mtime, folder_day, volume, revenue, volume - pv AS volume_change,
+  revenue - pr AS revenue_change, rk = 1 AS is_winner
+FROM c"""
+
 __all__ = ["DAILY_COLUMNS"]

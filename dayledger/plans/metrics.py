@@ -295,3 +295,16 @@ SELECT station_id, product, ratio,
   CASE WHEN ratio >= 1.05 THEN 'ahead' WHEN ratio <= 0.95 THEN 'behind'
        WHEN ratio IS NOT NULL THEN 'similar' END AS pace
 FROM j"""
+
+
+def station_ranking(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Per product and month, stations ranked by clean volume with their share of the total."""
+    return m.station_ranking(clean_table(spark, folder, as_of))
+
+
+STATION_RANKING_SQL = f"""WITH {SERIES_CTE}
+SELECT product, month, station_id, {_r("volume", 1)} AS volume, {_r("revenue", 0)} AS revenue,
+  CAST(rank() OVER (PARTITION BY product, month ORDER BY volume DESC) AS INTEGER) AS volume_rank,
+  {_r("volume / nullif(CAST(sum(CAST(volume AS DECIMAL(38,10))) OVER (PARTITION BY product, month) AS DOUBLE), 0)", 4)}
+    AS volume_share
+FROM monthly"""

@@ -9,12 +9,14 @@ from dayledger.plans import consolidation, documents, ingest, metrics, publish,
 
 JOBS = [
     (consolidation, ["record_status", "latest_version", "source_agreement", "flag_bounds",
-                     "flag_price_mismatch", "publishable_daily", "consolidate_stored_records"]),
+                     "flag_price_mismatch", "publishable_daily", "consolidate_stored_records",
+                     "restatement_history"]),
     (publish, ["write_daily_outputs"]),
     (metrics, ["calendar_columns", "monthly_rollup", "series_coverage", "month_to_date",
                "year_to_date", "trailing_average", "payment_mix", "seasonality_vectors",
                "combined_headline", "latest_day", "reference_month", "mom_growth", "yoy_growth",
-               "best_day", "trailing_months", "recent_daily", "trend_verdict", "month_pace"]),
+               "best_day", "trailing_months", "recent_daily", "trend_verdict", "month_pace",
+               "station_ranking"]),
     (quality, ["anomaly_report", "run_summary", "validation_report", "check_payment_totals",
                "check_implied_price", "check_inventory", "thin_months", "monthly_coverage",
                "low_volume_months", "diagnose_low_months", "file_yield", "file_month_histogram",
