@@ -27,9 +27,12 @@ def _first(arr: Column) -> Column:
     return F.get(arr, 0)
 
 
-def _right_of(cells: Column, r: Column, c: Column, span: int, keep) -> Column:
-    """Cells of row ``r`` in columns ``c+1 .. c+span`` satisfying ``keep``, in column order."""
-    return F.filter(cells, lambda y: (y["r"] == r) & (y["c"] > c) & (y["c"] <= c + span) & keep(y))
+def _right_of(by_row: Column, r: Column, c: Column, span: int, keep) -> Column:
+    """Cells of row ``r`` in columns ``c+1 .. c+span`` satisfying ``keep``, in column order.
+
+    Only the row's own cells are scanned (``by_row`` maps a row number to its cells)."""
+    row = F.try_element_at(by_row, r)
+    return F.filter(row, lambda y: (y["c"] > c) & (y["c"] <= c + span) & keep(y))
 
 
 def _equals(label: str):
@@ -45,11 +48,22 @@ def _contains_any(txt: Column, phrases: list[str]) -> Column:
 
 
 def gather_sheets(prepared: DataFrame) -> DataFrame:
-    """One row per sheet: row count, name, and its distinct cells sorted row-major."""
+    """One row per sheet: row count, name, its distinct cells sorted row-major (``cells``) and
+    the same cells indexed by row number (``by_row``).
+
+    Rows are gathered first and then sheets; both groupings are keyed by the sheet, so they
+    reuse the sheet partitioning of ``prepare_cells`` without another shuffle.
+    """
     cell = F.struct("r", "c", "norm", "value", "as_date", "blank")
-    return prepared.groupBy(*SHEET).agg(
+    rows = prepared.groupBy(*SHEET, "r").agg(
+        F.max("n_rows").alias("n_rows"), F.min("source_sheet").alias("source_sheet"),
+        F.array_sort(F.collect_list(cell)).alias("row"))
+    return (rows.groupBy(*SHEET).agg(
         F.max("n_rows").alias("n_rows"), F.min("source_sheet").alias("source_sheet"),
-        F.array_sort(F.collect_list(cell)).alias("cells"))
+        F.array_sort(F.collect_list(F.struct("r", "row"))).alias("rows"))
+        .select(*SHEET, "n_rows", "source_sheet",
+                F.flatten(F.transform("rows", lambda x: x["row"])).alias("cells"),
+                F.map_from_entries("rows").alias("by_row")))
 
 
 def sheet_readings(prepared: DataFrame,
@@ -70,10 +84,10 @@ def sheet_readings(prepared: DataFrame,
     """Per sheet: ``product``, ``date``, ``n_price_anchors``, ``price``, ``total_r``,
     ``volume``, ``revenue`` (both null unless the total row has two numbers), ``payments``
     (array of method, volume, revenue) and ``inv_ventas``."""
-    cells = F.col("cells")
+    cells, by_row = F.col("cells"), F.col("by_row")
     # Stage 1: the sheet's text for phrase detection and its label cells.
     s1 = gather_sheets(prepared).select(
-        *SHEET, "n_rows", "source_sheet", "cells",
+        *SHEET, "n_rows", "source_sheet", "cells", "by_row",
         F.array_join(F.transform(F.filter(cells, lambda x: x["norm"] != ""),
                                  lambda x: x["norm"]), " ").alias("txt"),
         _first(F.filter(cells, lambda x: x["norm"].contains(header))).alias("head"),
@@ -95,7 +109,7 @@ def sheet_readings(prepared: DataFrame,
         lambda x: F.struct(x["r"].alias("r"), F.abs(x["c"] - c0).alias("d"), x["c"].alias("c"))))
 
     def value_after(a, span, keep):
-        return _first(_right_of(cells, a["r"], a["c"], span, keep))
+        return _first(_right_of(by_row, a["r"], a["c"], span, keep))
 
     def nonblank(y):
         return ~y["blank"]
@@ -105,7 +119,7 @@ def sheet_readings(prepared: DataFrame,
     # Stage 2: product, the total label cell, and the readings beside date, price and
     # inventory labels.
     s2 = s1.select(
-        *SHEET, "n_rows", "source_sheet", "cells", product.alias("product"),
+        *SHEET, "n_rows", "source_sheet", "cells", "by_row", product.alias("product"),
         F.col("head.r").alias("r0"), F.col("head.c").alias("c0"),
         F.size("price_anchors").alias("n_price_anchors"),
         _first(F.filter(F.transform("date_anchors",
@@ -134,11 +148,11 @@ def sheet_readings(prepared: DataFrame,
                      .isNotNull())
     lines = F.transform(block, lambda x: F.struct(
         F.try_element_at(method_of, F.trim(F.regexp_replace(x["norm"], ":+$", ""))).alias("m"),
-        F.slice(_right_of(cells, x["r"], x["c"], number_span, has_value), 1, 2).alias("n")))
+        F.slice(_right_of(by_row, x["r"], x["c"], number_span, has_value), 1, 2).alias("n")))
     s3 = s2.select(
         *SHEET, "n_rows", "source_sheet", "product", "date", "n_price_anchors",
         price.alias("price"), "inv_ventas", tr.alias("total_r"),
-        F.slice(_right_of(cells, tr, tc, number_span, has_value), 1, 2).alias("tot_nums"),
+        F.slice(_right_of(by_row, tr, tc, number_span, has_value), 1, 2).alias("tot_nums"),
         F.when(F.col("r0").isNotNull(), lines).alias("lines"))
     two = F.size("tot_nums") == 2
     nums = F.col("tot_nums")
