@@ -10,10 +10,10 @@ Per day key (station, product, date) the candidates compete:
 * the winner is flagged against the product's bounds, against its own printed price, and
   when restatements disagree.
 
-All per-key work is one pass (``day_summary``): an aggregation per key and volume with
-map-side partial aggregation, a window per key for the exact upper median, and a final
-aggregation on the same partitioning. A day with very many restatements is sorted (with
-spill) rather than collected into memory.
+All per-key work starts from one aggregation per key and volume with map-side partial
+aggregation (``day_summary``); the exact upper median is a two-level walk over whole-number
+buckets (``upper_median``), so a day with very many restatements is neither gathered into
+memory nor sorted in a single task.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from dayledger import profile
 from dayledger.functions.rounding import round_half_even, safe_div
+from dayledger.operators.joins import null_safe_join
 from dayledger.operators.screening import assign_status
 from dayledger.schemas import DAILY_COLUMNS, DAY_KEY, MEASURES
 from dayledger.sources.archive import checked_broadcast
@@ -47,15 +48,44 @@ def _version_order() -> F.Column:
     )
 
 
+def upper_median(values: DataFrame, key: list[str], value: str = "volume",
+                 count: str = "_cnt") -> DataFrame:
+    """Exact upper median (element ``n // 2`` of the sorted values, counting each value
+    ``count`` times) per key, from rows of distinct non-null values and their counts.
+
+    The walk is two-level so that one key holding a large share of all rows is still split
+    across tasks: values are first counted per whole-number bucket (an aggregation, so a hot
+    key is combined map-side and spread by bucket), a window per key walks its buckets to find
+    the one holding the median, and only that bucket's values are sorted (a window per key and
+    bucket). ``floor`` is monotone, so bucket order is value order.
+    """
+    bucket = F.floor(F.col(value))
+    buckets = values.groupBy(*key, bucket.alias("_b")).agg(F.sum(count).alias("_bc"))
+    upto = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding,
+                                                               Window.currentRow)
+    walked = (buckets.withColumn("_upto_b", F.sum("_bc").over(upto))
+              .withColumn("_pos", F.floor(F.sum("_bc").over(Window.partitionBy(*key)) / 2)))
+    target = (walked.where((F.col("_upto_b") - F.col("_bc") <= F.col("_pos")) &
+                           (F.col("_upto_b") > F.col("_pos")))
+              .select(*key, "_b", (F.col("_upto_b") - F.col("_bc")).alias("_before"), "_pos"))
+    inside = null_safe_join(values.select(*key, value, count, bucket.alias("_b")), target,
+                            [*key, "_b"], "inner")
+    within = Window.partitionBy(*key, "_b").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    at = inside.withColumn("_upto", F.col("_before") + F.sum(count).over(within))
+    return (at.where((F.col("_upto") - F.col(count) <= F.col("_pos")) &
+                     (F.col("_upto") > F.col("_pos")))
+            .select(*key, F.col(value).alias("median")))
+
+
 def day_summary(candidates: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:
     """Per key: the winning record (struct ``w``), ``n_sources`` and ``src_spread_pct``.
 
-    One pass: candidates are first reduced per key and volume (count, and the latest version
-    among them), which is a map-side combined aggregation; a window per key then walks the
-    distinct volumes in order to find the exact upper median (element ``n // 2`` of the sorted
-    non-zero volumes); a final aggregation on the same partitioning keeps the latest version
-    of all and the volume bounds. A heavily restated day is sorted with spill, never gathered
-    into one array.
+    Candidates are first reduced per key and volume (count, and the latest version among
+    them), a map-side combined aggregation. From that, one aggregation per key keeps the latest
+    version of all, the count and the volume bounds, and :func:`upper_median` finds the exact
+    upper median of the non-zero volumes. No step sorts all rows of a key in one task, so a day
+    restated very many times is still spread over the cluster.
     """
     payload = F.struct(*[F.col(c) for c in WINNER_COLUMNS])
     per_volume = candidates.groupBy(*key, "volume").agg(
@@ -63,25 +93,16 @@ def day_summary(candidates: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:
         F.min(_version_order()).alias("o"),
         F.count(F.lit(1)).alias("_cnt"))
     nonzero = (F.col("volume") != 0) & F.col("volume").isNotNull()
-    cnt_nz = F.when(nonzero, F.col("_cnt")).otherwise(F.lit(0))
-    ordered = Window.partitionBy(*key).orderBy("volume").rowsBetween(Window.unboundedPreceding,
-                                                                      Window.currentRow)
-    whole = Window.partitionBy(*key)
-    walked = (per_volume
-              .withColumn("_nz", cnt_nz)
-              .withColumn("_upto", F.sum("_nz").over(ordered))
-              .withColumn("_pos", F.floor(F.sum("_nz").over(whole) / 2)))
-    is_median = (F.col("_upto") - F.col("_nz") <= F.col("_pos")) & (F.col("_upto") > F.col("_pos"))
-    per_key = walked.groupBy(*key).agg(
+    per_key = per_volume.groupBy(*key).agg(
         F.min_by("w", "o").alias("w"),
         F.sum("_cnt").alias("n_sources"),
         F.min(F.when(nonzero, F.col("volume"))).alias("_vmin"),
-        F.max(F.when(nonzero, F.col("volume"))).alias("_vmax"),
-        F.max(F.when(is_median, F.col("volume"))).alias("_median"))
+        F.max(F.when(nonzero, F.col("volume"))).alias("_vmax"))
+    medians = upper_median(per_volume.where(nonzero), key)
     spread = round_half_even(safe_div(F.lit(100.0) * (F.col("_vmax") - F.col("_vmin")),
-                                      F.col("_median")), 2)
-    return per_key.select(*key, "w", "n_sources",
-                          F.coalesce(spread, F.lit(0.0)).alias("src_spread_pct"))
+                                      F.col("median")), 2)
+    return (null_safe_join(per_key, medians, key, "left")
+            .select(*key, "w", "n_sources", F.coalesce(spread, F.lit(0.0)).alias("src_spread_pct")))
 
 
 def latest_versions(candidates: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:

@@ -62,3 +62,15 @@ def test_day_summary_matches_direct_computation(spark, versions):
         assert abs(got.src_spread_pct - expect) < 1e-9
     else:
         assert got.src_spread_pct == 0.0
+
+
+def test_upper_median_of_a_hot_key(spark):
+    """One key with thousands of values spread over many buckets, next to small keys."""
+    from dayledger.operators.consolidation import upper_median
+    rows = [(1, float(v) * 0.37 - 200.0, 1 + v % 3) for v in range(4000)]
+    rows += [(2, 5.5, 2), (2, 7.25, 1), (3, -1.0, 1)]
+    df = spark.createDataFrame(rows, "k long, volume double, _cnt long").repartition(5)
+    got = {r.k: r.median for r in upper_median(df, ["k"]).collect()}
+    for k in (1, 2, 3):
+        values = sorted(v for key, vol, n in rows if key == k for v in [vol] * n)
+        assert got[k] == values[len(values) // 2]
