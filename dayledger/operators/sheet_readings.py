@@ -7,7 +7,7 @@ over that array. A sheet is bounded by its file, so no group grows with the arch
 whole extraction costs one shuffle and one scan of the cell table however many lookups run.
 
 Readings are staged in successive projections, each reading earlier results as columns, so no
-lookup is evaluated twice; rows are kept or dropped with ``optional_rows`` so that no filter
+lookup is evaluated twice. Callers keep or drop sheets with ``optional_rows`` so that no filter
 is pushed below the projections that compute the readings.
 """
 
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayledger import profile
-from dayledger.operators.shaping import optional_rows
 from dayledger.schemas import PAY_METHODS
 
 SHEET = ["file_id", "sheet_idx"]

@@ -11,7 +11,7 @@ from dayledger import profile
 from dayledger.operators import consolidation as ops
 from dayledger.plans.common import daily_table, screened_records
 from dayledger.plans.sql import DAILY_CTE, SCREENED_CTE
-from dayledger.schemas import DAILY_COLUMNS, DAY_KEY
+from dayledger.schemas import DAY_KEY
 from dayledger.sources.archive import Archive
 from dayledger.sources.outputs import stored
 
@@ -122,5 +122,3 @@ SELECT station_id, product, date, CAST(n - rk + 1 AS INTEGER) AS version, file_i
   source_file, mtime, folder_day, volume, revenue, volume - pv AS volume_change,
   revenue - pr AS revenue_change, rk = 1 AS is_winner
 FROM c"""
-
-__all__ = ["DAILY_COLUMNS"]

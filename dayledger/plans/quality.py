@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dayledger import profile
 from dayledger.operators import ingest, quality as q
@@ -265,5 +264,3 @@ UNION ALL
 SELECT 'year', NULL, NULL, CAST(year(date) AS INTEGER), count(*), NULL, NULL, NULL, NULL, NULL,
   NULL, NULL
 FROM daily GROUP BY year(date)"""
-
-__all__ = ["F"]

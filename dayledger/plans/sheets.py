@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dayledger.operators import sheets as ops
-from dayledger.plans.cellsql import CELLS_CTE, SHEETS_CTE, fold_sql
+from dayledger.plans.cellsql import CELLS_CTE, SHEETS_CTE
 from dayledger.schemas import PAY_METHODS
 from dayledger.sources.archive import Archive
 
@@ -169,5 +168,3 @@ LEFT JOIN wide w USING (file_id, sheet_idx)
 LEFT JOIN inventory i USING (file_id, sheet_idx)
 JOIN report_files f ON f.file_id = p.file_id
 WHERE p.n_rows >= 6 AND p.product IS NOT NULL"""
-
-__all__ = ["F", "fold_sql"]

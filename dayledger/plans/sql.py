@@ -12,7 +12,6 @@ from dayledger.schemas import MEASURES, PAY_REV_COLUMNS, PAY_VOL_COLUMNS
 _MEASURES_NAN_AS_NULL = ",\n    ".join(
     f"CASE WHEN isnan(s.{c}) THEN NULL ELSE s.{c} END AS {c}" for c in MEASURES)
 
-_MEASURE_LIST = ", ".join(MEASURES)
 
 # Stored records of listed files with their station; NaN is null; copies once.
 RECORDS_CTE = f"""
@@ -92,5 +91,3 @@ clean AS (
   SELECT *, strftime(date, '%Y-%m') AS month, year(date) AS year
   FROM daily WHERE flags NOT LIKE '%out_of_range%'
 )"""
-
-__all__ = ["CLEAN_CTE", "DAILY_CTE", "RECORDS_CTE", "SCREENED_CTE", "_MEASURE_LIST"]
