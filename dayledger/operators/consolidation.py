@@ -56,36 +56,54 @@ def upper_median(values: DataFrame, key: list[str], value: str = "volume",
     The walk is two-level so that one key holding a large share of all rows is still split
     across tasks: values are first counted per whole-number bucket (an aggregation, so a hot
     key is combined map-side and spread by bucket), a window per key walks its buckets to find
-    the one holding the median, and only that bucket's values are sorted (a window per key and
-    bucket). ``floor`` is monotone, so bucket order is value order.
+    the one holding the median, and only that bucket's values are sorted. ``floor`` is
+    monotone, so bucket order is value order.
     """
     bucket = F.floor(F.col(value))
     buckets = values.groupBy(*key, bucket.alias("_b")).agg(F.sum(count).alias("_bc"))
+    target = (_target_buckets(buckets, key).where(F.col("_holds"))
+              .select(*key, F.col("_b").alias("_tb"), "_before", "_pos"))
+    return _median_in_bucket(target, values, key, value, count).select(*key, "median")
+
+
+def _target_buckets(buckets: DataFrame, key: list[str]) -> DataFrame:
+    """Per key and bucket (``_b``, non-zero count ``_bc``): the running count, and whether the
+    bucket holds the upper median; ``_before`` counts the values of earlier buckets."""
     upto = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding,
-                                                               Window.currentRow)
+                                                              Window.currentRow)
     walked = (buckets.withColumn("_upto_b", F.sum("_bc").over(upto))
               .withColumn("_pos", F.floor(F.sum("_bc").over(Window.partitionBy(*key)) / 2)))
-    target = (walked.where((F.col("_upto_b") - F.col("_bc") <= F.col("_pos")) &
-                           (F.col("_upto_b") > F.col("_pos")))
-              .select(*key, "_b", (F.col("_upto_b") - F.col("_bc")).alias("_before"), "_pos"))
-    inside = null_safe_join(values.select(*key, value, count, bucket.alias("_b")), target,
-                            [*key, "_b"], "inner")
-    within = Window.partitionBy(*key, "_b").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    at = inside.withColumn("_upto", F.col("_before") + F.sum(count).over(within))
-    return (at.where((F.col("_upto") - F.col(count) <= F.col("_pos")) &
-                     (F.col("_upto") > F.col("_pos")))
-            .select(*key, F.col(value).alias("median")))
+    holds = ((F.col("_bc") > 0) & (F.col("_upto_b") - F.col("_bc") <= F.col("_pos")) &
+             (F.col("_upto_b") > F.col("_pos")))
+    return walked.select("*", holds.alias("_holds"),
+                         (F.col("_upto_b") - F.col("_bc")).alias("_before"))
+
+
+def _median_in_bucket(summary: DataFrame, values: DataFrame, key: list[str], value: str,
+                      count: str) -> DataFrame:
+    """``summary`` (one row per key with ``_tb``, ``_before`` and ``_pos``) with a ``median``
+    column, found by sorting only the values of each key's target bucket ``_tb``."""
+    inside = values.select(*key, F.col(value).alias("_v"), F.col(count).alias("_c"),
+                           F.floor(F.col(value)).alias("_tb"))
+    joined = null_safe_join(summary, inside, [*key, "_tb"], "left")
+    within = Window.partitionBy(*key).orderBy("_v").rowsBetween(Window.unboundedPreceding,
+                                                                Window.currentRow)
+    at = joined.withColumn("_upto", F.col("_before") + F.sum("_c").over(within))
+    is_median = (F.col("_upto") - F.col("_c") <= F.col("_pos")) & (F.col("_upto") > F.col("_pos"))
+    rest = [c for c in summary.columns if c not in key]
+    return at.groupBy(*key).agg(*[F.first(c).alias(c) for c in rest],
+                                F.max(F.when(is_median, F.col("_v"))).alias("median"))
 
 
 def day_summary(candidates: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:
     """Per key: the winning record (struct ``w``), ``n_sources`` and ``src_spread_pct``.
 
-    Candidates are first reduced per key and volume (count, and the latest version among
-    them), a map-side combined aggregation. From that, one aggregation per key keeps the latest
-    version of all, the count and the volume bounds, and :func:`upper_median` finds the exact
-    upper median of the non-zero volumes. No step sorts all rows of a key in one task, so a day
-    restated very many times is still spread over the cluster.
+    Candidates are reduced per key and volume (count, and the latest version among them), a
+    map-side combined aggregation, then per key and whole-number volume bucket. A window per
+    key over its buckets gives the day's summary (latest version, count, volume bounds) and
+    the bucket holding the exact upper median of the non-zero volumes; only that bucket's
+    volumes are sorted. No step sorts all rows of a key in one task, so a day restated very
+    many times is still spread over the cluster.
     """
     payload = F.struct(*[F.col(c) for c in WINNER_COLUMNS])
     per_volume = candidates.groupBy(*key, "volume").agg(
@@ -93,16 +111,24 @@ def day_summary(candidates: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:
         F.min(_version_order()).alias("o"),
         F.count(F.lit(1)).alias("_cnt"))
     nonzero = (F.col("volume") != 0) & F.col("volume").isNotNull()
-    per_key = per_volume.groupBy(*key).agg(
-        F.min_by("w", "o").alias("w"),
-        F.sum("_cnt").alias("n_sources"),
+    per_bucket = per_volume.groupBy(*key, F.floor("volume").alias("_b")).agg(
+        F.min_by("w", "o").alias("w"), F.min("o").alias("o"),
+        F.sum("_cnt").alias("_all"),
+        F.sum(F.when(nonzero, F.col("_cnt")).otherwise(F.lit(0))).alias("_bc"),
         F.min(F.when(nonzero, F.col("volume"))).alias("_vmin"),
         F.max(F.when(nonzero, F.col("volume"))).alias("_vmax"))
-    medians = upper_median(per_volume.where(nonzero), key)
+    per_key = _target_buckets(per_bucket, key).groupBy(*key).agg(
+        F.min_by("w", "o").alias("w"),
+        F.sum("_all").alias("n_sources"),
+        F.min("_vmin").alias("_vmin"), F.max("_vmax").alias("_vmax"),
+        F.max(F.when(F.col("_holds"), F.col("_b"))).alias("_tb"),
+        F.max(F.when(F.col("_holds"), F.col("_before"))).alias("_before"),
+        F.max("_pos").alias("_pos"))
+    judged = _median_in_bucket(per_key, per_volume.where(nonzero), key, "volume", "_cnt")
     spread = round_half_even(safe_div(F.lit(100.0) * (F.col("_vmax") - F.col("_vmin")),
                                       F.col("median")), 2)
-    return (null_safe_join(per_key, medians, key, "left")
-            .select(*key, "w", "n_sources", F.coalesce(spread, F.lit(0.0)).alias("src_spread_pct")))
+    return judged.select(*key, "w", "n_sources",
+                         F.coalesce(spread, F.lit(0.0)).alias("src_spread_pct"))
 
 
 def latest_versions(candidates: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:
