@@ -150,20 +150,37 @@ def restatement_history(candidates: DataFrame, key: list[str] = DAY_KEY) -> Data
     revenue against the previous version and whether it is the winner.
 
     Versions are ordered exactly as the winner is chosen, so the last version of a day is its
-    winner. The window is per day, sorted with spill however many restatements a day has.
+    winner. Numbering is two-level so that a day restated very many times is spread over
+    tasks: versions are counted per day of their modification time (an aggregation), a window
+    per key over those few buckets gives each bucket's offset and the newest version of the
+    next older bucket, and versions are then numbered within their bucket only.
     """
-    newest_first = Window.partitionBy(*key).orderBy(
-        F.col("mtime").desc(), F.col("folder_day").desc(), F.col("source_file").asc(),
-        F.col("sheet_idx").asc_nulls_first())
-    rank = F.row_number().over(newest_first)
-    older = F.lead("volume").over(newest_first), F.lead("revenue").over(newest_first)
-    return candidates.select(
-        *key, (F.count(F.lit(1)).over(Window.partitionBy(*key)) - rank + 1).cast("int")
-        .alias("version"),
+    newest_first = [F.col("mtime").desc(), F.col("folder_day").desc(),
+                    F.col("source_file").asc(), F.col("sheet_idx").asc_nulls_first()]
+    order = F.struct((-F.unix_micros("mtime")).alias("m"), (-F.col("folder_day")).alias("d"),
+                     F.col("source_file").alias("f"), F.col("sheet_idx").alias("s"))
+    amounts = F.struct(F.col("volume").alias("v"), F.col("revenue").alias("r"))
+    dated = candidates.withColumn("_day", F.to_date("mtime"))
+    buckets = dated.groupBy(*key, "_day").agg(F.count(F.lit(1)).alias("_n"),
+                                              F.min_by(amounts, order).alias("_newest"))
+    by_day = Window.partitionBy(*key).orderBy(F.col("_day").desc())
+    offsets = buckets.select(
+        *key, "_day",
+        F.coalesce(F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_newer"),
+        F.sum("_n").over(Window.partitionBy(*key)).alias("_total"),
+        F.lead("_newest").over(by_day).alias("_older_newest"))
+    within = Window.partitionBy(*key, "_day").orderBy(*newest_first)
+    joined = null_safe_join(dated, offsets, [*key, "_day"], "inner")
+    rank = F.col("_newer") + F.row_number().over(within)
+    older = F.coalesce(F.lead(amounts).over(within), F.col("_older_newest"))
+    staged = joined.select("*", rank.alias("_rank"), older.alias("_older"))
+    return staged.select(
+        *key, (F.col("_total") - F.col("_rank") + 1).cast("int").alias("version"),
         "file_id", "sheet_idx", "source_file", "mtime", "folder_day", "volume", "revenue",
-        (F.col("volume") - older[0]).alias("volume_change"),
-        (F.col("revenue") - older[1]).alias("revenue_change"),
-        (rank == 1).alias("is_winner"))
+        (F.col("volume") - F.col("_older.v")).alias("volume_change"),
+        (F.col("revenue") - F.col("_older.r")).alias("revenue_change"),
+        (F.col("_rank") == 1).alias("is_winner"))
 
 
 def bound_flags(products: DataFrame) -> tuple[DataFrame, list[F.Column]]:

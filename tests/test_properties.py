@@ -74,3 +74,28 @@ def test_upper_median_of_a_hot_key(spark):
     for k in (1, 2, 3):
         values = sorted(v for key, vol, n in rows if key == k for v in [vol] * n)
         assert got[k] == values[len(values) // 2]
+
+
+def test_restatement_history_of_a_busy_day(spark):
+    """Hundreds of versions of one day spread over several file days, next to a quiet day."""
+    from dayledger.operators.consolidation import restatement_history
+    base = dt.datetime(2026, 1, 1)
+    rows = [(1, "GLP", dt.date(2026, 1, 5), i, i % 3, f"f{i % 7}.xlsx",
+             base + dt.timedelta(hours=(i * 7) % 90), i % 4, float(i % 11) if i % 13 else None,
+             float(i))
+            for i in range(300)]
+    rows.append((1, "GNV", dt.date(2026, 1, 5), 999, 0, "g.xlsx", base, 0, 1.0, 2.0))
+    df = spark.createDataFrame(rows, "station_id long, product string, date date, file_id long, "
+                                     "sheet_idx int, source_file string, mtime timestamp, "
+                                     "folder_day int, volume double, revenue double")
+    got = {r.file_id: r for r in restatement_history(df.repartition(4)).collect()}
+    busy = sorted((r for r in rows if r[1] == "GLP"),
+                  key=lambda r: (r[6], r[7], [-ord(ch) for ch in r[5]], -r[4]))
+    for version, r in enumerate(busy, start=1):
+        g = got[r[3]]
+        assert g.version == version
+        assert g.is_winner == (version == len(busy))
+        prev = busy[version - 2] if version > 1 else None
+        want = None if prev is None or prev[8] is None or r[8] is None else r[8] - prev[8]
+        assert g.volume_change == want
+    assert got[999].version == 1 and got[999].is_winner and got[999].volume_change is None
