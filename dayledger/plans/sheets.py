@@ -9,9 +9,9 @@ from dayledger.plans.cellsql import CELLS_CTE, SHEETS_CTE
 from dayledger.schemas import PAY_METHODS
 from dayledger.sources.archive import Archive
 
-# Label the lookup jobs anchor on by default: cells whose folded text starts with the date
-# label (the first lookup every sheet needs).
-DEFAULT_LABEL, DEFAULT_MODE = "FECHA", "prefix"
+# Label the lookup jobs anchor on by default: cells whose folded text equals the GLP total
+# label, whose two numbers to the right are the day's volume and revenue.
+DEFAULT_LABEL, DEFAULT_MODE = "TOTAL GLP", "equals"
 
 
 def _prepared(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def find_label_anchors(spark: SparkSession, folder: str, label: str = DEFAULT_LA
 
 ANCHORS_CTE = CELLS_CTE + """,
 anchors AS (SELECT file_id, sheet_idx, r, c, norm AS norm_text FROM pc
-            WHERE norm <> '' AND starts_with(norm, 'FECHA'))"""
+            WHERE norm <> '' AND norm = 'TOTAL GLP')"""
 
 FIND_LABEL_ANCHORS_SQL = f"WITH {ANCHORS_CTE}\nSELECT * FROM anchors"
 
