@@ -37,3 +37,12 @@ FILE_COLUMNS = ["file_id", "station_id", "source_file", "source_ext", "size", "m
 # Extracted record as produced from sheets or documents, before provenance from the file list.
 EXTRACTED_COLUMNS = ["file_id", "sheet_idx", "date", "product", *MEASURES, "source_file",
                      "source_sheet", "source_ext"]
+
+
+def daily_schema():
+    """Declared types of the published daily columns, for reading the daily CSV back."""
+    from pyspark.sql import types as T
+    types = {"station_id": T.LongType(), "product": T.StringType(), "date": T.DateType(),
+             "n_sources": T.LongType(), "flags": T.StringType(), "source_file": T.StringType(),
+             "source_sheet": T.StringType(), "source_ext": T.StringType()}
+    return T.StructType([T.StructField(c, types.get(c, T.DoubleType())) for c in DAILY_COLUMNS])

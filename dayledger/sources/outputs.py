@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayledger.schemas import ANOMALY_COLUMNS, DAILY_COLUMNS
+from dayledger.schemas import ANOMALY_COLUMNS, DAILY_COLUMNS, daily_schema
 from dayledger.session import new_table_path
 
 # Order of published daily rows.
@@ -58,9 +58,11 @@ def write_anomalies_csv(anomalies: DataFrame, path: str) -> str:
     return path
 
 
-def read_daily_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Load a published daily CSV with its declared schema; missing flags read as ''."""
-    df = spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
+def read_daily_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Load a published daily CSV with its declared schema (accepting a byte-order mark);
+    blank flags read as ''."""
+    df = (spark.read.schema(schema or daily_schema()).option("header", True)
+          .option("encoding", "UTF-8").csv(path))
     return df.withColumn("flags", F.coalesce(F.col("flags"), F.lit("")))
 
 
