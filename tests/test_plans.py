@@ -2,7 +2,6 @@
 and single scans of the largest tables where the design promises them."""
 
 import os
-import re
 
 import pytest
 
@@ -28,10 +27,27 @@ def test_plan_has_no_slow_shapes(spark, data_root, mod, name):
     plan = plan_of(getattr(mod, name)(spark, os.path.join(data_root, "sf0.001")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    # Every window is partitioned: "Window [exprs], [partition keys], [order]".
-    for line in plan.splitlines():
-        if re.search(r"\bWindow \[", line):
-            assert not re.search(r"\], \[\], \[", line), line
+    # Every window is partitioned.
+    assert unpartitioned_windows(getattr(mod, name)(spark, os.path.join(data_root, "sf0.001"))) == 0
+
+
+def unpartitioned_windows(df) -> int:
+    """Number of window operators without partition keys in the optimized plan."""
+    count, stack = 0, [df._jdf.queryExecution().optimizedPlan()]
+    while stack:
+        node = stack.pop()
+        if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+            count += 1
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+    return count
+
+
+def test_the_window_check_sees_an_unpartitioned_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert unpartitioned_windows(df) == 1
 
 
 def test_sheet_records_read_cells_once(spark, data_root):
