@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from dayledger.operators import documents, sheets
 
@@ -119,3 +121,18 @@ def test_document_product(spark, text, product):
     df = spark.createDataFrame([(1, text)], "file_id long, doc string")
     docs = df.selectExpr("file_id", "upper(doc) AS doc")
     assert documents.classify_documents(docs).first().product == product
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.integers(0, 40), st.integers(0, 30), st.booleans())
+def test_any_offset_reads_the_same_record(spark, r0, c0, with_notes):
+    """A property over random placements of the block, with or without unrelated notes."""
+    rows = daily_sheet(r0, c0)
+    if with_notes:
+        rows = rows + [(r0 + 12, c0, "text", "observacion del turno " * 20, None),
+                       (r0 + 1, c0 + 20, "text", "nota", None)]
+    cells = as_cells(spark, [(1, rows)])
+    files = spark.createDataFrame([(1, "2025-08/12/a.xlsx")], FILES_SCHEMA)
+    r = sheets.sheet_records(sheets.prepare_cells(cells), files).first()
+    assert (r.date, r.volume, r.revenue, r.price, r.inv_ventas) == (
+        dt.date(2025, 8, 11), 15.0, 1500.5, 137.48, 14.9)
