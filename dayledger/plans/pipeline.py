@@ -23,7 +23,7 @@ from dayledger.plans.publish import publish_daily
 from dayledger.schemas import DAILY_COLUMNS
 from dayledger.session import new_table_path
 from dayledger.sources.archive import Archive
-from dayledger.sources.outputs import stored, write_document_json, write_table
+from dayledger.sources.outputs import stored, write_dashboard_json, write_table
 
 
 def default_stamp(as_of: dt.date | str) -> str:
@@ -102,8 +102,8 @@ def _dashboard(spark: SparkSession, a: Archive, screened: DataFrame, as_of, gene
     clean = stored(spark, publishable(consolidate(screened, a.products)), "clean-daily")
     doc = stored(spark, dashboard_document(clean, a.products,
                                            generated_at or default_stamp(as_of)), "dashboard")
-    write_document_json(doc.orderBy(F.col("position").asc_nulls_last(), "station_id"),
-                        out_dir or new_table_path(spark, "dashboard-json"))
+    write_dashboard_json(doc.orderBy(F.col("position").asc_nulls_last(), "station_id"),
+                         out_dir or new_table_path(spark, "dashboard-json"))
     return doc
 
 

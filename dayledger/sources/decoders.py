@@ -299,7 +299,8 @@ def decode_reports(spark: SparkSession, root: str, files: DataFrame,
     chosen = (raw.select("path", rel.alias("source_file"), ext.alias("ext"), "content")
               .join(wanted, "source_file", "inner"))
     return chosen.select("file_id", "path", "ext", "content").mapInPandas(
-        _decoder(workbooks or WORKBOOK_DECODERS, pages or PAGE_DECODERS), DECODED_SCHEMA)
+        _decoder(WORKBOOK_DECODERS if workbooks is None else workbooks,
+                 PAGE_DECODERS if pages is None else pages), DECODED_SCHEMA)
 
 
 def split_decoded(decoded: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -314,3 +315,23 @@ def split_decoded(decoded: DataFrame, files: DataFrame) -> tuple[DataFrame, Data
     failures = (decoded.where(F.col("part") == "failure")
                 .select("file_id", "sheet_idx", "error"))
     return cells, pages, failures
+
+
+def read_workbook_cells(spark: SparkSession, root: str, files: DataFrame,
+                        workbooks: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """Every sheet of the listed workbooks as headerless typed cells (``sheet_cells``
+    layout), with the workbook decoding failures (``decode_failures`` layout)."""
+    decoded = decode_reports(spark, root, files, workbooks=workbooks, pages={},
+                             extensions=profile.WORKBOOK_EXTENSIONS)
+    cells, _, failures = split_decoded(decoded, files)
+    return cells, failures
+
+
+def read_document_pages(spark: SparkSession, root: str, files: DataFrame,
+                        pages: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """The text of every page of the listed PDF reports (``document_pages`` layout; a page
+    without text is ''), with the reports that could not be read."""
+    decoded = decode_reports(spark, root, files, workbooks={}, pages=pages,
+                             extensions=["pdf"])
+    _, page_rows, failures = split_decoded(decoded, files)
+    return page_rows, failures

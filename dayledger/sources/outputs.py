@@ -66,7 +66,8 @@ def read_daily_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return df.withColumn("flags", F.coalesce(F.col("flags"), F.lit("")))
 
 
-def write_document_json(doc: DataFrame, path: str) -> str:
-    """A single-row document (e.g. the KPI dashboard) as one JSON file."""
+def write_dashboard_json(doc: DataFrame, path: str) -> str:
+    """The KPI document as one JSON Lines file (one line per series plus the combined
+    headline); only aggregates are in it, never source files or provenance."""
     doc.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", False).json(path)
     return path

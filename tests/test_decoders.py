@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from dayledger.operators import documents, sheets
 from dayledger.operators.ingest import scan_reports
-from dayledger.sources.decoders import decode_reports, list_report_tree, split_decoded
+from dayledger.sources.decoders import (decode_reports, list_report_tree, read_document_pages,
+                                        read_workbook_cells, split_decoded)
 
 M = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -142,3 +143,10 @@ def test_tree_to_records(spark):
 
     doc = documents.document_records(documents.document_text(pages), files).first()
     assert (doc.date, doc.volume, doc.revenue) == (DAY, 1000.5, 2000.0)
+
+    only_cells, wb_failures = read_workbook_cells(spark, root, files)
+    assert only_cells.count() == cells.count()
+    assert {r.error.split(":")[0] for r in wb_failures.collect()} == errors
+    only_pages, _ = read_document_pages(spark, root, files,
+                                        pages={"pdf": lambda b: b.decode().split("\f")})
+    assert sorted(r.page_no for r in only_pages.collect()) == [0, 1]
