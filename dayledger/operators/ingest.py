@@ -27,13 +27,11 @@ def file_extension(col: str = "source_file") -> F.Column:
     return F.lower(F.regexp_extract(F.col(col), r"\.([^.]*)$", 1))
 
 
-def scan_reports(report_files: DataFrame,
-                 extensions: list[str] = profile.REPORT_EXTENSIONS) -> DataFrame:
-    """Eligible report files with extension, signature, folder month and folder day.
-
-    Eligible: two or three path segments, a ``YYYY-MM`` first segment (so never one starting
-    with '_' or '.'), and a known extension in any case.
-    """
+def file_metadata(report_files: DataFrame) -> DataFrame:
+    """Every listed file with its lower-case extension, signature (``<size>-<whole epoch
+    seconds of mtime>``), folder month (the first path segment's ``YYYY-MM``, null when that is
+    not a real month) and folder day (the second segment when all digits, else 0), plus the
+    path's segment count and first segment. Backslashes count as slashes."""
     segs = F.split(_path(), "/")
     n = F.size(segs)
     first, second = F.get(segs, 0), F.get(segs, 1)
@@ -42,14 +40,25 @@ def scan_reports(report_files: DataFrame,
                        ym.rlike(r"^\d{4}-(0[1-9]|1[0-2])$"), ym)
     folder_day = F.when((n == 3) & second.rlike(r"^\d+$"),
                         F.coalesce(second.try_cast("int"), F.lit(0))).otherwise(F.lit(0))
-    ext = file_extension()
-    eligible = n.isin(2, 3) & first.rlike(_MONTH_FOLDER) & ext.isin(*extensions)
-    return (report_files.where(eligible)
-            .select("file_id", "station_id", "source_file",
-                    ext.alias("source_ext"), "size", "mtime",
-                    F.concat_ws("-", F.col("size").cast("string"),
-                                F.unix_seconds("mtime").cast("string")).alias("sig"),
-                    folder_ym.alias("folder_ym"), folder_day.cast("int").alias("folder_day")))
+    return report_files.select(
+        "file_id", "station_id", "source_file", file_extension().alias("source_ext"), "size",
+        "mtime", F.concat_ws("-", F.col("size").cast("string"),
+                             F.unix_seconds("mtime").cast("string")).alias("sig"),
+        folder_ym.alias("folder_ym"), folder_day.cast("int").alias("folder_day"),
+        n.alias("_segments"), first.alias("_first"))
+
+
+def scan_reports(report_files: DataFrame,
+                 extensions: list[str] = profile.REPORT_EXTENSIONS) -> DataFrame:
+    """Eligible report files with extension, signature, folder month and folder day.
+
+    Eligible: two or three path segments, a ``YYYY-MM`` first segment (so never one starting
+    with '_' or '.'), and a known extension in any case.
+    """
+    meta = file_metadata(report_files)
+    eligible = (F.col("_segments").isin(2, 3) & F.col("_first").rlike(_MONTH_FOLDER) &
+                F.col("source_ext").isin(*extensions))
+    return meta.where(eligible).select(*FILE_COLUMNS)
 
 
 def scope_reports(files: DataFrame, recent: int | None = profile.RECENT_FOLDERS,
