@@ -59,3 +59,27 @@ def status_column(as_of: dt.date | str = profile.DEFAULT_AS_OF,
 def assign_status(records: DataFrame, as_of: dt.date | str = profile.DEFAULT_AS_OF) -> DataFrame:
     """Add the ``status`` column to records."""
     return records.withColumn("status", status_column(as_of))
+
+
+def route_errors(screened: DataFrame) -> DataFrame:
+    """File- and record-level extractor errors, with the file they belong to; good records of
+    the same file carry on as candidates."""
+    return (screened.where(F.col("status") == "error")
+            .select("file_id", "sheet_idx", "source_file", "error"))
+
+
+def drop_empty_days(screened: DataFrame) -> DataFrame:
+    """Records left after dropping unfilled days (volume and revenue each 0 or missing)."""
+    return screened.where(F.col("status") != "empty")
+
+
+def split_future(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pre-filled records dated after the as-of day, and all others."""
+    future = F.col("status") == "future"
+    return screened.where(future), screened.where(~future)
+
+
+def split_off_window(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records dated outside their folder month plus the grace days (ghosts), and all others."""
+    ghost = F.col("status") == "ghost"
+    return screened.where(ghost), screened.where(~ghost)

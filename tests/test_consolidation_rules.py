@@ -141,3 +141,23 @@ def test_flags_in_order_and_publishable(spark, tables):
         {"file_id": 2, "date": dt.date(2026, 1, 8), "volume": 100.0, "revenue": 10000.0,
          "price": 80.0}])).collect()}
     assert kept == {"f2.xlsx"}
+
+
+def test_status_splits_partition_the_records(spark, tables):
+    from dayledger.operators.screening import (drop_empty_days, route_errors, split_future,
+                                               split_off_window)
+    schema, _ = tables
+    d = dt.date(2026, 1, 9)
+    rows = [{"file_id": 1, "date": d, "volume": 1.0, "revenue": 1.0, "error": "open: Boom"},
+            {"file_id": 2, "date": d, "volume": 0.0, "revenue": 0.0},
+            {"file_id": 3, "date": dt.date(2026, 7, 9), "volume": 1.0, "revenue": 1.0},
+            {"file_id": 4, "date": dt.date(2025, 1, 1), "volume": 1.0, "revenue": 1.0},
+            {"file_id": 5, "date": d, "volume": 1.0, "revenue": 1.0}]
+    screened = assign_status(attach_stations(records(spark, schema, rows),
+                                             files_for(spark, [1, 2, 3, 4, 5])), AS_OF)
+    assert [r.file_id for r in route_errors(screened).collect()] == [1]
+    assert 2 not in {r.file_id for r in drop_empty_days(screened).collect()}
+    future, rest = split_future(screened)
+    ghosts, rest2 = split_off_window(screened)
+    assert [r.file_id for r in future.collect()] == [3] and rest.count() == 4
+    assert [r.file_id for r in ghosts.collect()] == [4] and rest2.count() == 4
