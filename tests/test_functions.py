@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dayledger.functions.dates import cell_date, parse_text_date
@@ -78,3 +80,17 @@ def test_exact_sum_ignores_partitioning(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     totals = {df.repartition(n).agg(exact_sum("v").alias("s")).first().s for n in (1, 3, 7, 16)}
     assert len(totals) == 1
+
+
+FOLD_ALPHABET = st.characters(min_codepoint=0x20, max_codepoint=0x24F,
+                              blacklist_categories=("Cs", "Cc")) | st.sampled_from(
+    [" ", "\n", "\t", "�", " ", "́", "ﬁ", "½", "Ａ"])
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(FOLD_ALPHABET, max_size=30), min_size=1, max_size=40))
+def test_fold_matches_unicode_normalisation(spark, texts):
+    """Random text over the folded blocks folds as NFKD plus mark removal would."""
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r.f for r in df.select(fold_text("v").alias("f")).collect()]
+    assert got == [fold_python(t) for t in texts]
