@@ -94,3 +94,39 @@ def test_fold_matches_unicode_normalisation(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r.f for r in df.select(fold_text("v").alias("f")).collect()]
     assert got == [fold_python(t) for t in texts]
+
+
+# Text forms a number cell or a report may print, and how each reads (sign, commas, exponent,
+# junk around the digits).
+NUMBER_TEXT = st.one_of(
+    st.decimals(min_value=-10**7, max_value=10**7, places=3, allow_nan=False).map(str),
+    st.integers(0, 10**9).map(lambda n: f"{n:,}"),
+    st.tuples(st.sampled_from(["RD$ ", "", "aprox. ", "("]), st.integers(0, 10**6),
+              st.sampled_from(["", " gls", ")", ".5"])).map(lambda t: f"{t[0]}{t[1]}{t[2]}"),
+    st.text("0123456789,.-eE+ ", max_size=8))
+
+
+def python_reading(text: str):
+    """The lenient reading written out in plain Python."""
+    import re
+    s = text.strip().replace("\xa0", "")
+    if not s:
+        return None
+    whole = s.replace(",", "")
+    if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", whole):
+        return float(whole)
+    m = re.search(r"-?\d[\d,]*\.?\d*", s)
+    if m:
+        try:
+            return float(m.group(0).replace(",", ""))
+        except ValueError:
+            return None
+    return None
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(NUMBER_TEXT, min_size=1, max_size=40))
+def test_parse_number_matches_plain_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r.n for r in df.select(parse_number(F.col("v")).alias("n")).collect()]
+    assert got == [python_reading(t) for t in texts]
