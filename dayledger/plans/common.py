@@ -10,6 +10,7 @@ from dayledger import profile
 from dayledger.operators.consolidation import consolidate, publishable
 from dayledger.operators.screening import assign_status, attach_stations
 from dayledger.sources.archive import Archive
+from dayledger.sources.outputs import stored
 
 
 def station_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,9 +26,15 @@ def screened_records(spark: SparkSession, folder: str,
 
 def daily_table(spark: SparkSession, folder: str, as_of: dt.date | str = profile.DEFAULT_AS_OF,
                 keep_provenance: bool = False) -> DataFrame:
-    """The consolidated daily table of an archive folder."""
-    return consolidate(screened_records(spark, folder, as_of), Archive(spark, folder).products,
-                       keep_provenance=keep_provenance)
+    """The consolidated daily table of an archive folder, written once to the shared folder.
+
+    KPI and check jobs read the daily table from several branches of one plan; starting them
+    from the stored table consolidates the record store once per job instead of once per
+    branch, and a lost executor re-reads stored rows instead of re-consolidating.
+    """
+    return stored(spark, consolidate(screened_records(spark, folder, as_of),
+                                     Archive(spark, folder).products,
+                                     keep_provenance=keep_provenance), "daily")
 
 
 def clean_table(spark: SparkSession, folder: str,

@@ -223,11 +223,18 @@ SELECT * FROM (
   FROM daily WHERE volume > 0 AND flags <> '' ORDER BY date, station_id, product LIMIT 2)"""
 
 
+def _screened_and_daily(spark: SparkSession, folder: str, as_of):
+    """Screened records and the daily table made from them, both stored, so jobs that read
+    both consolidate once."""
+    screened = stored(spark, screened_records(spark, folder, as_of), "screened-records")
+    return screened, stored(spark, consolidate(screened, Archive(spark, folder).products),
+                            "daily")
+
+
 def anomaly_report(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Every error record plus every flagged daily row, written to the shared folder as the
     review table and returned from there."""
-    screened = screened_records(spark, folder, as_of)
-    daily = consolidate(screened, Archive(spark, folder).products)
+    screened, daily = _screened_and_daily(spark, folder, as_of)
     return stored(spark, q.anomaly_report(screened, daily), "anomalies")
 
 
@@ -242,8 +249,7 @@ FROM screened WHERE status = 'error'"""
 
 def run_summary(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Counts of a consolidation run overall, per series and per year."""
-    screened = screened_records(spark, folder, as_of)
-    daily = consolidate(screened, Archive(spark, folder).products)
+    screened, daily = _screened_and_daily(spark, folder, as_of)
     return q.run_summary(screened, daily)
 
 
