@@ -99,3 +99,15 @@ def test_restatement_history_of_a_busy_day(spark):
         want = None if prev is None or prev[8] is None or r[8] is None else r[8] - prev[8]
         assert g.volume_change == want
     assert got[999].version == 1 and got[999].is_winner and got[999].volume_change is None
+
+
+def test_extraction_independent_of_cell_order(spark, data_root):
+    """Records read from cells do not depend on how the cells are ordered or partitioned."""
+    from dayledger.operators import sheets
+    a = Archive(spark, os.path.join(data_root, "sf0.001"))
+    cells = a.sheet_cells
+
+    def records(c):
+        return sheets.sheet_records(sheets.prepare_cells(c), a.report_files)
+
+    assert same(records(cells), records(cells.repartition(9).orderBy(F.rand(seed=11))))
