@@ -130,3 +130,33 @@ def test_parse_number_matches_plain_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r.n for r in df.select(parse_number(F.col("v")).alias("n")).collect()]
     assert got == [python_reading(t) for t in texts]
+
+
+DATE_TEXT = st.one_of(
+    st.tuples(st.integers(0, 40), st.integers(0, 14), st.integers(0, 2040),
+              st.sampled_from(["/", "-"]), st.sampled_from(["", " 10:30", ",x"]))
+    .map(lambda t: f"{t[0]}{t[3]}{t[1]}{t[3]}{t[2] % 100 if t[2] % 3 else t[2]}{t[4]}"),
+    st.dates(dt.date(2010, 1, 1), dt.date(2035, 12, 31)).map(lambda d: d.isoformat()))
+
+
+def python_date(text: str):
+    """The text-date rules written out with the standard library."""
+    import re
+    head = re.split(r"[ ,]", text.strip())[0]
+    for fmt in ("%Y-%m-%d", "%d/%m/%Y", "%d/%m/%y", "%d-%m-%Y", "%d-%m-%y", "%m/%d/%Y",
+                "%m/%d/%y"):
+        try:
+            d = dt.datetime.strptime(head, fmt).date()
+        except ValueError:
+            continue
+        if 2018 <= d.year <= 2031:
+            return d
+    return None
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(DATE_TEXT, min_size=1, max_size=40))
+def test_parse_text_date_matches_the_standard_library(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r.d for r in df.select(parse_text_date(F.col("v")).alias("d")).collect()]
+    assert got == [python_date(t) for t in texts]
