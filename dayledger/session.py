@@ -30,26 +30,21 @@ def build_session(app_name: str = "dayledger", master: str | None = None,
     return builder.getOrCreate()
 
 
-def shared_folder(spark: SparkSession, fallback: str | None = None) -> str:
-    """The cluster-wide folder jobs write their intermediate and published tables below.
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster-wide folder that jobs write their intermediate and published tables below.
 
-    It is the folder named by ``spark.checkpoint.dir``. Where that is unset, ``fallback`` is
-    used if given (and recorded as the checkpoint folder, so ``DataFrame.checkpoint`` works
-    too); otherwise the session's table location ``spark.sql.warehouse.dir``, which a cluster
-    sets to shared storage.
+    It is the folder named by ``spark.checkpoint.dir``. Only where a session has none, as in a local
+    trial, the session's table location ``spark.sql.warehouse.dir`` is used, and set as the checkpoint
+    folder too.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = (spark.conf.get("spark.checkpoint.dir", None)
+              or spark.sparkContext.getCheckpointDir())
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder and fallback:
-        folder = fallback
-        spark.conf.set("spark.checkpoint.dir", folder)
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
         spark.sparkContext.setCheckpointDir(folder)
-    if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
 
-def new_table_path(spark: SparkSession, name: str, fallback: str | None = None) -> str:
+def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-before-used path for an intermediate table in the shared folder."""
-    return f"{shared_folder(spark, fallback)}/{name}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
