@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayledger.llm.tokens import END_ID, TextEncoder
+from dayledger.llm.tokens import END_ID, text_encoder
 
 SHARD_IDS = 1 << 20
 SHARD = ("part int, shard int, width int, before long, first_key long, last_key long, n_ids long, "
@@ -128,7 +128,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
     def encode(batches):
         import pyarrow as pa
 
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         width = 2 if max(encoder.vocabulary, end_id + 1) <= 1 << 16 else 4
         part, shard, before, size = TaskContext.get().partitionId(), 0, 0, 0
         keys: list[int | None] = []
