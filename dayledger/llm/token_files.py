@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from dayledger.llm.tokens import END_ID, text_encoder
 
 SHARD_IDS = 1 << 20
+SEEDS = 64
 SHARD = ("part int, shard int, width int, before long, first_key long, last_key long, n_ids long, "
          "keys array<long>, starts array<long>, seeds binary, prints binary, places binary, ids binary")
 
@@ -53,7 +54,7 @@ class PerfectHash:
     @staticmethod
     def build(hashes: np.ndarray) -> PerfectHash:
         n = len(hashes)
-        buckets = max(1, n // 4)
+        buckets = max(1, n // 3)
         of = (hashes % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(of, kind="stable")
         cuts = np.searchsorted(of[order], np.arange(buckets + 1))
@@ -63,13 +64,15 @@ class PerfectHash:
             members = hashes[order[cuts[b]:cuts[b + 1]]]
             if len(members) < 2:
                 break
-            seed = 0
-            while True:
-                seed += 1
-                slots = (mix(members, seed) % np.uint64(n)).astype(np.int64)
-                if free[slots].all() and len(set(slots.tolist())) == len(slots):
+            for first in range(1, 1 << 31, SEEDS):
+                # Rows are seeds, tried many at a time; a row fits if its slots are free and differ.
+                tried = np.arange(first, first + SEEDS, dtype=np.uint64)[:, None]
+                slots = np.sort((mix(members, tried) % np.uint64(n)).astype(np.int64), axis=1)
+                fits = free[slots].all(1) & (np.diff(slots) > 0).all(1)
+                if fits.any():
                     break
-            seeds[b], free[slots] = seed, False
+            row = int(fits.argmax())
+            seeds[b], free[slots[row]] = first + row, False
         left = iter(np.flatnonzero(free))
         for b in by_size:
             if cuts[b + 1] - cuts[b] == 1:

@@ -10,7 +10,7 @@ from functools import lru_cache
 import numpy as np
 
 END_ID = 0
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_200_000
 COMMON_LENGTH = 8
 MARKS = frozenset(".,;:!?")
 LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
