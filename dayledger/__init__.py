@@ -3,7 +3,7 @@
 The package is organised by role:
 
 * ``functions``  column expressions (text folding, lenient number and date parsing, rounding)
-* ``sources``    readers for the report archive tables, the report file tree and file decoders,
+* ``sources``    readers for the report archive tables,
                  plus writers for the published outputs
 * ``operators``  DataFrame-to-DataFrame steps (extraction, screening, consolidation, KPIs, checks)
 * ``plans``      end-to-end jobs that take a SparkSession and a folder of archive tables

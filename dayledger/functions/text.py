@@ -4,11 +4,9 @@
 combining marks dropped; upper case; trim; every whitespace run collapsed to one space.
 
 Spark has no Unicode normalisation function, so the decomposition is compiled, at import time,
-into a ``translate`` table (one character to one character or to nothing) plus a short list of
-one-to-many replacements. The tables are derived from :mod:`unicodedata` over the blocks where
-report text lives (Latin, Greek, Cyrillic, punctuation, letterlike symbols, number forms,
-enclosed alphanumerics, ligatures, full-width forms). Characters outside those blocks keep
-their form apart from combining-mark removal.
+into a ``translate`` table (one character to one character or to nothing) plus a
+text of one-to-many replacements. Both are derived from :mod:`unicodedata` for every character
+that has a decomposition.
 """
 
 from __future__ import annotations
@@ -19,15 +17,6 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Blocks whose compatibility decompositions are folded (inclusive code point ranges).
-FOLDED_BLOCKS = [
-    (0x00A0, 0x052F),   # Latin-1 supplement .. Cyrillic supplement
-    (0x1D00, 0x1FFF),   # phonetic extensions, Latin extended additional, Greek extended
-    (0x2000, 0x24FF),   # punctuation, super/subscripts, letterlike, number forms, enclosed
-    (0xFB00, 0xFB4F),   # alphabetic presentation forms (ligatures)
-    (0xFF00, 0xFFEF),   # half-width and full-width forms
-]
-
 REPLACEMENT_CHARACTER = "�"
 
 
@@ -35,27 +24,24 @@ def _strip_marks(s: str) -> str:
     return "".join(ch for ch in unicodedata.normalize("NFKD", s) if not unicodedata.combining(ch))
 
 
-def _build_tables():
-    one_to_one_src, one_to_one_dst, deleted, expansions = [], [], [REPLACEMENT_CHARACTER], {}
-    for lo, hi in FOLDED_BLOCKS:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            if unicodedata.category(ch) == "Cn":
-                continue
+def _build_tables() -> tuple[str, str, dict[str, str]]:
+    changed = {}
+    for cp in range(0x80, sys.maxunicode + 1):
+        ch = chr(cp)
+        # Hangul syllables decompose by rule and have no entry of their own.
+        if unicodedata.decomposition(ch) or 0xAC00 <= cp <= 0xD7A3:
             folded = _strip_marks(ch)
-            if folded == ch:
-                continue
-            if folded == "":
-                deleted.append(ch)
-            elif len(folded) == 1:
-                one_to_one_src.append(ch)
-                one_to_one_dst.append(folded)
-            else:
-                expansions[ch] = folded
-    return ("".join(one_to_one_src) + "".join(deleted), "".join(one_to_one_dst), expansions)
+            if folded != ch:
+                changed[ch] = folded
+    single = {c: f for c, f in changed.items() if len(f) == 1}
+    deleted = [REPLACEMENT_CHARACTER, *(c for c, f in changed.items() if not f)]
+    return ("".join([*single, *deleted]), "".join(single.values()),
+            {c: f for c, f in changed.items() if len(f) > 1})
 
 
 _TRANSLATE_FROM, _TRANSLATE_TO, _EXPANSIONS = _build_tables()
+# Each one-to-many fold as the character, its expansion and a separator that folded text cannot hold.
+_EXPANSION_TEXT = "".join(f"{c}{f}{REPLACEMENT_CHARACTER}" for c, f in _EXPANSIONS.items())
 
 
 def _char_class(chars) -> str:
@@ -94,10 +80,14 @@ def fold_text(col: Column | str) -> Column:
     ascii_only = F.trim(F.regexp_replace(F.upper(raw), ASCII_WHITESPACE_CLASS + "+", " "))
     c = F.translate(raw, _TRANSLATE_FROM, _TRANSLATE_TO)
     # One-to-many folds: isolate each such character as its own piece, then look it up.
-    expansions = F.create_map(*[F.lit(x) for kv in _EXPANSIONS.items() for x in kv])
     pieces = F.split(c, f"(?<={_EXPANSION_CLASS})|(?={_EXPANSION_CLASS})")
-    expanded = F.array_join(
-        F.transform(pieces, lambda p: F.coalesce(F.try_element_at(expansions, p), p)), "")
+
+    def expand(piece: Column) -> Column:
+        entry = F.substr(F.lit(_EXPANSION_TEXT), F.instr(F.lit(_EXPANSION_TEXT), piece) + 1, F.lit(32))
+        return F.when(piece.rlike(f"^{_EXPANSION_CLASS}$"),
+                      F.substring_index(entry, REPLACEMENT_CHARACTER, 1)).otherwise(piece)
+
+    expanded = F.array_join(F.transform(pieces, expand), "")
     c = F.when(c.rlike(_EXPANSION_CLASS), expanded).otherwise(c)
     # Precomposed accented letters were already mapped by the table; the long combining-mark
     # class only runs on text that still holds a mark.
@@ -114,12 +104,3 @@ def strip_unicode(col: Column) -> Column:
 def is_blank(col: Column) -> Column:
     """True when a text is null or holds only whitespace."""
     return F.coalesce(col.rlike(f"^{WHITESPACE_CLASS}*$"), F.lit(True))
-
-
-def fold_python(value) -> str:
-    """Reference implementation of the folding on one Python value (for tests and local use)."""
-    if value is None:
-        return ""
-    s = str(value).replace(REPLACEMENT_CHARACTER, "")
-    s = _strip_marks(s).upper().strip()
-    return " ".join(s.split()) if s else s

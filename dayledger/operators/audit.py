@@ -2,36 +2,33 @@
 
 For a sampled row whose winner came from a workbook, the evidence is the top-left block of
 its sheet (the named sheet, else the file's first sheet), one line per sheet row. For a PDF
-report it is every line of the report text containing one of the evidence keywords (matched
-ignoring case), listed once per keyword. A source that cannot be read gives an error line.
-
-The sample is small (a row per series and year plus a few flagged days) and its size is
-checked before it is broadcast to the cell and page scans, which are then filtered without
-a shuffle.
+report it is every line of the report text that holds a label which the extraction reads. A source that
+cannot be read gives an error line.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayledger import profile
-from dayledger.sources.archive import checked_broadcast
+from dayledger.functions.text import fold_text
+from dayledger.operators.joins import null_safe_join
 
 SAMPLE_KEY = ["kind", "station_id", "product", "date"]
-EVIDENCE_COLUMNS = [*SAMPLE_KEY, "source_file", "evidence", "line_no", "line"]
-# Largest sample broadcast to the scans; a bigger one is joined by shuffle.
-MAX_BROADCAST_SAMPLE = 100_000
+EVIDENCE_COLUMNS = [*SAMPLE_KEY, "source_file", "evidence", "page_no", "line_no",
+                    "line"]
 
 
 def sheet_evidence(sample: DataFrame, cells: DataFrame, rows: int = profile.EVIDENCE_ROWS,
                    cols: int = profile.EVIDENCE_COLS) -> DataFrame:
     """Top-left ``rows`` x ``cols`` cells of each sampled sheet, one line per row."""
-    wanted = checked_broadcast(
-        sample.where(F.col("source_ext") != "pdf")
-        .select(*SAMPLE_KEY, "file_id", "source_file", "source_sheet"), MAX_BROADCAST_SAMPLE)
-    block = (cells.where((F.col("r") < rows) & (F.col("c") < cols))
-             .select("file_id", "sheet_idx", "source_sheet", "r", "c", "text").distinct()
+    wanted = (sample.where(F.col("source_ext") != "pdf")
+              .select(*SAMPLE_KEY, "file_id", "source_file", "source_sheet"))
+    block = (cells.select("file_id", "sheet_idx", "source_sheet", "r", "c", "text").distinct()
              .join(wanted.select("file_id", F.col("source_sheet").alias("_want")).distinct(),
                    "file_id", "inner"))
     # The named sheet if the file has it, else the file's first sheet.
@@ -40,7 +37,7 @@ def sheet_evidence(sample: DataFrame, cells: DataFrame, rows: int = profile.EVID
                                            F.col("sheet_idx"))),
                               F.min("sheet_idx")).alias("chosen")))
     lines = (block.join(choice, ["file_id", "_want"])
-             .where(F.col("sheet_idx") == F.col("chosen"))
+             .where((F.col("sheet_idx") == F.col("chosen")) & (F.col("r") < rows) & (F.col("c") < cols))
              .groupBy("file_id", "_want", "r")
              .agg(F.map_from_entries(F.collect_list(F.struct("c", "text"))).alias("row")))
     text = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(cols - 1)),
@@ -48,31 +45,24 @@ def sheet_evidence(sample: DataFrame, cells: DataFrame, rows: int = profile.EVID
     return (wanted.join(lines, (wanted.file_id == lines.file_id) &
                         wanted.source_sheet.eqNullSafe(lines._want))
             .select(*[wanted[c] for c in SAMPLE_KEY], wanted.source_file,
-                    F.lit("cells").alias("evidence"), F.col("r").alias("line_no"),
+                    F.lit("cells").alias("evidence"), F.lit(None).cast("int").alias("page_no"),
+                    F.col("r").alias("line_no"),
                     text.alias("line")))
 
 
 def document_evidence(sample: DataFrame, pages: DataFrame,
-                      keywords: list[str] = profile.EVIDENCE_KEYWORDS) -> DataFrame:
-    """Lines of each sampled PDF report containing an evidence keyword, once per keyword,
-    numbered in keyword order and then in text order."""
-    wanted = checked_broadcast(
-        sample.where(F.col("source_ext") == "pdf").select(*SAMPLE_KEY, "file_id", "source_file"),
-        MAX_BROADCAST_SAMPLE)
-    ids = wanted.select("file_id").distinct()
+                      labels: list[str] = profile.DOC_LABELS) -> DataFrame:
+    """Lines of each sampled PDF report that hold a label read by the extraction, by page and line."""
+    wanted = (sample.where(F.col("source_ext") == "pdf")
+              .select(*SAMPLE_KEY, "file_id", "source_file"))
     lines = (pages.select("file_id", "page_no", "text").distinct()
-             .join(ids, "file_id", "left_semi")
-             .select("file_id", "page_no", F.posexplode(F.split("text", "\n")).alias("pos", "line")))
-    kw = F.array(*[F.lit(k.lower()) for k in keywords])
-    hits = (lines.select("*", F.explode(F.filter(
-        F.sequence(F.lit(0), F.lit(len(keywords) - 1)),
-        lambda i: F.lower(F.col("line")).contains(F.element_at(kw, i + 1)))).alias("kw_idx")))
+             .join(wanted.select("file_id"), "file_id", "left_semi")
+             .select("file_id", "page_no", F.posexplode(F.split("text", "\n")).alias("line_no", "line")))
+    folded = fold_text("line")
+    hits = lines.where(reduce(or_, [folded.contains(label) for label in labels]))
     return (wanted.join(hits, "file_id")
-            .select(*SAMPLE_KEY, "source_file", F.lit("document").alias("evidence"),
-                    (F.col("kw_idx").cast("long") * 1_000_000_000 + F.col("page_no").cast("long") * 1_000_000
-                     + F.col("pos"))
-                    .cast("long").alias("line_no"),
-                    F.trim(F.col("line")).alias("line")))
+            .select(*SAMPLE_KEY, "source_file", F.lit("document").alias("evidence"), "page_no",
+                    "line_no", F.trim("line").alias("line")))
 
 
 def unreadable_evidence(sample: DataFrame, cells: DataFrame, pages: DataFrame,
@@ -86,10 +76,8 @@ def unreadable_evidence(sample: DataFrame, cells: DataFrame, pages: DataFrame,
            .agg(F.min("error").alias("error")))
     return (wanted.join(has, "file_id", "left_anti").join(why, "file_id", "left")
             .select(*SAMPLE_KEY, "source_file", F.lit("error").alias("evidence"),
-                    F.lit(0).cast("long").alias("line_no"),
-                    F.concat(F.lit("ERROR reading source: "),
-                             F.coalesce(F.col("error"), F.lit("no decoded content")))
-                    .alias("line")))
+                    F.lit(None).cast("int").alias("page_no"), F.lit(0).alias("line_no"),
+                    F.coalesce("error", F.lit("nothing was decoded")).alias("line")))
 
 
 def audit_evidence(sample: DataFrame, cells: DataFrame, pages: DataFrame,
@@ -97,32 +85,16 @@ def audit_evidence(sample: DataFrame, cells: DataFrame, pages: DataFrame,
     """Evidence lines of every sampled row; ``sample`` needs the winner's ``file_id``,
     ``source_sheet`` and ``source_ext`` besides the sample columns."""
     return (sheet_evidence(sample, cells)
-            .withColumn("line_no", F.col("line_no").cast("long"))
             .unionByName(document_evidence(sample, pages))
             .unionByName(unreadable_evidence(sample, cells, pages, failures))
             .select(*EVIDENCE_COLUMNS))
 
 
 def audit_bundle(sample: DataFrame, evidence: DataFrame) -> DataFrame:
-    """The printable bundle: per sampled row a header of what was extracted, then its
-    evidence lines; ``block`` orders the samples and ``line_no`` the lines within one."""
-    s = sample.select(*SAMPLE_KEY, "source_file", "source_sheet", "volume", "revenue", "price",
-                      "flags")
-    header = F.array(
-        F.concat_ws("", F.lit("EXTRACTED:  date="), F.col("date").cast("string"),
-                    F.lit("  product="), F.col("product"), F.lit("  volume="),
-                    F.col("volume").cast("string"), F.lit("  revenue="),
-                    F.col("revenue").cast("string"), F.lit("  price="),
-                    F.coalesce(F.col("price").cast("string"), F.lit("None"))),
-        F.concat_ws("", F.lit("SOURCE:     "), F.col("source_file"), F.lit("  sheet="),
-                    F.coalesce(F.col("source_sheet"), F.lit("None"))),
-        F.concat_ws("", F.lit("FLAGS:      "),
-                    F.when(F.coalesce(F.col("flags"), F.lit("")) == "", F.lit("(none)"))
-                    .otherwise(F.col("flags"))),
-        F.lit("RAW EVIDENCE:"))
-    heads = s.select(*SAMPLE_KEY, F.posexplode(header).alias("pos", "line")).select(
-        *SAMPLE_KEY, (F.col("pos") - 10).cast("long").alias("line_no"), "line")
-    body = evidence.select(*SAMPLE_KEY, "line_no", F.concat(F.lit("  "), F.col("line")).alias("line"))
-    block = F.concat_ws("/", F.col("kind"), F.col("date").cast("string"),
-                        F.col("station_id").cast("string"), F.col("product"))
-    return heads.unionByName(body).select(block.alias("block"), *SAMPLE_KEY, "line_no", "line")
+    """One row per sampled row: the figures that were extracted, where they came from, and the quoted
+    lines in order."""
+    quotes = (evidence.groupBy(*SAMPLE_KEY)
+              .agg(F.sort_array(F.collect_list(F.struct("page_no", "line_no", "line"))).alias("quotes")))
+    figures = sample.select(*SAMPLE_KEY, "volume", "revenue", "price", "flags", "source_file",
+                            "source_sheet")
+    return null_safe_join(figures, quotes, SAMPLE_KEY, "left")

@@ -28,7 +28,6 @@ from dayledger.functions.rounding import round_half_even, safe_div
 from dayledger.operators.joins import null_safe_join
 from dayledger.operators.screening import assign_status
 from dayledger.schemas import DAILY_COLUMNS, DAY_KEY, MEASURES
-from dayledger.sources.archive import checked_broadcast
 
 # Record columns a winner carries into the daily table.
 WINNER_COLUMNS = ["file_id", "sheet_idx", *MEASURES, "source_file", "source_sheet",
@@ -185,7 +184,7 @@ def restatement_history(candidates: DataFrame, key: list[str] = DAY_KEY) -> Data
 
 def bound_flags(products: DataFrame) -> tuple[DataFrame, list[F.Column]]:
     """The product bounds (checked small) and the three out-of-range flag expressions."""
-    bounds = checked_broadcast(products.select(
+    bounds = (products.select(
         "product", "vol_max", "rev_max", "price_min", "price_max"))
     vol, rev, price = F.col("volume"), F.col("revenue"), F.col("price")
     flags = [

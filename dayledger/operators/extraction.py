@@ -13,17 +13,10 @@ from pyspark.sql import functions as F
 
 from dayledger.operators import documents, sheets
 from dayledger.schemas import EXTRACTED_COLUMNS, MEASURES, RECORD_COLUMNS
-from dayledger.sources.archive import checked_broadcast
-
-# Files a run parses are usually a small recent slice of the archive; up to this many ids the
-# slice is broadcast to the cell and page scans, beyond it they are joined by shuffle.
-BROADCAST_FILE_IDS = 2_000_000
-
 
 def restrict_to(content: DataFrame, file_ids: DataFrame) -> DataFrame:
     """Rows of decoded content (cells, pages or failures) belonging to the listed files."""
-    return content.join(checked_broadcast(file_ids.select("file_id").distinct(),
-                                          BROADCAST_FILE_IDS), "file_id", "left_semi")
+    return content.join(file_ids.select("file_id"), "file_id", "left_semi")
 
 
 def failure_records(failures: DataFrame, files: DataFrame) -> DataFrame:

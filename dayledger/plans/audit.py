@@ -32,11 +32,11 @@ def audit_evidence(spark: SparkSession, folder: str,
 
 def audit_bundle(spark: SparkSession, folder: str, as_of: dt.date | str = profile.DEFAULT_AS_OF,
                  n: int = 2, out_dir: str | None = None) -> DataFrame:
-    """The printable audit bundle, also written as a text file; returns its lines."""
+    """The audit bundle, one row per sampled row, also written as JSON lines."""
     a = Archive(spark, folder)
     sample = _sample(spark, folder, as_of, n)
     evidence = ops.audit_evidence(sample, a.sheet_cells, a.document_pages, a.decode_failures)
     bundle = stored(spark, ops.audit_bundle(sample, evidence), "audit-bundle")
-    (bundle.orderBy("block", "line_no").select("line").coalesce(1)
-     .write.mode("errorifexists").text(out_dir or new_table_path(spark, "audit-bundle-text")))
+    (bundle.write.mode("errorifexists").option("ignoreNullFields", False)
+     .json(out_dir or new_table_path(spark, "audit-bundle-json")))
     return bundle

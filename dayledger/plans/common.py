@@ -25,19 +25,19 @@ def screened_records(spark: SparkSession, folder: str,
 
 
 def daily_table(spark: SparkSession, folder: str, as_of: dt.date | str = profile.DEFAULT_AS_OF,
-                keep_provenance: bool = False) -> DataFrame:
-    """The consolidated daily table of an archive folder, written once to the shared folder.
+                keep_provenance: bool = False, reread: list[str] | None = None) -> DataFrame:
+    """The consolidated daily table of an archive folder.
 
-    KPI and check jobs read the daily table from several branches of one plan; starting them
-    from the stored table consolidates the record store once per job instead of once per
-    branch, and a lost executor re-reads stored rows instead of re-consolidating.
+    It is a plan, not a stored table, so a job consolidates only the columns it uses. A job whose plan
+    reads the table from several branches names the columns it needs in ``reread``: they are written to
+    the shared folder once, and every branch starts from there.
     """
-    return stored(spark, consolidate(screened_records(spark, folder, as_of),
-                                     Archive(spark, folder).products,
-                                     keep_provenance=keep_provenance), "daily")
+    daily = consolidate(screened_records(spark, folder, as_of), Archive(spark, folder).products,
+                        keep_provenance=keep_provenance)
+    return stored(spark, daily.select(*reread), "daily") if reread else daily
 
 
-def clean_table(spark: SparkSession, folder: str,
-                as_of: dt.date | str = profile.DEFAULT_AS_OF) -> DataFrame:
-    """Daily rows fit for KPIs."""
-    return publishable(daily_table(spark, folder, as_of))
+def clean_table(spark: SparkSession, folder: str, as_of: dt.date | str = profile.DEFAULT_AS_OF,
+                reread: list[str] | None = None) -> DataFrame:
+    """Daily rows fit for KPIs; ``reread`` as for :func:`daily_table`, without ``flags``."""
+    return publishable(daily_table(spark, folder, as_of, reread=reread and [*reread, "flags"]))

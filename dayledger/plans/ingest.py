@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dayledger import profile
 from dayledger.operators import ingest as ops
+from dayledger.schemas import MEASURES
 from dayledger.sources.archive import Archive
 
 # Eligible report files (shared by the file-level statements).
@@ -73,7 +74,7 @@ def prune_deleted(spark: SparkSession, folder: str) -> DataFrame:
 
 _DISTINCT_STORED = "(SELECT DISTINCT * REPLACE (" + ", ".join(
     f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in
-    __import__("dayledger.schemas", fromlist=["MEASURES"]).MEASURES) + ") FROM stored_records)"
+    MEASURES) + ") FROM stored_records)"
 
 PRUNE_DELETED_SQL = f"""WITH gone AS (
   SELECT * FROM parse_manifest m WHERE NOT EXISTS (

@@ -14,6 +14,10 @@ from dayledger.plans.sql import CLEAN_CTE
 AS_OF = profile.DEFAULT_AS_OF
 
 
+# What jobs need that compare several periods and so read the daily table more than once.
+FIGURES = ["station_id", "product", "date", "volume", "revenue", "price"]
+
+
 def _r(expr: str, places: int) -> str:
     scale = f"{10 ** places}.0"
     return f"round_even(({expr}) * {scale}, 0) / {scale}"
@@ -132,7 +136,7 @@ SELECT station_id, product, month AS reference_month FROM ranked_months WHERE ra
 
 def mom_growth(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Month-over-month growth of each series' reference month."""
-    return m.mom_growth(clean_table(spark, folder, as_of))
+    return m.mom_growth(clean_table(spark, folder, as_of, FIGURES))
 
 
 def _growth_sql(months_back: int, extra: str = "") -> str:
@@ -151,7 +155,7 @@ MOM_GROWTH_SQL = _growth_sql(1)
 
 def yoy_growth(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Year-over-year growth of each series' reference month, with both revenues."""
-    return m.yoy_growth(clean_table(spark, folder, as_of))
+    return m.yoy_growth(clean_table(spark, folder, as_of, FIGURES))
 
 
 YOY_GROWTH_SQL = _growth_sql(
@@ -257,7 +261,7 @@ FROM clean"""
 
 def trend_verdict(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Up, down or flat verdicts on month-over-month and year-over-year revenue growth."""
-    clean = clean_table(spark, folder, as_of)
+    clean = clean_table(spark, folder, as_of, FIGURES)
     return m.trend_verdict(m.mom_growth(clean), m.yoy_growth(clean))
 
 
@@ -274,7 +278,7 @@ FROM both_kinds WHERE pct IS NOT NULL"""
 
 def month_pace(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Whether each series' current month runs ahead of, behind or like its recent average."""
-    clean = clean_table(spark, folder, as_of)
+    clean = clean_table(spark, folder, as_of, FIGURES)
     return m.month_pace(m.month_to_date(clean), m.latest_day(clean), m.trailing_average(clean))
 
 

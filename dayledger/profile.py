@@ -102,7 +102,7 @@ DOC_PAYMENT_LABELS = {
     "tickets": "TICKETS",
 }
 
-# Keywords whose lines are quoted from a document as audit evidence (matched ignoring case).
-EVIDENCE_KEYWORDS = ["Resumen general", "Precio", "Venta Total", "VENTAS BRUTAS",
-                     "VENTAS NETAS", "Hora de finaliz"]
+# Every label that a figure of a document is read by.
+DOC_LABELS = [DOC_END_LABEL, DOC_START_LABEL, DOC_GROSS_LABEL, DOC_NET_LABEL, DOC_PRICE_LABEL,
+              DOC_TOTAL_SALES_LABEL, *DOC_PAYMENT_LABELS.values()]
 EVIDENCE_ROWS, EVIDENCE_COLS = 20, 9

@@ -1,5 +1,5 @@
-"""Sources (archive tables, report file trees, decoders) and sinks (published outputs)."""
+"""Sources (archive tables) and sinks (published outputs)."""
 
-from dayledger.sources.archive import Archive, checked_broadcast, read_table, table_path
+from dayledger.sources.archive import Archive, read_table, table_path
 
-__all__ = ["Archive", "checked_broadcast", "read_table", "table_path"]
+__all__ = ["Archive", "read_table", "table_path"]

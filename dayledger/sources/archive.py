@@ -15,7 +15,6 @@ An archive folder holds one Parquet dataset per table, named ``<table>.parquet``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ARCHIVE_TABLES = ("stations", "fuel_products", "report_files", "sheet_cells", "document_pages",
                   "decode_failures", "parse_manifest", "stored_records")
@@ -30,15 +29,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged so the planner picks a shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 class Archive:
     """Lazy handles on the tables of one archive folder."""
 

@@ -47,7 +47,8 @@ def write_daily_json(daily: DataFrame, path: str, columns: list[str] = DAILY_COL
     """The daily table as JSON lines in the same order, keeping the winner's folder month,
     folder day and modification time; null fields are written out, not dropped."""
     (daily.select(*columns, *JSON_EXTRA).orderBy(*DAILY_ORDER)
-     .write.mode("errorifexists").option("ignoreNullFields", False).json(path))
+     .write.mode("errorifexists").option("ignoreNullFields", False)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))
     return path
 
 
@@ -67,7 +68,7 @@ def read_daily_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def write_dashboard_json(doc: DataFrame, path: str) -> str:
-    """The KPI document as one JSON Lines file (one line per series plus the combined
+    """The KPI document as JSON Lines (one line per series plus the combined
     headline); only aggregates are in it, never source files or provenance."""
-    doc.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", False).json(path)
+    doc.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
     return path

@@ -3,15 +3,15 @@ table is kept equal to a batch consolidation of everything received so far.
 
 Each micro-batch
 
-1. appends its records to the job's record store (one new folder per batch id, so a replayed
-   batch finds its folder already written and does not add it twice);
+1. appends its records to the job's record store (one folder per batch id; a replayed batch uses what
+   a finished write left there, and writes again if there is none);
 2. finds the day keys (station, product, date) its candidate records touch;
 3. re-consolidates only those keys from every stored record carrying them, and
 4. writes the next version of the daily table: the previous version without the touched keys,
    plus the re-consolidated rows.
 
-Work per batch therefore grows with the batch and the history of the days it touches, not with
-the whole archive. No watermark is used: a correction may arrive months after its day, and
+Only the touched days are consolidated again; finding their history reads the key columns of all
+records. No watermark is used: a correction may arrive months after its day, and
 it must still replace the day's row. Edits and deletions of already received files are not a
 stream event; they go through the incremental refresh, which rewrites the record store.
 """
@@ -19,11 +19,11 @@ stream event; they go through the incremental refresh, which rewrites the record
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from dayledger import profile
 from dayledger.operators.consolidation import consolidate
@@ -32,17 +32,31 @@ from dayledger.operators.screening import assign_status, attach_stations
 from dayledger.schemas import DAILY_COLUMNS, DAY_KEY, RECORD_COLUMNS
 
 
-def _version(state_dir: str, batch_id: int) -> str:
-    return f"{state_dir}/daily/v-{batch_id:012d}"
+def _finished_attempts(spark: SparkSession, folder: str, batches: str = "*/") -> list[str]:
+    """The folders below ``folder`` that a write ran to its end in."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{batches}attempt-*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [f.getPath().getParent().toString() for f in found or []]
+
+
+def _finished(spark: SparkSession, path: str) -> str | None:
+    """The attempt at writing ``path`` that ran to its end, or None."""
+    return next(iter(_finished_attempts(spark, path, "")), None)
 
 
-def _write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless a replay of the same batch already wrote it."""
-    try:
-        df.write.mode("errorifexists").parquet(path)
-    except AnalysisException as err:
-        if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
-            raise
+def _write_once(df: DataFrame, path: str) -> str:
+    """Write ``df`` below ``path`` unless an earlier run of the same batch finished that; returns where
+    the rows are. What an interrupted run left half-written is never read."""
+    spark = df.sparkSession
+    done = _finished(spark, path)
+    if done is None:
+        done = f"{path}/attempt-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(done)
+    return done
+
+
+def _version(state_dir: str, batch_id: int) -> str:
+    return f"{state_dir}/daily/v-{batch_id:012d}"
 
 
 def consolidate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str,
@@ -50,16 +64,17 @@ def consolidate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
                       as_of: dt.date | str = profile.DEFAULT_AS_OF) -> None:
     """Fold one micro-batch of stored records into the record store and the daily table."""
     records_dir = f"{state_dir}/records"
-    _write_once(batch.select(*RECORD_COLUMNS), f"{records_dir}/batch-{batch_id:012d}")
-    batch_records = spark.read.parquet(f"{records_dir}/batch-{batch_id:012d}")
+    own = _write_once(batch.select(*RECORD_COLUMNS), f"{records_dir}/batch-{batch_id:012d}")
+    batch_records = spark.read.parquet(own)
     touched = (assign_status(attach_stations(batch_records, report_files), as_of)
                .where(F.col("status") == "candidate").select(*DAY_KEY).distinct())
-    everything = spark.read.option("recursiveFileLookup", "true").parquet(records_dir)
+    # Only finished attempts count: an interrupted one may hold some of a batch's rows.
+    everything = spark.read.parquet(*_finished_attempts(spark, records_dir))
     history = null_safe_join(attach_stations(everything, report_files), touched, DAY_KEY,
                              "left_semi")
     fresh = consolidate(assign_status(history, as_of), products).select(*DAILY_COLUMNS)
     if batch_id > 0:
-        previous = spark.read.parquet(_version(state_dir, batch_id - 1))
+        previous = spark.read.parquet(_finished(spark, _version(state_dir, batch_id - 1)))
         kept = null_safe_join(previous, touched, DAY_KEY, "left_anti")
         fresh = kept.select(*DAILY_COLUMNS).unionByName(fresh)
     _write_once(fresh, _version(state_dir, batch_id))
@@ -97,4 +112,4 @@ def current_daily(spark: SparkSession, state_dir: str, query: StreamingQuery) ->
         batch_id = max(p["batchId"] for p in last)
     if batch_id is None:
         raise ValueError("the stream has not completed a batch yet")
-    return spark.read.parquet(_version(state_dir, batch_id))
+    return spark.read.parquet(_finished(spark, _version(state_dir, batch_id)))

@@ -36,16 +36,25 @@ def test_evidence_of_sheets_documents_and_unreadable(spark):
                                      "file_id long, sheet_idx int, error string")
     ev = audit_evidence(sample, cells, pages, failures)
     got = {}
-    for r in ev.orderBy("station_id", "line_no").collect():
+    for r in ev.orderBy("station_id", "page_no", "line_no").collect():
         got.setdefault(r.station_id, []).append(r.line)
     # The named sheet's top-left block, one line per row, nine columns.
     assert got[1] == ["FECHA |  | 11/8/25 |  |  |  |  |  | "]
     # A missing sheet name falls back to the file's first sheet.
     assert got[2] == [" | 5 |  |  |  |  |  |  | "]
-    # Keyword lines, once per keyword, in keyword order.
-    assert got[3] == ["Resumen general del turno", "Precio 999", "precio unitario",
-                      "VENTAS BRUTAS 9 gls RD$ 900"]
-    assert got[4] == ["ERROR reading source: open: BadZipFile: not a zip"]
-    bundle = audit_bundle(sample, ev).where("station_id = 3").orderBy("line_no").collect()
-    assert bundle[0].line.startswith("EXTRACTED:  date=2025-08-11  product=GLP  volume=9.0")
-    assert bundle[2].line == "FLAGS:      price_out_of_range"
+    # Lines with a label that the extraction reads, in text order.
+    assert got[3] == ["Precio 999", "VENTAS BRUTAS 9 gls RD$ 900", "precio unitario"]
+    assert got[4] == ["open: BadZipFile: not a zip"]
+    bundle = {r.station_id: r for r in audit_bundle(sample, ev).collect()}
+    assert len(bundle) == 4 and bundle[3].price == 999.0
+    assert [(q.page_no, q.line_no) for q in bundle[3].quotes] == [(0, 0), (1, 0), (1, 1)]
+
+
+def test_named_sheet_is_chosen_before_the_block_is_cut(spark):
+    sample = spark.createDataFrame([("sample", 1, "GLP", dt.date(2025, 8, 11), 1.0, 1.0, "", "a.xlsx", 1, 1,
+                                     "Resumen", "xlsx", 1.0)], SAMPLE)
+    cells = spark.createDataFrame([(1, 1, 0, "Notas", 3, 0, 0, "text", "otra hoja", None, None),
+                                   (1, 1, 1, "Resumen", 90, 40, 0, "text", "FECHA", None, None)], CELLS)
+    pages = spark.createDataFrame([], "file_id long, page_no int, text string")
+    failures = spark.createDataFrame([], "file_id long, sheet_idx int, error string")
+    assert audit_evidence(sample, cells, pages, failures).count() == 0

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from sql_results import assert_same_rows, duck_for
 from dayledger.plans import consolidation, documents, ingest, metrics, publish, quality, sheets
 
 JOBS = [

@@ -5,11 +5,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_for
+from sql_results import assert_same_rows, duck_for
 from dayledger.plans.sql import DAILY_CTE
 from dayledger.schemas import RECORD_COLUMNS
 from dayledger.sources.archive import Archive
-from dayledger.streaming.consolidate import current_daily, start_record_stream
+from dayledger.streaming.consolidate import (_finished, _version, consolidate_batch, current_daily,
+                                             start_record_stream)
 
 
 def test_stream_equals_batch(spark, data_root):
@@ -29,3 +30,17 @@ def test_stream_equals_batch(spark, data_root):
     assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 3
     assert_same_rows(current_daily(spark, state, query), duck_for(folder),
                      f"WITH {DAILY_CTE}\nSELECT * FROM daily")
+
+
+def test_interrupted_batch_is_written_again(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    a = Archive(spark, folder)
+    records = a.stored_records.select(*RECORD_COLUMNS)
+    # What a crash leaves behind: some rows of the batch, but no mark that the write ended.
+    half = tmp_path / "records" / "batch-000000000000" / "attempt-lost"
+    records.limit(50).write.parquet(str(half))
+    (half / "_SUCCESS").unlink()
+    for _ in range(2):  # the second run is a replay after success
+        consolidate_batch(spark, records, 0, str(tmp_path), a.report_files, a.products)
+    daily = spark.read.parquet(_finished(spark, _version(str(tmp_path), 0)))
+    assert_same_rows(daily, duck_for(folder), f"WITH {DAILY_CTE}\nSELECT * FROM daily")
