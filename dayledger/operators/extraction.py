@@ -82,3 +82,36 @@ def manifest_after(manifest: DataFrame, changed: DataFrame, fresh: DataFrame,
     kept = manifest.join(changed.select("file_id"), "file_id", "left_anti").select(
         "file_id", "source_file", "sig", "n_records", "error", "parsed_at")
     return kept.unionByName(rewritten)
+
+
+COMPARED = ["date", "product", "volume", "revenue", "price"]
+
+
+def changed_records(stored: DataFrame, fresh: DataFrame, tolerance: float = 0.0005) -> DataFrame:
+    """Records that are only in ``stored`` (lost), only in ``fresh`` (gained) or in both with another date,
+    product or figure (altered), with the values of both sides.
+
+    Records match on file and sheet; those of documents have no sheet. Figures less than ``tolerance``
+    apart are equal.
+    """
+    def side(records: DataFrame, name: str) -> DataFrame:
+        return records.select(F.col("file_id").alias(f"file_{name}"), F.col("sheet_idx").alias(f"sheet_{name}"),
+                              *[F.col(c).alias(f"{c}_{name}") for c in COMPARED])
+
+    def same(c: str) -> F.Column:
+        a, b = F.col(f"{c}_stored"), F.col(f"{c}_fresh")
+        return F.coalesce(F.abs(a - b) < tolerance, a.isNull() & b.isNull()) if c in MEASURES \
+            else a.eqNullSafe(b)
+
+    pairs = side(stored, "stored").join(
+        side(fresh, "fresh"), (F.col("file_stored") == F.col("file_fresh"))
+        & F.col("sheet_stored").eqNullSafe(F.col("sheet_fresh")), "full")
+    altered = ~same(COMPARED[0])
+    for c in COMPARED[1:]:
+        altered |= ~same(c)
+    change = (F.when(F.col("file_fresh").isNull(), "lost").when(F.col("file_stored").isNull(), "gained")
+              .when(altered, "altered"))
+    return pairs.select(F.coalesce("file_stored", "file_fresh").alias("file_id"),
+                        F.coalesce("sheet_stored", "sheet_fresh").alias("sheet_idx"), change.alias("change"),
+                        *[f"{c}_{name}" for c in COMPARED for name in ("stored", "fresh")]
+                        ).where("change IS NOT NULL")

@@ -132,3 +132,24 @@ def manifest_update(files: DataFrame, stored: DataFrame, failures: DataFrame) ->
             .join(whole_file_errors(failures), "file_id", "left")
             .select("file_id", "sig", F.coalesce("n_records", F.lit(0)).alias("n_records"),
                     "error"))
+
+
+def refresh_actions(files: DataFrame, manifest: DataFrame, rebuild: bool = False) -> DataFrame:
+    """What a run over the whole report tree does with each file that it lists or knew before: the
+    reason to extract it (see :func:`changed_files`), ``forgotten`` if it is gone, or ``kept``."""
+    extract = changed_files(files, manifest, rebuild).withColumnRenamed("reason", "action")
+    rest = (manifest.select("file_id").join(extract.select("file_id"), "file_id", "left_anti")
+            .join(files, "file_id", "left"))
+    known = F.when(F.col("sig").isNull(), "forgotten").otherwise("kept").alias("action")
+    return extract.unionByName(rest.select(*FILE_COLUMNS, known))
+
+
+def refresh_report(actions: DataFrame, store: DataFrame, failures: DataFrame) -> DataFrame:
+    """Every file's action, signature, number of good records in ``store`` and, if it was extracted,
+    whole-file error."""
+    counts = (distinct_stored(store.where(F.col("error").isNull()))
+              .groupBy("file_id").agg(F.count(F.lit(1)).alias("n_records")))
+    extracted = ~F.col("action").isin("kept", "forgotten")
+    return (actions.join(counts, "file_id", "left").join(whole_file_errors(failures), "file_id", "left")
+            .select("file_id", "action", "sig", F.coalesce("n_records", F.lit(0)).alias("n_records"),
+                    F.when(extracted, F.col("error")).alias("error")))

@@ -287,3 +287,54 @@ def station_ranking(clean: DataFrame, series: list[str] = SERIES,
         round_half_even("revenue", 0).alias("revenue"),
         F.rank().over(peers.orderBy(F.col("volume").desc())).cast("int").alias("volume_rank"),
         round_half_even(safe_div(F.col("volume"), total), 4).alias("volume_share"))
+
+
+def growth_drivers(clean: DataFrame) -> DataFrame:
+    """Revenue growth of the network per product and month against a year earlier, over the stations
+    that reported in both months, split into a volume and a price effect.
+
+    Every station month is counted twice, as itself and as the base of the month a year later, so the
+    daily rows are read once and no join is needed.
+    """
+    months = monthly_sums(clean.where("product IS NOT NULL AND date IS NOT NULL"))
+    figures = F.struct("volume", "revenue")
+    none = F.lit(None).cast("struct<volume: double, revenue: double>")
+    roles = months.select(*SERIES, F.inline(F.array(
+        F.struct(F.col("month"), figures.alias("now"), none.alias("before")),
+        F.struct(shift_month_key(F.col("month"), 12).alias("month"), none.alias("now"),
+                 figures.alias("before")))))
+    paired = (roles.groupBy(*SERIES, "month")
+              .agg(F.max("now").alias("now"), F.max("before").alias("before"))
+              .where("now IS NOT NULL AND before IS NOT NULL"))
+    total = paired.groupBy("product", "month").agg(
+        F.count(F.lit(1)).alias("n_stations"),
+        exact_sum("now.volume").alias("volume"), exact_sum("now.revenue").alias("revenue"),
+        exact_sum("before.volume").alias("volume_prev"),
+        exact_sum("before.revenue").alias("revenue_prev"))
+    effect = safe_div((F.col("volume") - F.col("volume_prev")) * F.col("revenue_prev"),
+                      F.col("volume_prev"))
+    return total.withColumn("volume_effect", effect).withColumn(
+        "price_effect", F.col("revenue") - F.col("revenue_prev") - F.col("volume_effect"))
+
+
+def headline_kpis(clean: DataFrame, series: list[str] = SERIES) -> DataFrame:
+    """One row per series with its latest day, running totals, trailing averages, growth and best day.
+    Growth is missing where the month to compare with has no rows."""
+    totals = period_totals(clean, series=series).select(
+        *series,
+        round_half_even(F.coalesce("mtd_volume", F.lit(0.0)), 0).alias("mtd_volume"),
+        round_half_even(F.coalesce("mtd_revenue", F.lit(0.0)), 0).alias("mtd_revenue"), "mtd_days",
+        round_half_even(F.coalesce("ytd_volume", F.lit(0.0)), 0).alias("ytd_volume"),
+        round_half_even(F.coalesce("ytd_revenue", F.lit(0.0)), 0).alias("ytd_revenue"),
+        round_half_even("avg_volume", 1).alias("avg_daily_volume_30"),
+        round_half_even("avg_revenue", 0).alias("avg_daily_revenue_30"))
+    growth = [g(clean, series).select(*series, F.col("month").alias(f"{name}_month"),
+                                      F.col("volume_pct").alias(f"{name}_volume_pct"),
+                                      F.col("revenue_pct").alias(f"{name}_revenue_pct"))
+              for name, g in (("mom", mom_growth), ("yoy", yoy_growth))]
+    best = best_day(clean, series).select(*series, *[F.col(c).alias(f"best_{c}")
+                                                     for c in ("date", "volume", "revenue")])
+    out = latest_day(clean, series)
+    for part in (totals, *growth, best):
+        out = null_safe_join(out, part, series, "left")
+    return out

@@ -6,6 +6,8 @@ coverage gaps without re-reading the report files.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -242,3 +244,29 @@ def run_summary(screened: DataFrame, daily: DataFrame) -> DataFrame:
             "n_future", "first_date", "last_date", "volume", "revenue"]
     return (overall.unionByName(per_series, allowMissingColumns=True)
             .unionByName(per_year, allowMissingColumns=True).select(*cols))
+
+
+def reporting_gaps(screened: DataFrame, clean: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Stretches of days without a usable figure, per series, from its first usable day to ``as_of``.
+
+    ``unusable_days`` of a gap are those for which some record came, but none that could be used; for
+    the others nothing came. A series has at most one row per day in the windows below.
+    """
+    last_day = F.lit(as_of).cast("date")
+    usable = clean.select(*SERIES, "date", F.lit(1).alias("usable"))
+    reported = screened.where("error IS NULL").select(*SERIES, "date", F.lit(0).alias("usable"))
+    days = (usable.unionByName(reported)
+            .where(F.col("date").isNotNull() & F.col("product").isNotNull() & (F.col("date") <= last_day))
+            .groupBy(*SERIES, "date").agg(F.max("usable").alias("usable")))
+    # Each usable day and the unusable ones after it form a run, numbered in order.
+    in_order = Window.partitionBy(*SERIES).orderBy("date")
+    runs = (days.withColumn("run", F.sum("usable").over(in_order)).where("run > 0")
+            .groupBy(*SERIES, "run")
+            .agg(F.min("date").alias("seen"), (F.count(F.lit(1)) - 1).alias("unusable_days")))
+    following = F.lead("seen").over(Window.partitionBy(*SERIES).orderBy("run"))
+    gaps = runs.select(*SERIES, F.date_add("seen", 1).alias("gap_start"),
+                       F.coalesce(F.date_sub(following, 1), last_day).alias("gap_end"),
+                       following.isNull().alias("is_open"), "unusable_days")
+    return gaps.where("gap_start <= gap_end").select(
+        *SERIES, "gap_start", "gap_end",
+        (F.datediff("gap_end", "gap_start") + 1).cast("long").alias("days"), "is_open", "unusable_days")

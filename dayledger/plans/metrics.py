@@ -312,3 +312,25 @@ SELECT product, month, station_id, {_r("volume", 1)} AS volume, {_r("revenue", 0
   {_r("volume / nullif(CAST(sum(CAST(volume AS DECIMAL(38,10))) OVER (PARTITION BY product, month) AS DOUBLE), 0)", 4)}
     AS volume_share
 FROM monthly"""
+
+
+def growth_drivers(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """How much of the network's like-for-like revenue growth came from volume and how much from price."""
+    return m.growth_drivers(clean_table(spark, folder, as_of))
+
+
+GROWTH_DRIVERS_SQL = f"""WITH {SERIES_CTE},
+total AS (
+  SELECT n.product, n.month, count(*) AS n_stations,
+    CAST(sum(CAST(n.volume AS DECIMAL(38,10))) AS DOUBLE) AS volume,
+    CAST(sum(CAST(n.revenue AS DECIMAL(38,10))) AS DOUBLE) AS revenue,
+    CAST(sum(CAST(b.volume AS DECIMAL(38,10))) AS DOUBLE) AS volume_prev,
+    CAST(sum(CAST(b.revenue AS DECIMAL(38,10))) AS DOUBLE) AS revenue_prev
+  FROM monthly n JOIN monthly b ON b.station_id = n.station_id AND b.product = n.product
+    AND b.month = strftime(CAST(n.month || '-01' AS DATE) - INTERVAL 12 MONTH, '%Y-%m')
+  GROUP BY n.product, n.month
+)
+SELECT *, (volume - volume_prev) * revenue_prev / nullif(volume_prev, 0) AS volume_effect,
+  revenue - revenue_prev - (volume - volume_prev) * revenue_prev / nullif(volume_prev, 0)
+    AS price_effect
+FROM total"""

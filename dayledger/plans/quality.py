@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dayledger import profile
 from dayledger.operators import ingest, quality as q
-from dayledger.operators.consolidation import consolidate
+from dayledger.operators.consolidation import consolidate, publishable
 from dayledger.plans.common import daily_table, screened_records, station_records
 from dayledger.plans.ingest import SCAN_CTE, _DISTINCT_STORED
 from dayledger.plans.sql import DAILY_CTE, SCREENED_CTE
@@ -270,3 +270,28 @@ UNION ALL
 SELECT 'year', NULL, NULL, CAST(year(date) AS INTEGER), count(*), NULL, NULL, NULL, NULL, NULL,
   NULL, NULL
 FROM daily GROUP BY year(date)"""
+
+
+def reporting_gaps(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Days without usable figures per series, so that stations can be asked for the missing reports."""
+    clean = publishable(daily_table(spark, folder, as_of))
+    return q.reporting_gaps(screened_records(spark, folder, as_of), clean, as_of)
+
+
+REPORTING_GAPS_SQL = f"""WITH {DAILY_CTE},
+usable AS (
+  SELECT station_id, product, date,
+    lead(date) OVER (PARTITION BY station_id, product ORDER BY date) AS following
+  FROM daily WHERE flags NOT LIKE '%out_of_range%' AND date IS NOT NULL AND product IS NOT NULL
+),
+gaps AS (
+  SELECT station_id, product, date + 1 AS gap_start,
+    coalesce(following - 1, DATE '2026-07-01') AS gap_end, following IS NULL AS is_open
+  FROM usable
+)
+SELECT g.station_id, g.product, g.gap_start, g.gap_end,
+  CAST(g.gap_end - g.gap_start + 1 AS BIGINT) AS days, g.is_open,
+  (SELECT count(DISTINCT s.date) FROM screened s
+   WHERE s.error IS NULL AND s.station_id = g.station_id AND s.product = g.product
+     AND s.date BETWEEN g.gap_start AND g.gap_end) AS unusable_days
+FROM gaps g WHERE g.gap_start <= g.gap_end"""

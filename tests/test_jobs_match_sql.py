@@ -5,22 +5,24 @@ import os
 import pytest
 
 from sql_results import assert_same_rows, duck_for
-from dayledger.plans import consolidation, documents, ingest, metrics, publish, quality, sheets
+from dayledger.plans import (consolidation, documents, ingest, metrics, pipeline, publish, quality,
+                             sheets)
 
 JOBS = [
     (consolidation, ["record_status", "latest_version", "source_agreement", "flag_bounds",
                      "flag_price_mismatch", "publishable_daily", "consolidate_stored_records",
                      "restatement_history"]),
-    (publish, ["write_daily_outputs"]),
+    (publish, ["write_daily_outputs", "kpis_from_daily_file"]),
+    (pipeline, ["refresh_record_store", "reextraction_changes"]),
     (metrics, ["calendar_columns", "monthly_rollup", "series_coverage", "month_to_date",
                "year_to_date", "trailing_average", "payment_mix", "seasonality_vectors",
                "combined_headline", "latest_day", "reference_month", "mom_growth", "yoy_growth",
                "best_day", "trailing_months", "recent_daily", "trend_verdict", "month_pace",
-               "station_ranking"]),
+               "station_ranking", "growth_drivers"]),
     (quality, ["anomaly_report", "run_summary", "validation_report", "check_payment_totals",
                "check_implied_price", "check_inventory", "thin_months", "monthly_coverage",
                "low_volume_months", "diagnose_low_months", "file_yield", "file_month_histogram",
-               "audit_sample", "audit_flagged_sample"]),
+               "audit_sample", "audit_flagged_sample", "reporting_gaps"]),
     (ingest, ["scan_reports", "scope_reports", "changed_files", "prune_deleted",
               "decode_failure_records", "manifest_update"]),
     (sheets, ["normalize_cell_text", "coerce_cell_numbers", "coerce_cell_dates",

@@ -70,3 +70,26 @@ def test_incremental_refresh_document(spark, archive):
     assert row.kpis.as_of == row.coverage.end
     assert [m.month for m in row.monthly] == sorted(m.month for m in row.monthly)
     assert all(len(v) == 12 for v in row.seasonality.values())
+
+
+def test_second_store_refresh_only_retries(spark, archive, tmp_path):
+    """The state that one run leaves makes the next one keep every file but those that failed."""
+    folder, a = archive
+    first = pipeline.refresh_record_store(spark, folder, out_dir=f"{tmp_path}/first")
+    done = {r.action: r["count"] for r in first.groupBy("action").count().collect()}
+    assert {"new", "changed", "forgotten", "kept"} <= set(done)
+    second = pipeline.refresh_record_store(spark, folder, state=f"{tmp_path}/first",
+                                           out_dir=f"{tmp_path}/second")
+    assert {r.action for r in second.select("action").distinct().collect()} <= {"kept", "retry"}
+    kept = spark.read.parquet(f"{tmp_path}/first/parse_manifest.parquet")
+    assert kept.count() == sum(done.values()) - done["forgotten"]
+    # Without failed files there is nothing to do, and nothing is written.
+    os.mkdir(tmp_path / "clean")
+    kept.withColumn("error", F.lit(None).cast("string")).write.parquet(
+        f"{tmp_path}/clean/parse_manifest.parquet")
+    spark.read.parquet(f"{tmp_path}/first/stored_records.parquet").write.parquet(
+        f"{tmp_path}/clean/stored_records.parquet")
+    third = pipeline.refresh_record_store(spark, folder, state=f"{tmp_path}/clean",
+                                          out_dir=f"{tmp_path}/third")
+    assert {r.action for r in third.select("action").distinct().collect()} == {"kept"}
+    assert not os.path.exists(tmp_path / "third")
