@@ -11,8 +11,8 @@ Per day key (station, product, date) the candidates compete:
   when restatements disagree.
 
 All per-key work starts from one aggregation per key and volume with map-side partial
-aggregation (``day_summary``); the exact upper median is a two-level walk over whole-number
-buckets (``upper_median``), so a day with very many restatements is neither gathered into
+aggregation, and the exact upper median is a two-level walk over whole-number buckets
+(``day_summary``), so the records of a day with very many restatements are neither gathered into
 memory nor sorted in a single task.
 """
 
@@ -47,87 +47,54 @@ def _version_order() -> F.Column:
     )
 
 
-def upper_median(values: DataFrame, key: list[str], value: str = "volume",
-                 count: str = "_cnt") -> DataFrame:
-    """Exact upper median (element ``n // 2`` of the sorted values, counting each value
-    ``count`` times) per key, from rows of distinct non-null values and their counts.
-
-    The walk is two-level so that one key holding a large share of all rows is still split
-    across tasks: values are first counted per whole-number bucket (an aggregation, so a hot
-    key is combined map-side and spread by bucket), a window per key walks its buckets to find
-    the one holding the median, and only that bucket's values are sorted. ``floor`` is
-    monotone, so bucket order is value order.
-    """
-    bucket = F.floor(F.col(value))
-    buckets = values.groupBy(*key, bucket.alias("_b")).agg(F.sum(count).alias("_bc"))
-    target = (_target_buckets(buckets, key).where(F.col("_holds"))
-              .select(*key, F.col("_b").alias("_tb"), "_before", "_pos"))
-    return _median_in_bucket(target, values, key, value, count).select(*key, "median")
-
-
-def _target_buckets(buckets: DataFrame, key: list[str]) -> DataFrame:
-    """Per key and bucket (``_b``, non-zero count ``_bc``): the running count, and whether the
-    bucket holds the upper median; ``_before`` counts the values of earlier buckets."""
+def _median_places(buckets: DataFrame, key: list[str]) -> DataFrame:
+    """Per key and bucket (``_b``, non-zero count ``_bc``): where the upper median (element ``n // 2`` of
+    the sorted values) lies inside the bucket, as a position ``_at`` from 0; null in all other buckets."""
     upto = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding,
                                                               Window.currentRow)
-    walked = (buckets.withColumn("_upto_b", F.sum("_bc").over(upto))
-              .withColumn("_pos", F.floor(F.sum("_bc").over(Window.partitionBy(*key)) / 2)))
-    holds = ((F.col("_bc") > 0) & (F.col("_upto_b") - F.col("_bc") <= F.col("_pos")) &
-             (F.col("_upto_b") > F.col("_pos")))
-    return walked.select("*", holds.alias("_holds"),
-                         (F.col("_upto_b") - F.col("_bc")).alias("_before"))
-
-
-def _median_in_bucket(summary: DataFrame, values: DataFrame, key: list[str], value: str,
-                      count: str) -> DataFrame:
-    """``summary`` (one row per key with ``_tb``, ``_before`` and ``_pos``) with a ``median``
-    column, found by sorting only the values of each key's target bucket ``_tb``."""
-    inside = values.select(*key, F.col(value).alias("_v"), F.col(count).alias("_c"),
-                           F.floor(F.col(value)).alias("_tb"))
-    joined = null_safe_join(summary, inside, [*key, "_tb"], "left")
-    within = Window.partitionBy(*key).orderBy("_v").rowsBetween(Window.unboundedPreceding,
-                                                                Window.currentRow)
-    at = joined.withColumn("_upto", F.col("_before") + F.sum("_c").over(within))
-    is_median = (F.col("_upto") - F.col("_c") <= F.col("_pos")) & (F.col("_upto") > F.col("_pos"))
-    rest = [c for c in summary.columns if c not in key]
-    return at.groupBy(*key).agg(*[F.first(c).alias(c) for c in rest],
-                                F.max(F.when(is_median, F.col("_v"))).alias("median"))
+    middle = F.floor(F.sum("_bc").over(Window.partitionBy(*key)) / 2)
+    at = middle - (F.sum("_bc").over(upto) - F.col("_bc"))
+    return (buckets.withColumn("_at", at)
+            .withColumn("_at", F.when((F.col("_at") >= 0) & (F.col("_at") < F.col("_bc")), F.col("_at"))))
+
+
+def _value_at(position: F.Column, values: F.Column) -> F.Column:
+    """The value at a position of a list of (value ``v``, count ``n``) pairs, each counted ``n`` times."""
+    start = F.struct(position.alias("left"), F.lit(None).cast("double").alias("v"))
+    return F.aggregate(F.sort_array(values), start, lambda s, x: F.struct(
+        (s.left - x.n).alias("left"),
+        F.when((s.left >= 0) & (s.left < x.n), x.v).otherwise(s.v).alias("v")), lambda s: s.v)
 
 
 def day_summary(candidates: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:
     """Per key: the winning record (struct ``w``), ``n_sources`` and ``src_spread_pct``.
 
-    Candidates are reduced per key and volume (count, and the latest version among them), a
-    map-side combined aggregation, then per key and whole-number volume bucket. A window per
-    key over its buckets gives the day's summary (latest version, count, volume bounds) and
-    the bucket holding the exact upper median of the non-zero volumes; only that bucket's
-    volumes are sorted. No step sorts all rows of a key in one task, so a day restated very
-    many times is still spread over the cluster.
+    Candidates are reduced per key and volume (count, and the latest version among them), then per
+    key and whole-number volume bucket, both combined before their shuffle. A walk over the few
+    buckets of a key finds the one that holds the exact upper median of the non-zero volumes, and only
+    that bucket's distinct volumes are sorted. The candidates are read once, and a day restated very
+    many times is spread over tasks until only its distinct volumes are left.
     """
     payload = F.struct(*[F.col(c) for c in WINNER_COLUMNS])
     per_volume = candidates.groupBy(*key, "volume").agg(
         F.min_by(payload, _version_order()).alias("w"),
         F.min(_version_order()).alias("o"),
         F.count(F.lit(1)).alias("_cnt"))
-    nonzero = (F.col("volume") != 0) & F.col("volume").isNotNull()
+    volume = F.when(F.col("volume") != 0, F.col("volume"))
     per_bucket = per_volume.groupBy(*key, F.floor("volume").alias("_b")).agg(
         F.min_by("w", "o").alias("w"), F.min("o").alias("o"),
         F.sum("_cnt").alias("_all"),
-        F.sum(F.when(nonzero, F.col("_cnt")).otherwise(F.lit(0))).alias("_bc"),
-        F.min(F.when(nonzero, F.col("volume"))).alias("_vmin"),
-        F.max(F.when(nonzero, F.col("volume"))).alias("_vmax"))
-    per_key = _target_buckets(per_bucket, key).groupBy(*key).agg(
-        F.min_by("w", "o").alias("w"),
-        F.sum("_all").alias("n_sources"),
-        F.min("_vmin").alias("_vmin"), F.max("_vmax").alias("_vmax"),
-        F.max(F.when(F.col("_holds"), F.col("_b"))).alias("_tb"),
-        F.max(F.when(F.col("_holds"), F.col("_before"))).alias("_before"),
-        F.max("_pos").alias("_pos"))
-    judged = _median_in_bucket(per_key, per_volume.where(nonzero), key, "volume", "_cnt")
+        F.sum(F.when(volume.isNotNull(), F.col("_cnt")).otherwise(F.lit(0))).alias("_bc"),
+        F.min(volume).alias("_vmin"), F.max(volume).alias("_vmax"),
+        F.collect_list(F.when(volume.isNotNull(), F.struct(volume.alias("v"), F.col("_cnt").alias("n")))
+                       ).alias("_values"))
+    median = F.when(F.col("_at").isNotNull(), _value_at(F.col("_at"), F.col("_values")))
+    per_key = _median_places(per_bucket, key).groupBy(*key).agg(
+        F.min_by("w", "o").alias("w"), F.sum("_all").alias("n_sources"),
+        F.min("_vmin").alias("_vmin"), F.max("_vmax").alias("_vmax"), F.max(median).alias("_median"))
     spread = round_half_even(safe_div(F.lit(100.0) * (F.col("_vmax") - F.col("_vmin")),
-                                      F.col("median")), 2)
-    return judged.select(*key, "w", "n_sources",
-                         F.coalesce(spread, F.lit(0.0)).alias("src_spread_pct"))
+                                      F.col("_median")), 2)
+    return per_key.select(*key, "w", "n_sources", F.coalesce(spread, F.lit(0.0)).alias("src_spread_pct"))
 
 
 def latest_versions(candidates: DataFrame, key: list[str] = DAY_KEY) -> DataFrame:

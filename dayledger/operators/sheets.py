@@ -3,12 +3,13 @@
 Values are found by the labels beside them, not by position, so layouts may drift between
 eras. The cell table has one row per non-empty cell ``(file_id, sheet_idx, r, c)``.
 
-Plan shape: cells are hash-partitioned by sheet once (``prepare_cells``). The anchor-level
-lookups (``find_anchors``, ``numbers_right``, ``value_right``) are row-equi band joins keyed by
-the sheet plus the row, so they reuse that partitioning. The sheet-level readings (product,
-date, price, totals, payments, inventory and the record) all come from one pass over each
-sheet's gathered cells (:mod:`dayledger.operators.sheet_readings`): one shuffle and one scan
-of the cell table for the whole record.
+Plan shape: readings of single cells spread by cell, so a very large sheet does not load one
+task. The lookups beside a label (``numbers_right``, ``value_right``) take cells partitioned by
+sheet row (``prepare_cells`` with ``SHEET_ROW``); the join and the ranking after it keep that
+partitioning. The sheet-level readings (product, date, price, totals, payments, inventory and
+the record) all come from one pass over each sheet's gathered cells
+(:mod:`dayledger.operators.sheet_readings`): one shuffle and one scan of the cell table for the
+whole record.
 """
 
 from __future__ import annotations
@@ -26,16 +27,17 @@ from dayledger.operators.sheet_readings import sheet_readings
 from dayledger.schemas import PAY_METHODS
 
 SHEET = ["file_id", "sheet_idx"]
+SHEET_ROW = ["file_id", "sheet_idx", "r"]
 ANCHOR = ["file_id", "sheet_idx", "r", "c"]
 
 
-def prepare_cells(cells: DataFrame) -> DataFrame:
-    """Distinct cells, partitioned by sheet, with their folded text (``norm``), number
-    reading (``value``), date reading (``as_date``) and blankness computed once."""
+def prepare_cells(cells: DataFrame, by: list[str] = SHEET) -> DataFrame:
+    """Distinct cells, partitioned by sheet or by other columns ``by``, with their folded text
+    (``norm``), number reading (``value``), date reading (``as_date``) and blankness computed once."""
     base = cells.select("file_id", "sheet_idx", "source_sheet", "n_rows", "r", "c", "kind",
                         "text", "num", "ts")
     kind, text, num, ts = F.col("kind"), F.col("text"), F.col("num"), F.col("ts")
-    return (base.repartition(*SHEET).distinct()
+    return (base.repartition(*by).distinct()
             .withColumn("norm", fold_text(text))
             .withColumn("value", cell_number(kind, text, num))
             .withColumn("as_date", cell_date(kind, text, num, ts))
@@ -43,15 +45,17 @@ def prepare_cells(cells: DataFrame) -> DataFrame:
 
 
 def normalize_cell_text(cells: DataFrame) -> DataFrame:
-    return prepare_cells(cells).select(*ANCHOR, F.col("norm").alias("norm_text"))
+    return cells.select(*ANCHOR, "text").distinct().select(*ANCHOR, fold_text(F.col("text")).alias("norm_text"))
 
 
 def coerce_cell_numbers(cells: DataFrame) -> DataFrame:
-    return prepare_cells(cells).select(*ANCHOR, "value")
+    value = cell_number(F.col("kind"), F.col("text"), F.col("num"))
+    return cells.select(*ANCHOR, "kind", "text", "num").distinct().select(*ANCHOR, value.alias("value"))
 
 
 def coerce_cell_dates(cells: DataFrame) -> DataFrame:
-    return prepare_cells(cells).select(*ANCHOR, F.col("as_date").alias("value"))
+    value = cell_date(F.col("kind"), F.col("text"), F.col("num"), F.col("ts"))
+    return cells.select(*ANCHOR, "kind", "text", "num", "ts").distinct().select(*ANCHOR, value.alias("value"))
 
 
 def label_match(label: str, mode: str = "equals") -> F.Column:
@@ -79,7 +83,7 @@ def _right_of(anchors: DataFrame, prepared: DataFrame, span: int, cell_filter: F
     a = anchors.select(*SHEET, "r", "c")
     cells = prepared.where(cell_filter).select(
         *SHEET, "r", F.col("c").alias("value_c"), "kind", "text", "num", "ts", "value", "as_date")
-    return (a.join(cells, [*SHEET, "r"], "inner")
+    return (a.join(cells, SHEET_ROW, "inner")
             .where((F.col("value_c") > F.col("c")) & (F.col("value_c") <= F.col("c") + span)))
 
 

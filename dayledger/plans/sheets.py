@@ -14,8 +14,8 @@ from dayledger.sources.archive import Archive
 DEFAULT_LABEL, DEFAULT_MODE = "TOTAL GLP", "equals"
 
 
-def _prepared(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.prepare_cells(Archive(spark, folder).sheet_cells)
+def _prepared(spark: SparkSession, folder: str, by: list[str] = ops.SHEET) -> DataFrame:
+    return ops.prepare_cells(Archive(spark, folder).sheet_cells, by)
 
 
 def normalize_cell_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ COERCE_CELL_DATES_SQL = f"WITH {CELLS_CTE}\nSELECT file_id, sheet_idx, r, c, as_
 def find_label_anchors(spark: SparkSession, folder: str, label: str = DEFAULT_LABEL,
                        mode: str = DEFAULT_MODE, max_row: int | None = None) -> DataFrame:
     """Cells whose folded text matches a label."""
-    return ops.find_anchors(_prepared(spark, folder), ops.label_match(label, mode), max_row)
+    return ops.find_anchors(_prepared(spark, folder, ops.ANCHOR), ops.label_match(label, mode), max_row)
 
 
 ANCHORS_CTE = CELLS_CTE + """,
@@ -58,7 +58,7 @@ FIND_LABEL_ANCHORS_SQL = f"WITH {ANCHORS_CTE}\nSELECT * FROM anchors"
 def numbers_right_of_labels(spark: SparkSession, folder: str, k: int = 2, span: int = 12,
                             label: str = DEFAULT_LABEL, mode: str = DEFAULT_MODE) -> DataFrame:
     """The first k numbers right of each anchor cell."""
-    prepared = _prepared(spark, folder)
+    prepared = _prepared(spark, folder, ops.SHEET_ROW)
     anchors = ops.find_anchors(prepared, ops.label_match(label, mode))
     return ops.numbers_right(anchors, prepared, k, span)
 
@@ -76,7 +76,7 @@ WHERE ordinal <= 2"""
 def value_right_of_labels(spark: SparkSession, folder: str, span: int = 8,
                           label: str = DEFAULT_LABEL, mode: str = DEFAULT_MODE) -> DataFrame:
     """The first non-blank cell right of each anchor cell."""
-    prepared = _prepared(spark, folder)
+    prepared = _prepared(spark, folder, ops.SHEET_ROW)
     anchors = ops.find_anchors(prepared, ops.label_match(label, mode))
     return ops.value_right(anchors, prepared, span).select(
         *ops.ANCHOR, "value_c", "kind", "text", "num", "ts")

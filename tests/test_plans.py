@@ -58,3 +58,19 @@ def test_sheet_records_read_cells_once(spark, data_root):
 def test_document_records_read_pages_once(spark, data_root):
     plan = plan_of(documents.document_records(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("document_pages.parquet") == 1
+
+
+def shuffles(df) -> int:
+    return plan_of(df).count("Exchange hashpartitioning")
+
+
+def test_few_shuffles_without_broadcasts(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert shuffles(consolidation.consolidate_stored_records(spark, folder)) <= 7
+        assert shuffles(sheets.numbers_right_of_labels(spark, folder)) <= 2
+        assert shuffles(sheets.value_right_of_labels(spark, folder)) <= 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

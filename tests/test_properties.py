@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dayledger.operators.consolidation import consolidate, day_summary
 from dayledger.operators.screening import assign_status, attach_stations
-from dayledger.schemas import PAY_COLUMNS
+from dayledger.schemas import MEASURES, PAY_COLUMNS
 from dayledger.sources.archive import Archive
 
 
@@ -64,16 +64,23 @@ def test_day_summary_matches_direct_computation(spark, versions):
         assert got.src_spread_pct == 0.0
 
 
-def test_upper_median_of_a_hot_key(spark):
-    """One key with thousands of values spread over many buckets, next to small keys."""
-    from dayledger.operators.consolidation import upper_median
-    rows = [(1, float(v) * 0.37 - 200.0, 1 + v % 3) for v in range(4000)]
-    rows += [(2, 5.5, 2), (2, 7.25, 1), (3, -1.0, 1)]
-    df = spark.createDataFrame(rows, "k long, volume double, _cnt long").repartition(5)
-    got = {r.k: r.median for r in upper_median(df, ["k"]).collect()}
-    for k in (1, 2, 3):
-        values = sorted(v for key, vol, n in rows if key == k for v in [vol] * n)
-        assert got[k] == values[len(values) // 2]
+def test_upper_median_of_a_hot_day(spark):
+    """One day with thousands of volumes spread over many buckets, next to days with few. The spread is
+    relative to the median, so it tells neighbouring values apart."""
+    rows = [(1, float(v) * 0.37 + 90.0) for v in range(4000) for _ in range(1 + v % 3)]
+    rows += [(2, 5.5), (2, 5.5), (2, 7.25), (3, -1.0), (4, 5.25), (4, 5.75), (5, 0.0)]
+    df = spark.createDataFrame(rows, "station_id long, volume double").repartition(5)
+    nothing = [F.lit(None).cast("double").alias(c) for c in MEASURES if c != "volume"]
+    full = df.select("*", *nothing, *[F.lit("x").alias(c) for c in (
+        "source_file", "source_sheet", "source_ext", "folder_ym")], *[F.lit(0).alias(c) for c in (
+            "file_id", "sheet_idx", "folder_day")], F.lit(dt.datetime(2026, 1, 1)).alias("mtime"))
+    got = {r.station_id: r for r in day_summary(full, ["station_id"]).collect()}
+    for k in range(1, 6):
+        values = sorted(v for key, v in rows if key == k)
+        assert got[k].n_sources == len(values)
+        median = values[len(values) // 2]
+        expected = 100 * (values[-1] - values[0]) / median if median else 0.0
+        assert abs(got[k].src_spread_pct - expected) <= 0.005001
 
 
 def test_restatement_history_of_a_busy_day(spark):
