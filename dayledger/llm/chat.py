@@ -19,6 +19,8 @@ UNESCAPE = r"(<(?=\\+(?:\||/?s>))|\[(?=\\+/?INST\]))\\"
 TOKEN = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]"
 BUDGET = 1024
 HISTORY = 256
+# The marks around a turn count as three tokens.
+MIN_TOKENS = 3
 TARGET, SYSTEM = "assistant", "system"
 
 
@@ -46,6 +48,27 @@ def window_starts(turns: Column, budget: int, history: int) -> Column:
         lambda s: s.starts)
 
 
+def window_turns(history: int) -> Column:
+    """For each of ``starts``, ``turns`` as written in that window and how many of them only give context:
+    the system turn, and the last turns before the window that fit ``history``."""
+    turns = F.col("turns")
+    system = (turns[0].role == SYSTEM).cast("int")
+    reach = history // MIN_TOKENS  # no more turns than this can fit
+
+    def window(first: Column, i: Column) -> Column:
+        end = F.coalesce(F.get("starts", i + 1), F.size(turns))
+        since = F.greatest(first - reach, system)
+        before = F.get(turns, first - 1).total
+        context = F.concat(
+            F.slice(turns, 1, F.least(first, system)),
+            F.filter(F.slice(turns, since + 1, F.greatest(first - since, F.lit(0))),
+                     lambda t: before - t.total + t.tokens <= history))
+        return F.struct(F.size(context).alias("n_context"),
+                        F.concat(context, F.slice(turns, first + 1, end - first)).alias("turns"))
+
+    return F.transform("starts", window)
+
+
 def loss_spans(turns: Column, n_context: Column) -> Column:
     """Start (from 0) and length of each target text in the written window, context turns left out."""
     spans = F.array().cast("array<struct<start: int, length: int>>")
@@ -75,7 +98,7 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
         F.col(conversation).alias("conv"), F.col(turn).alias("turn"),
         F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("said"))
     ordered = Window.partitionBy("conv").orderBy("turn", "role", "said")
-    rows = rows.withColumn("tokens", F.regexp_count("said", F.lit(TOKEN)) + 3)
+    rows = rows.withColumn("tokens", F.regexp_count("said", F.lit(TOKEN)) + MIN_TOKENS)
     rows = rows.select("conv", F.struct(
         (F.row_number().over(ordered) - 1).alias("at"), "role",
         F.sum("tokens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
@@ -83,16 +106,9 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
         F.concat(F.lit(TURN), escaped("role"), F.lit(TEXT)).alias("head"),
         escaped("said").alias("body")).alias("t"))
     whole = rows.groupBy("conv").agg(F.sort_array(F.collect_list("t")).alias("turns"))
-    windows = whole.select("conv", "turns", window_starts(F.col("turns"), budget, history).alias("starts"))
-    windows = windows.select("conv", "turns", "starts", F.posexplode("starts").alias("window", "first"))
-    end = F.coalesce(F.get("starts", F.col("window") + 1), F.size("turns"))
-    before = F.get("turns", F.col("first") - 1).total
-    has_system = F.col("turns")[0].role == SYSTEM
-    context = F.filter("turns", lambda t: (t["at"] < F.col("first")) & (
-        ((t["at"] == 0) & has_system) | (before - t.total + t.tokens <= history)))
-    windows = windows.select(
-        "conv", "window", F.size(context).alias("n_context"),
-        F.concat(context, F.slice("turns", F.col("first") + 1, end - F.col("first"))).alias("turns"))
+    cut = whole.select("conv", "turns", window_starts(F.col("turns"), budget, history).alias("starts"))
+    windows = cut.select("conv", F.posexplode(window_turns(history)).alias("window", "w")).select(
+        "conv", "window", "w.*")
     written = F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(END))), "")
     return windows.select(F.col("conv").alias(conversation), "window", written.alias("text"), "n_context",
                           loss_spans(F.col("turns"), F.col("n_context")).alias("loss"))

@@ -56,3 +56,14 @@ def test_windows_fit_and_repeat_context(spark):
         said = re.findall(r"<\|text\|>(.*?)<\|end\|>", w.text)
         assert sum(len(t.split()) + 3 for t in said) <= 100
         assert w.n_context == (0 if w.window == 0 else 3)
+
+
+def test_long_conversation_keeps_windows_small(spark):
+    """Thousands of short turns: every turn is written once beside a bounded history."""
+    rows = [(1, i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(6000)]
+    windows = chat.format_conversations(turns(spark, rows), 100, 30)
+    sizes = [(w.n_context, w.text.count(chat.END)) for w in windows.orderBy("window").collect()]
+    assert sizes[0][0] == 0 and all(context == 6 for context, _ in sizes[1:])
+    assert max(n for _, n in sizes) <= 100 // 5 and sum(n - context for context, n in sizes) == 6000
+    read = chat.read_conversations(windows).first()
+    assert [t.text for t in read.turns] == [f"turn {i}" for i in range(6000)]
