@@ -3,11 +3,14 @@
 An item with an error budget of k is cut into k + 1 pieces. Wherever a text holds the item with at most
 k edits, at least one piece is still intact, so one pass with an automaton over all pieces finds every
 place worth a look; Myers' bit-parallel edit distance then decides there. Upper and lower case count as
-equal, as do all stretches of white space.
+equal, as do all stretches of white space. Short items count only where they stand unchanged between word
+borders, since a few letters turn up inside other words.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from dataclasses import dataclass
 
 import pandas as pd
@@ -17,6 +20,8 @@ from pyspark.sql import functions as F
 ERROR_RATE = 0.08
 MIN_CHARS = 20
 BLOCK_CHARS = 1 << 24
+# Thai to Lao, Burmese, Khmer, and Chinese and Japanese: written without spaces between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff]")
 LEAKS = "array<struct<item_id: long, distance: int, start: int, length: int>>"
 
 
@@ -24,11 +29,18 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def word_border(text: str, at: int) -> bool:
+    """Whether no word goes on across position ``at``."""
+    return not 0 < at < len(text) or any(
+        unicodedata.category(c)[0] not in "LMN" or UNSPACED.match(c) for c in text[at - 1:at + 1])
+
+
 @dataclass(frozen=True)
 class Item:
     item_id: int
     text: str
     budget: int
+    whole_words: bool = False
 
 
 def letter_masks(pattern: str) -> dict[str, int]:
@@ -99,6 +111,9 @@ class PieceIndex:
     def closest(self, n: int, guesses: list[int], text: str) -> tuple[int, int, int] | None:
         item = self.items[n]
         size, k = len(item.text), item.budget
+        if item.whole_words:
+            return next(((0, at, size) for at in guesses
+                         if word_border(text, at) and word_border(text, at + size)), None)
         best = None
         reach = None
         for guess in guesses:
@@ -131,14 +146,15 @@ class PieceIndex:
 def item_blocks(items: DataFrame, key: str = "item_id", text: str = "text",
                error_rate: float = ERROR_RATE, min_chars: int = MIN_CHARS,
                block_chars: int = BLOCK_CHARS):
-    """The items to look for, in blocks of bounded size. Null items and those under ``min_chars``
-    characters are left out: a few words in common are no sign of a leak."""
+    """The items to look for, in blocks of bounded size. Those under ``min_chars`` characters have to
+    appear unchanged, as whole words. Null and empty items are left out."""
     block, size = [], 0
     for row in items.select(F.col(key).alias("k"), F.col(text).alias("t")).toLocalIterator():
         t = plain(row.t)
-        if row.k is None or len(t) < min_chars:
+        if row.k is None or not t:
             continue
-        block.append(Item(row.k, t, int(len(t) * error_rate)))
+        short = len(t) < min_chars
+        block.append(Item(row.k, t, 0 if short else int(len(t) * error_rate), short))
         size += len(t)
         if size >= block_chars:
             yield block

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import string
 from collections import defaultdict
 
@@ -164,7 +165,8 @@ def test_leaks_survive_edits(spark):
     found = {r.doc_id: [(x.item_id, x.distance) for x in r.l] for r in rows}
     for i, t in enumerate(texts):
         d = edit_distance(decontamination.plain(item), decontamination.plain(t))
-        assert found[i] == ([(1, d)] if d <= budget else []), (i, d)
+        short = re.search(r"\bthe name\b", decontamination.plain(t))
+        assert found[i] == [(1, d)] * (d <= budget) + [(5, 0)] * bool(short), (i, d)
     place = rows[7].l[0]
     assert decontamination.plain(texts[7])[place.start:place.start + place.length] == item.lower()
     assert docs.select(decontamination.leaks("text", items.limit(0)).alias("l")).where("size(l) > 0").count() == 0
@@ -172,6 +174,14 @@ def test_leaks_survive_edits(spark):
     assert {r.doc_id: [(x.item_id, x.distance) for x in r.l] for r in one_by_one.collect()} == found
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Who is Ada?"), (2, "art"), (3, "誰ですか")], "item_id long, text string")
+    docs = documents(spark, ["So: who  is ada? She", "who is adam?", "a party of art", "party, start", "彼は誰ですかと"])
+    rows = docs.select("doc_id", decontamination.leaks("text", items).alias("l")).collect()
+    assert {r.doc_id: [tuple(x) for x in r.l] for r in rows} == {
+        0: [(1, 0, 4, 11)], 1: [], 2: [(2, 0, 11, 3)], 3: [], 4: [(3, 0, 2, 4)]}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_jobs_on_sample_tables(spark, data_root, scale):
     from dayledger.llm import jobs
