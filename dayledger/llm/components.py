@@ -11,14 +11,15 @@ def attach_to_smallest(links: DataFrame) -> DataFrame:
 
     ``links`` has columns a > b. First every node passes its smallest neighbour on to its larger ones,
     then every node ties its smaller neighbours and itself to the smallest of them. Neither step
-    changes which nodes are connected. The minimum of a node is combined before the shuffle, and the
-    joins back to the links may be split, so a node with very many links does not load one task.
+    changes which nodes are connected. The minimum of a node is combined before the shuffle and stored before
+    the join back to the links, whose rows can then be split, so a node with very many links does not load
+    one task.
     """
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).checkpoint()
     larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    larger = larger.where("a > b").distinct()
-    least = larger.groupBy("a").agg(F.min("b").alias("m"))
+    larger = larger.where("a > b").distinct().checkpoint()
+    least = larger.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
     smaller = larger.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return smaller.unionByName(least.withColumnRenamed("m", "b")).distinct()
 

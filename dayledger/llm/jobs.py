@@ -1,7 +1,7 @@
 """Jobs over the tables of a text collection, each a function of (spark, folder).
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``labels.parquet`` (doc_id,
-quality, toxic), ``benchmark.parquet`` (item_id, text) and ``embeddings.parquet`` (vec_id, embedding).
+quality, toxic), ``benchmark.parquet`` (item_id, text) and ``embeddings.parquet`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayledger.llm import (chat, decontamination, language, lines, packing, quality, search, simhash,
-                           token_files, tokens, toxicity)
+from dayledger.llm import (chat, decontamination, filter_audit, language, lines, minhash, negatives, packing, quality,
+                           search, simhash, token_files, tokens, toxicity)
 from dayledger.llm.samples import id_remainder
 from dayledger.session import new_table_path
 from dayledger.sources.archive import read_table
@@ -115,3 +115,20 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     return packing.pack_documents(docs, tokens.tokenizer_path()).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def audit_text_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes in every order, by language."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def mine_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """The hardest negatives of every hundredth vector, for each of its five best positives."""
+    rows = vectors.select("vec_id", "label", search.whole_numbers("embedding").alias("vector"))
+    return negatives.hard_negatives(rows, rows.where("vec_id % 100 = 0"))
+
+
+def find_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest id among the similar texts of every document, and whether the document is that one."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return minhash.near_duplicates(docs).withColumn("kept", F.expr("doc_id = component_id"))
