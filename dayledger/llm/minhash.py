@@ -2,9 +2,11 @@
 
 A signature keeps both the smallest and the largest hash of a text's shingles under each permutation, so half
 the permutations give as many values. Two texts agree on a value about as often as their similarity says.
-Texts that agree on a whole band of values are compared on their full shingle sets.
+Texts that agree on a whole band of values are candidates. One bit of every value is kept as a sketch, which
+rules out most of them; the others are compared on their full shingle sets.
 
-With 24 bands of 5 values, texts at a similarity of 0.85 share no band in fewer than 1 of a million pairs.
+At a similarity of 0.85, two texts share none of 24 bands of 5 values in about 1 of a million pairs, and differ in
+more than 25 of the 120 bits of their sketches in about 2 of a million. The more similar, the rarer.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ BLOCK = 1 << 12
 # Pairs of a bucket are compared one by one once fewer of them are left than this times the bucket rows.
 PAIRS_PER_ROW = 2
 PIVOT_ROUNDS = 8
+SKETCH_BITS_APART = 25
 
 
 def random_odd(seed: int, n: int) -> np.ndarray:
@@ -69,31 +72,46 @@ def shingle_set(text: str | None, known: WordHashes, n: int = SHINGLE_WORDS) ->
     return np.unique(out)
 
 
-def bands(shingles: np.ndarray) -> np.ndarray:
-    """One hash for each band of the min-max signature of a set that is not empty."""
+def signature_values(shingles: np.ndarray) -> np.ndarray:
+    """The smallest and the largest hash under each permutation, for a set that is not empty."""
     least, most = np.full(len(PERMUTATIONS), -1, np.int64).view(np.uint64), np.zeros(len(PERMUTATIONS), np.uint64)
     for i in range(0, len(shingles), BLOCK):
         permuted = shingles[i:i + BLOCK, None] * PERMUTATIONS
         least, most = np.minimum(least, permuted.min(0)), np.maximum(most, permuted.max(0))
-    values = scrambled(np.stack([least, most], 1).reshape(BANDS, BAND_VALUES)) * MIXERS
-    return scrambled(values.sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+    return scrambled(np.stack([least, most], 1).ravel())
+
+
+def bands(values: np.ndarray) -> np.ndarray:
+    """One hash for each band of a signature."""
+    mixed = (values.reshape(BANDS, BAND_VALUES) * MIXERS).sum(1, dtype=np.uint64)
+    return scrambled(mixed + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
+def sketch(values: np.ndarray) -> np.ndarray:
+    """One bit of each value of a signature, in two numbers."""
+    bits = np.pad((values & np.uint64(1)).astype(np.uint8), (0, 128 - len(values)))
+    return np.packbits(bits).view(np.int64)
 
 
 def signature(text: str | Column, words_per_shingle: int) -> Column:
-    """``n_shingles``, ``set_id`` (a hash of the whole set) and ``bands`` of a text; the last two are null
-    where it has no words."""
+    """``n_shingles``, ``set_id`` (a hash of the whole set), ``sketch`` and ``bands`` of a text; null but for the
+    first where it has no words."""
     import xxhash
 
     known = WordHashes()
 
-    @F.pandas_udf("n_shingles long, set_id long, bands array<long>")
+    @F.pandas_udf("n_shingles long, set_id long, sketch array<long>, bands array<long>")
     def of(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             s = shingle_set(text, known, words_per_shingle)
+            if not len(s):
+                rows.append((0, None, None, None))
+                continue
             digest = np.uint64(xxhash.xxh3_64_intdigest(s.tobytes())).astype(np.int64)
-            rows.append((len(s), int(digest), bands(s).view(np.int64)) if len(s) else (0, None, None))
-        return pd.DataFrame(rows, columns=["n_shingles", "set_id", "bands"]).astype({"set_id": "Int64"})
+            values = signature_values(s)
+            rows.append((len(s), int(digest), sketch(values), bands(values)))
+        return pd.DataFrame(rows, columns=["n_shingles", "set_id", "sketch", "bands"]).astype({"set_id": "Int64"})
 
     return of(text)
 
@@ -108,91 +126,95 @@ def full_sets(text: str | Column, words_per_shingle: int) -> Column:
     return of(text)
 
 
-def same_size(percent: int) -> Column:
-    """Whether two sets of ``n`` and ``other_n`` elements can be similar enough at all."""
-    return 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
+def plausible(percent: int) -> Column:
+    """Whether the columns of a bucket row and of another (``other_...``) allow a similarity of ``percent``."""
+    apart = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in ("s1", "s2"))
+    return ((F.col("part") != F.col("other_part")) & (apart <= SKETCH_BITS_APART)
+            & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")))
+
+
+def named_other(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({c: f"other_{c}" for c in ("node", "n", "s1", "s2", "part")})
 
 
 def pivot_pairs(rows: DataFrame, seed: int, percent: int) -> DataFrame:
     """Each row of a bucket beside one member that stands for the bucket in this round."""
     draw = F.xxhash64(F.lit(seed), "node")
-    pivots = rows.groupBy("bucket").agg(F.min_by("node", draw).alias("other"), F.min_by("n", draw).alias("other_n"),
-                                        F.min_by("part", draw).alias("other_part"))
-    pivots = stored(rows.sparkSession, pivots, "bucket-pivots")
-    return rows.join(pivots, "bucket").where((F.col("part") != F.col("other_part")) & same_size(percent))
+    pivots = rows.groupBy("bucket").agg(*[F.min_by(c, draw).alias(c) for c in ("node", "n", "s1", "s2", "part")])
+    pivots = stored(rows.sparkSession, named_other(pivots), "bucket-pivots")
+    return rows.join(pivots, "bucket").where(plausible(percent))
 
 
 def remaining_pairs(rows: DataFrame, largest: DataFrame, percent: int) -> DataFrame:
     """All pairs of a bucket that are not connected yet: the rows outside its largest part, each beside the
     rows of the other parts."""
     outside = rows.join(largest, "bucket").where("part != largest").drop("largest")
-    outside = stored(rows.sparkSession, outside, "bucket-outsiders").withColumnsRenamed(
-        {"node": "other", "n": "other_n", "part": "other_part"})
-    return rows.join(outside, "bucket").where((F.col("part") != F.col("other_part")) & same_size(percent))
-
-
-class SetTexts:
-    """Looks up a text for each distinct shingle set. ``places`` names the document (key and text hash) that
-    stands for each set, so that of many copies only one text is moved."""
-
-    def __init__(self, docs: DataFrame, places: DataFrame):
-        self.docs, self.places = docs, places
-
-    def of(self, nodes: DataFrame) -> DataFrame:
-        wanted = stored(nodes.sparkSession, self.places.join(nodes, "node"), "wanted-texts").alias("w")
-        docs = self.docs.withColumn("version", F.xxhash64("text")).alias("d")
-        same = F.col("d.key").eqNullSafe(F.col("w.key")) & (F.col("d.version") == F.col("w.version"))
-        return docs.join(wanted, same).select("node", "text").dropDuplicates(["node"])
-
-
-def similar_pairs(pairs: DataFrame, texts: SetTexts, words_per_shingle: int, percent: int) -> DataFrame:
-    """The pairs (node, other) whose full shingle sets are similar."""
-    spark = pairs.sparkSession
-    pairs = stored(spark, pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-                   .distinct(), "candidate-pairs")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stored(spark, texts.of(asked).select("node", full_sets("text", words_per_shingle).alias("s")),
-                  "shingle-sets")
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("s").alias("sa")), "a")
+    outside = stored(rows.sparkSession, named_other(outside), "bucket-outsiders")
+    return rows.join(outside, "bucket").where(plausible(percent))
+
+
+def sets_of(nodes: DataFrame, places: DataFrame, docs: DataFrame, words_per_shingle: int) -> DataFrame:
+    """The full shingle set ``s`` of each node. ``places`` names the document (key and text hash) that stands for
+    it, so that of many copies only one text is moved."""
+    spark = nodes.sparkSession
+    wanted = stored(spark, places.join(nodes, "node"), "wanted-texts").alias("w")
+    docs = docs.withColumn("version", F.xxhash64("text")).alias("d")
+    same = F.col("d.key").eqNullSafe(F.col("w.key")) & (F.col("d.version") == F.col("w.version"))
+    texts = docs.join(wanted, same).select("node", "text").dropDuplicates(["node"])
+    return stored(spark, texts.select("node", full_sets("text", words_per_shingle).alias("s")), "shingle-sets")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (node, other_node) whose full shingle sets are similar."""
+    pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+    both = (pairs.distinct().join(sets.select(F.col("node").alias("a"), F.col("s").alias("sa")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("s").alias("sb")), "b"))
     common = F.size(F.array_intersect("sa", "sb"))
     return both.where(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
 
 
-def near_links(rows: DataFrame, texts: SetTexts, words_per_shingle: int, percent: int) -> DataFrame:
-    """Columns a and b of every node that is linked to a smaller one, directly or through others: the node, and
-    the smallest node that it can reach.
+def open_buckets(rows: DataFrame) -> DataFrame:
+    """Buckets with rows of several parts: the ``largest`` part, the number of rows, and the pairs ``left``."""
+    m = F.col("m").cast("double")
+    return (rows.groupBy("bucket", "part").agg(F.count("*").alias("m")).groupBy("bucket")
+            .agg(F.max_by("part", "m").alias("largest"), F.sum("m").alias("rows"),
+                 ((F.sum(m) * F.sum(m) - F.sum(m * m)) / 2).alias("left"), F.count("*").alias("parts"))
+            .where("parts > 1"))
+
+
+def near_links(sets: DataFrame, docs: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """Columns a and b of every node (distinct set) that is linked to a smaller one, directly or through others:
+    the node, and the smallest node that it can reach.
 
-    ``rows`` holds the buckets (bands) of each node. A bucket of m members has m^2 / 2 pairs, and most are not
-    needed in a large group of copies. While many pairs are left, each round compares the members of a bucket
-    with one of them and joins what is similar; only pairs of unconnected nodes then go on. When few are left,
-    all of them are compared, so no link is lost.
+    A bucket (band value) of m members has m^2 / 2 pairs, and most are not needed in a large group of copies. As
+    long as that settles most of the pairs left, each round compares the members of a bucket with one of them and
+    joins what is similar; only pairs of unconnected nodes then go on. At last all of those are compared, so no
+    link is lost.
     """
-    spark = rows.sparkSession
-    rows = rows.withColumn("part", F.col("node"))
-    links = spark.createDataFrame([], "a long, b long")
-    parts = links
+    spark = sets.sparkSession
+    rows = sets.select("node", "n", F.col("sketch")[0].alias("s1"), F.col("sketch")[1].alias("s2"),
+                       F.explode("bands").alias("bucket"), F.col("node").alias("part"))
+    links = parts = spark.createDataFrame([], "a long, b long")
+    full, before = None, float("inf")
     for turn in range(PIVOT_ROUNDS + 1):
-        sizes = (rows.groupBy("bucket", "part").agg(F.count("*").alias("m")).groupBy("bucket")
-                 .agg(F.max_by("part", "m").alias("largest"), F.sum("m").alias("all"),
-                      F.sum(F.col("m").cast("double") * F.col("m")).alias("within"), F.count("*").alias("parts"))
-                 .where("parts > 1"))
-        sizes = stored(spark, sizes, "open-buckets")
-        rows = stored(spark, rows.join(sizes.select("bucket"), "bucket", "left_semi"), "bucket-rows")
-        left, total = sizes.agg(F.sum((F.col("all").cast("double") * F.col("all") - F.col("within")) / 2),
-                                F.sum("all")).first()
+        buckets = stored(spark, open_buckets(rows), "open-buckets")
+        rows = stored(spark, rows.join(buckets.select("bucket"), "bucket", "left_semi"), "bucket-rows")
+        left, total = buckets.agg(F.sum("left"), F.sum("rows")).first()
         if not total:
             break
-        last = turn == PIVOT_ROUNDS or left <= PAIRS_PER_ROW * total
-        pairs = remaining_pairs(rows, sizes.select("bucket", "largest"), percent) if last \
+        if full is None:
+            full = sets_of(rows.select("node").distinct(), sets.select("node", "key", "version"), docs,
+                           words_per_shingle)
+        last = turn == PIVOT_ROUNDS or left <= PAIRS_PER_ROW * total or left > before / 2
+        before = left
+        pairs = remaining_pairs(rows, buckets.select("bucket", "largest"), percent) if last \
             else pivot_pairs(rows, turn, percent)
-        found = similar_pairs(pairs, texts, words_per_shingle, percent)
-        links = stored(spark, links.unionByName(found), "similar-pairs")
+        links = stored(spark, links.unionByName(similar_pairs(pairs, full, percent)), "similar-pairs")
         parts = connected_components(links)
         if last:
             break
-        rows = rows.drop("part").join(parts.withColumnsRenamed({"a": "node", "b": "root"}), "node", "left").select(
-            "node", "n", "bucket", F.coalesce("root", "node").alias("part"))
+        rows = rows.drop("part").join(parts, F.col("node") == F.col("a"), "left").select(
+            "node", "n", "s1", "s2", "bucket", F.coalesce("b", "node").alias("part"))
     return parts
 
 
@@ -211,10 +233,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     .select("key", "version", "s.*"), "signatures")
     sets = stored(spark, signed.where("set_id IS NOT NULL").groupBy(F.col("set_id").alias("node")).agg(
         F.min("key").alias("key"), F.coalesce(F.min_by("version", "key"), F.min("version")).alias("version"),
-        F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), "distinct-sets")
-    rows = sets.select("node", "n", F.explode("bands").alias("bucket"))
-    texts = SetTexts(docs, sets.select("node", "key", "version"))
-    parts = near_links(rows, texts, words_per_shingle, percent)
+        *[F.first(c).alias(name) for c, name in (("n_shingles", "n"), ("sketch", "sketch"), ("bands", "bands"))]),
+        "distinct-sets")
+    parts = near_links(sets, docs, words_per_shingle, percent)
     roots = stored(spark, sets.join(parts, F.col("node") == F.col("a"), "left").select(
         "node", "key", F.coalesce("b", "node").alias("root")), "components")
     names = stored(spark, roots.groupBy("root").agg(F.min("key").alias("component_id")), "component-names")
