@@ -6,13 +6,14 @@ combining marks dropped; upper case; trim; every whitespace run collapsed to one
 Spark has no Unicode normalisation function, so the decomposition is compiled, at import time,
 into a ``translate`` table (one character to one character or to nothing) plus a
 text of one-to-many replacements. Both are derived from :mod:`unicodedata` for every character
-that has a decomposition.
+that has a decomposition, but for Hangul syllables: these are split into their letters by arithmetic.
 """
 
 from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,8 +29,7 @@ def _build_tables() -> tuple[str, str, dict[str, str]]:
     changed = {}
     for cp in range(0x80, sys.maxunicode + 1):
         ch = chr(cp)
-        # Hangul syllables decompose by rule and have no entry of their own.
-        if unicodedata.decomposition(ch) or 0xAC00 <= cp <= 0xD7A3:
+        if unicodedata.decomposition(ch):
             folded = _strip_marks(ch)
             if folded != ch:
                 changed[ch] = folded
@@ -61,39 +61,65 @@ def _char_class(chars) -> str:
 COMBINING_CLASS = _char_class(chr(cp) for cp in range(sys.maxunicode + 1)
                               if unicodedata.combining(chr(cp)))
 WHITESPACE_CLASS = _char_class(chr(cp) for cp in range(0x3001) if chr(cp).isspace())
-_EXPANSION_CLASS = _char_class(_EXPANSIONS)
+# Hangul syllables are numbered by first letter, vowel and last letter; the last one may be missing.
+HANGUL_FIRST = 0xAC00
+LEADS = "".join(map(chr, range(0x1100, 0x1113)))
+VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
+TAILS = "".join(map(chr, range(0x11A8, 0x11C3)))
+HANGUL_CLASS = "[\\x{AC00}-\\x{D7A3}]"
+_EXPANSION_CLASS = f"[{_char_class(_EXPANSIONS)[1:-1]}{HANGUL_CLASS[1:-1]}]"
 
 
 # Whitespace among ASCII characters as Python defines it.
 ASCII_WHITESPACE_CLASS = r"[\x09-\x0D\x1C-\x20]"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _hangul_letters(syllable: Column) -> Column:
+    def letters(n: Column) -> Column:
+        tail = n % (len(TAILS) + 1)
+        vowel = F.floor(n / (len(TAILS) + 1)).cast("int") % len(VOWELS)
+        lead = F.floor(n / ((len(TAILS) + 1) * len(VOWELS))).cast("int")
+        return F.concat(F.substr(F.lit(LEADS), lead + 1, F.lit(1)), F.substr(F.lit(VOWELS), vowel + 1, F.lit(1)),
+                        F.when(tail > 0, F.substr(F.lit(TAILS), tail, F.lit(1))).otherwise(""))
+
+    return _let(F.ascii(syllable) - HANGUL_FIRST, letters)
+
+
+def _expand(piece: Column) -> Column:
+    """The letters that a character with a one-to-many fold stands for."""
+    entry = F.substr(F.lit(_EXPANSION_TEXT), F.instr(F.lit(_EXPANSION_TEXT), piece) + 1, F.lit(32))
+    return (F.when(piece.rlike(f"^{HANGUL_CLASS}$"), _hangul_letters(piece))
+            .when(piece.rlike(f"^{_EXPANSION_CLASS}$"), F.substring_index(entry, REPLACEMENT_CHARACTER, 1))
+            .otherwise(piece))
+
+
+def _unicode_fold(raw: Column) -> Column:
+    # One-to-many folds: isolate each such character as its own piece, then look it up.
+    c = _let(F.translate(raw, _TRANSLATE_FROM, _TRANSLATE_TO), lambda t: F.when(
+        t.rlike(_EXPANSION_CLASS),
+        F.array_join(F.transform(F.split(t, f"(?<={_EXPANSION_CLASS})|(?={_EXPANSION_CLASS})"), _expand), ""))
+        .otherwise(t))
+    # Precomposed accented letters were already mapped by the table; the long combining-mark
+    # class only runs on text that still holds a mark.
+    c = _let(c, lambda t: F.when(t.rlike(r"\p{M}"), F.regexp_replace(t, COMBINING_CLASS, "")).otherwise(t))
+    return F.trim(F.regexp_replace(F.upper(c), WHITESPACE_CLASS + "+", " "))
+
+
 def fold_text(col: Column | str) -> Column:
     """Folded form of a text column used for every label comparison.
 
     Text made only of ASCII characters (nearly all cells) takes a short path of upper-casing
-    and whitespace collapsing; the full Unicode fold runs only for the rest. Each step of the
-    full fold consumes the previous one at most once or in a short guard, so the expression
-    stays linear in size.
+    and whitespace collapsing; the full Unicode fold runs only for the rest. Each step is computed
+    once and each table stands in the plan once.
     """
     raw = F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(""))
     ascii_only = F.trim(F.regexp_replace(F.upper(raw), ASCII_WHITESPACE_CLASS + "+", " "))
-    c = F.translate(raw, _TRANSLATE_FROM, _TRANSLATE_TO)
-    # One-to-many folds: isolate each such character as its own piece, then look it up.
-    pieces = F.split(c, f"(?<={_EXPANSION_CLASS})|(?={_EXPANSION_CLASS})")
-
-    def expand(piece: Column) -> Column:
-        entry = F.substr(F.lit(_EXPANSION_TEXT), F.instr(F.lit(_EXPANSION_TEXT), piece) + 1, F.lit(32))
-        return F.when(piece.rlike(f"^{_EXPANSION_CLASS}$"),
-                      F.substring_index(entry, REPLACEMENT_CHARACTER, 1)).otherwise(piece)
-
-    expanded = F.array_join(F.transform(pieces, expand), "")
-    c = F.when(c.rlike(_EXPANSION_CLASS), expanded).otherwise(c)
-    # Precomposed accented letters were already mapped by the table; the long combining-mark
-    # class only runs on text that still holds a mark.
-    c = F.upper(F.when(c.rlike(r"\p{M}"), F.regexp_replace(c, COMBINING_CLASS, "")).otherwise(c))
-    c = F.trim(F.regexp_replace(c, WHITESPACE_CLASS + "+", " "))
-    return F.when(raw.rlike(r"[^\x00-\x7F]"), c).otherwise(ascii_only)
+    return F.when(raw.rlike(r"[^\x00-\x7F]"), _unicode_fold(raw)).otherwise(ascii_only)
 
 
 def strip_unicode(col: Column) -> Column:

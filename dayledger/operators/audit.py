@@ -8,8 +8,7 @@ cannot be read gives an error line.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +27,10 @@ def sheet_evidence(sample: DataFrame, cells: DataFrame, rows: int = profile.EVID
     """Top-left ``rows`` x ``cols`` cells of each sampled sheet, one line per row."""
     wanted = (sample.where(F.col("source_ext") != "pdf")
               .select(*SAMPLE_KEY, "file_id", "source_file", "source_sheet"))
-    block = (cells.select("file_id", "sheet_idx", "source_sheet", "r", "c", "text").distinct()
+    # The sample is small, so cells of other files are left out before anything is shuffled.
+    block = (cells.select("file_id", "sheet_idx", "source_sheet", "r", "c", "text")
              .join(wanted.select("file_id", F.col("source_sheet").alias("_want")).distinct(),
-                   "file_id", "inner"))
+                   "file_id", "inner").distinct())
     # The named sheet if the file has it, else the file's first sheet.
     choice = (block.groupBy("file_id", "_want")
               .agg(F.coalesce(F.min(F.when(F.col("source_sheet") == F.col("_want"),
@@ -55,11 +55,10 @@ def document_evidence(sample: DataFrame, pages: DataFrame,
     """Lines of each sampled PDF report that hold a label read by the extraction, by page and line."""
     wanted = (sample.where(F.col("source_ext") == "pdf")
               .select(*SAMPLE_KEY, "file_id", "source_file"))
-    lines = (pages.select("file_id", "page_no", "text").distinct()
-             .join(wanted.select("file_id"), "file_id", "left_semi")
+    lines = (pages.select("file_id", "page_no", "text")
+             .join(wanted.select("file_id"), "file_id", "left_semi").distinct()
              .select("file_id", "page_no", F.posexplode(F.split("text", "\n")).alias("line_no", "line")))
-    folded = fold_text("line")
-    hits = lines.where(reduce(or_, [folded.contains(label) for label in labels]))
+    hits = lines.where(fold_text("line").rlike("|".join(map(re.escape, labels))))
     return (wanted.join(hits, "file_id")
             .select(*SAMPLE_KEY, "source_file", F.lit("document").alias("evidence"), "page_no",
                     "line_no", F.trim("line").alias("line")))

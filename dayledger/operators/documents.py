@@ -58,10 +58,9 @@ def document_product(doc: F.Column | None = None,
 
 
 def date_text_after(doc: F.Column, label: str) -> F.Column:
-    """The first short date anywhere after the first occurrence of ``label``, as text (null
-    when there is none)."""
-    return F.nullif(F.regexp_extract(doc, "(?s)" + label + ".*?" + profile.DOC_DATE, 1),
-                    F.lit(""))
+    """The short date at the first place where one follows ``label`` with only white space between, as
+    text (null when there is none)."""
+    return F.nullif(F.regexp_extract(doc, label + r"\s+" + profile.DOC_DATE, 1), F.lit(""))
 
 
 def with_date_texts(docs: DataFrame, end_label: str = profile.DOC_END_LABEL,

@@ -31,7 +31,7 @@ def _amount(pattern: str, idx: int) -> str:
 
 
 def _date_after(label: str) -> str:
-    found = f"regexp_extract(doc, '{label}.*?([0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2,4}})', 1)"
+    found = f"regexp_extract(doc, '{label}\\s+([0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2,4}})', 1)"
     return text_date_sql(f"nullif({found}, '')")
 
 

@@ -19,6 +19,7 @@ from dayledger.operators.consolidation import consolidate, publishable
 from dayledger.operators.dashboard import dashboard_document
 from dayledger.operators.ingest import (changed_files, distinct_stored, refresh_actions, refresh_report,
                                         scan_reports, scope_reports)
+from dayledger.operators.ledger import DayLedger, RecordStore
 from dayledger.operators.screening import assign_status, attach_stations
 from dayledger.plans.documents import DOCUMENT_RECORDS_SQL
 from dayledger.plans.ingest import _DISTINCT_STORED, CHANGED_FILES_SQL, SCAN_CTE
@@ -66,28 +67,28 @@ def rebuild_daily_from_reports(spark: SparkSession, folder: str,
     return daily.select(*DAILY_COLUMNS)
 
 
-def _upsert(spark: SparkSession, a: Archive, files: DataFrame, rebuild: bool,
-            parsed_at) -> tuple[DataFrame, DataFrame]:
-    """Extract the changed files among ``files`` and write the new record store and manifest.
-
-    Returns the stored record store and manifest.
-    """
-    changed = stored(spark, changed_files(files, a.manifest, rebuild), "changed-files")
+def _refresh_store(spark: SparkSession, a: Archive, store: RecordStore, files: DataFrame, gone: DataFrame,
+                   rebuild: bool, parsed_at) -> tuple[DataFrame, DataFrame]:
+    """Extract the changed files among ``files`` into the store; gives the new records and those let go."""
+    changed = stored(spark, changed_files(files, store.current_manifest(), rebuild), "changed-files")
     fresh = stored(spark, ops.extract_reports(changed, a.sheet_cells, a.document_pages,
                                               a.decode_failures), "fresh-records")
-    store = ops.upsert_file_records(distinct_stored(a.stored_records), changed, fresh)
-    manifest = ops.manifest_after(a.manifest, changed, fresh, parsed_at)
-    return (spark.read.parquet(write_table(store, new_table_path(spark, "records"))),
-            spark.read.parquet(write_table(manifest, new_table_path(spark, "manifest"))))
+    return fresh, store.replace_files(changed, gone, fresh, parsed_at)
 
 
 def upsert_file_records(spark: SparkSession, folder: str, rebuild: bool = False,
-                        parsed_at: str = "2026-07-02 01:30:00") -> DataFrame:
-    """Re-extract new, changed and previously failed files, replace all their stored records
-    and write a new record store and manifest; returns the new record store."""
+                        parsed_at: str = "2026-07-02 01:30:00", state: str | None = None) -> DataFrame:
+    """Re-extract new, changed and previously failed files, replace all their stored records and keep the
+    manifest in step; returns the records of all files.
+
+    ``state`` is the folder of a record store from an earlier run, of which only the buckets of changed files are
+    written. Without it, a new store is made from the archive's stored records.
+    """
     a = Archive(spark, folder)
-    store, _ = _upsert(spark, a, scan_reports(a.report_files), rebuild, parsed_at)
-    return store
+    store = RecordStore(spark, state or new_table_path(spark, "record-store"), a.stored_records, a.manifest)
+    files = scan_reports(a.report_files)
+    _refresh_store(spark, a, store, files, files.limit(0), rebuild, parsed_at)
+    return store.records.read()
 
 
 def build_dashboard_document(spark: SparkSession, folder: str,
@@ -103,7 +104,12 @@ def build_dashboard_document(spark: SparkSession, folder: str,
 
 def _dashboard(spark: SparkSession, a: Archive, screened: DataFrame, as_of, generated_at,
                out_dir) -> DataFrame:
-    clean = stored(spark, publishable(consolidate(screened, a.products)), "clean-daily")
+    return _daily_dashboard(spark, a, consolidate(screened, a.products), as_of, generated_at, out_dir)
+
+
+def _daily_dashboard(spark: SparkSession, a: Archive, daily: DataFrame, as_of, generated_at,
+                     out_dir) -> DataFrame:
+    clean = stored(spark, publishable(daily), "clean-daily")
     doc = stored(spark, dashboard_document(clean, a.products,
                                            generated_at or default_stamp(as_of)), "dashboard")
     write_dashboard_json(doc.orderBy(F.col("position").asc_nulls_last(), "station_id"),
@@ -114,15 +120,25 @@ def _dashboard(spark: SparkSession, a: Archive, screened: DataFrame, as_of, gene
 def incremental_refresh(spark: SparkSession, folder: str,
                         as_of: dt.date | str = profile.DEFAULT_AS_OF,
                         recent: int = profile.RECENT_FOLDERS, generated_at: str | None = None,
-                        out_dir: str | None = None) -> DataFrame:
-    """Nightly refresh: rescan the most recent month folders of each station, re-extract new
-    or changed files, upsert the record store, re-consolidate every stored record and rebuild
-    the KPI document, which is returned."""
+                        out_dir: str | None = None, state: str | None = None) -> DataFrame:
+    """Nightly refresh: rescan the most recent month folders of each station, re-extract new or changed files,
+    forget deleted ones, bring the daily table up to date and rebuild the KPI document, which is returned.
+
+    ``state`` is the folder that an earlier run kept its records and daily table in. From the second run on, only
+    days with records of changed or deleted files are consolidated again.
+    """
     a = Archive(spark, folder)
-    files = scope_reports(scan_reports(a.report_files), recent)
-    store, _ = _upsert(spark, a, files, False, f"{as_of} 01:30:00")
-    screened = assign_status(attach_stations(store, a.report_files), as_of)
-    return _dashboard(spark, a, screened, as_of, generated_at, out_dir)
+    state = state or new_table_path(spark, "nightly-state")
+    store = RecordStore(spark, f"{state}/store", a.stored_records, a.manifest)
+    ledger = DayLedger(spark, f"{state}/ledger", store.records.schema)
+    files = scan_reports(a.report_files)
+    gone = stored(spark, store.current_manifest().join(files, "file_id", "left_anti").select("file_id"), "gone-files")
+    fresh, replaced = _refresh_store(spark, a, store, scope_reports(files, recent), gone, False, f"{as_of} 01:30:00")
+    if ledger.daily.version() is None:
+        ledger.update(store.records.read(), None, a.report_files, a.products)
+    else:
+        ledger.update(fresh, replaced, a.report_files, a.products)
+    return _daily_dashboard(spark, a, ledger.current(as_of), as_of, generated_at, out_dir)
 
 
 def refresh_record_store(spark: SparkSession, folder: str, state: str | None = None,

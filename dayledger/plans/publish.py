@@ -15,21 +15,15 @@ from dayledger.operators.quality import anomaly_report
 from dayledger.plans import metrics
 from dayledger.plans.common import daily_table, screened_records
 from dayledger.plans.sql import DAILY_CTE
-from dayledger.schemas import DAY_KEY
+from dayledger.schemas import DAILY_COLUMNS, DAY_KEY, daily_schema
 from dayledger.session import new_table_path
 from dayledger.sources.archive import Archive
-from dayledger.sources.outputs import (read_daily_csv, stored, write_anomalies_csv, write_daily_csv,
+from dayledger.sources.outputs import (JSON_EXTRA, read_daily_csv, stored, write_anomalies_csv, write_daily_csv,
                                        write_daily_json)
 
-# Columns of the published daily rows the job returns, read back from the JSON copy.
+# Columns of the published daily rows, as the JSON copy holds them.
 PUBLISHED_SCHEMA = T.StructType([
-    T.StructField("station_id", T.LongType()),
-    T.StructField("product", T.StringType()),
-    T.StructField("date", T.DateType()),
-    T.StructField("volume", T.DoubleType()),
-    T.StructField("revenue", T.DoubleType()),
-    T.StructField("flags", T.StringType()),
-    T.StructField("source_file", T.StringType()),
+    *daily_schema(),
     T.StructField("folder_ym", T.StringType()),
     T.StructField("folder_day", T.IntegerType()),
     T.StructField("mtime", T.TimestampType()),
@@ -65,8 +59,7 @@ def write_daily_outputs(spark: SparkSession, folder: str,
 
 
 WRITE_DAILY_OUTPUTS_SQL = f"""WITH {DAILY_CTE}
-SELECT station_id, product, date, volume, revenue, flags, source_file, folder_ym, folder_day,
-  mtime
+SELECT {", ".join([*DAILY_COLUMNS, *JSON_EXTRA])}
 FROM daily_all"""
 
 

@@ -1,88 +1,37 @@
 """Structured Streaming form of consolidation: stored records arrive as files, and the daily
 table is kept equal to a batch consolidation of everything received so far.
 
-Each micro-batch
+Each micro-batch adds its records to a ledger that is divided by day, and consolidates the days they
+belong to again from every record of these days. Only the buckets of these days are read and written. A
+replayed batch finds its version of the ledger finished and changes nothing.
 
-1. appends its records to the job's record store (one folder per batch id; a replayed batch uses what
-   a finished write left there, and writes again if there is none);
-2. finds the day keys (station, product, date) its candidate records touch;
-3. re-consolidates only those keys from every stored record carrying them, and
-4. writes the next version of the daily table: the previous version without the touched keys,
-   plus the re-consolidated rows.
-
-Only the touched days are consolidated again; finding their history reads the key columns of all
-records. No watermark is used: a correction may arrive months after its day, and
-it must still replace the day's row. Edits and deletions of already received files are not a
-stream event; they go through the incremental refresh, which rewrites the record store.
+No watermark is used: a correction may arrive months after its day, and it must still replace the day's row.
+Edits and deletions of already received files are not a stream event; they go through the incremental refresh.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dayledger import profile
-from dayledger.operators.consolidation import consolidate
-from dayledger.operators.joins import null_safe_join
-from dayledger.operators.screening import assign_status, attach_stations
-from dayledger.schemas import DAILY_COLUMNS, DAY_KEY, RECORD_COLUMNS
-
-
-def _finished_attempts(spark: SparkSession, folder: str, batches: str = "*/") -> list[str]:
-    """The folders below ``folder`` that a write ran to its end in."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{batches}attempt-*/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    return [f.getPath().getParent().toString() for f in found or []]
-
-
-def _finished(spark: SparkSession, path: str) -> str | None:
-    """The attempt at writing ``path`` that ran to its end, or None."""
-    return next(iter(_finished_attempts(spark, path, "")), None)
-
-
-def _write_once(df: DataFrame, path: str) -> str:
-    """Write ``df`` below ``path`` unless an earlier run of the same batch finished that; returns where
-    the rows are. What an interrupted run left half-written is never read."""
-    spark = df.sparkSession
-    done = _finished(spark, path)
-    if done is None:
-        done = f"{path}/attempt-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(done)
-    return done
-
-
-def _version(state_dir: str, batch_id: int) -> str:
-    return f"{state_dir}/daily/v-{batch_id:012d}"
+from dayledger.operators.ledger import DayLedger
+from dayledger.schemas import DAILY_COLUMNS, RECORD_COLUMNS
+from dayledger.sources.outputs import stored
 
 
 def consolidate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str,
-                      report_files: DataFrame, products: DataFrame,
-                      as_of: dt.date | str = profile.DEFAULT_AS_OF) -> None:
-    """Fold one micro-batch of stored records into the record store and the daily table."""
-    records_dir = f"{state_dir}/records"
-    own = _write_once(batch.select(*RECORD_COLUMNS), f"{records_dir}/batch-{batch_id:012d}")
-    batch_records = spark.read.parquet(own)
-    touched = (assign_status(attach_stations(batch_records, report_files), as_of)
-               .where(F.col("status") == "candidate").select(*DAY_KEY).distinct())
-    # Only finished attempts count: an interrupted one may hold some of a batch's rows.
-    everything = spark.read.parquet(*_finished_attempts(spark, records_dir))
-    history = null_safe_join(attach_stations(everything, report_files), touched, DAY_KEY,
-                             "left_semi")
-    fresh = consolidate(assign_status(history, as_of), products).select(*DAILY_COLUMNS)
-    if batch_id > 0:
-        previous = spark.read.parquet(_finished(spark, _version(state_dir, batch_id - 1)))
-        kept = null_safe_join(previous, touched, DAY_KEY, "left_anti")
-        fresh = kept.select(*DAILY_COLUMNS).unionByName(fresh)
-    _write_once(fresh, _version(state_dir, batch_id))
+                      report_files: DataFrame, products: DataFrame) -> None:
+    """Fold one micro-batch of stored records into the ledger."""
+    records = batch.select(*RECORD_COLUMNS)
+    ledger = DayLedger(spark, state_dir, records.schema)
+    ledger.update(stored(spark, records, "arrived-records"), None, report_files, products, batch_id)
 
 
 def start_record_stream(spark: SparkSession, source: str, state_dir: str,
                         report_files: DataFrame, products: DataFrame, record_schema,
-                        as_of: dt.date | str = profile.DEFAULT_AS_OF,
                         files_per_batch: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Consolidate stored-record files arriving under ``source`` (a folder or glob).
@@ -97,19 +46,13 @@ def start_record_stream(spark: SparkSession, source: str, state_dir: str,
     stream = reader.parquet(source)
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: consolidate_batch(spark, df, bid, state_dir,
-                                                              report_files, products, as_of))
+                                                              report_files, products))
               .option("checkpointLocation", f"{state_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def current_daily(spark: SparkSession, state_dir: str, query: StreamingQuery) -> DataFrame:
-    """The daily table as of the query's last completed batch."""
-    progress = query.lastProgress or {}
-    batch_id = progress.get("batchId")
-    last = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-    if last:
-        batch_id = max(p["batchId"] for p in last)
-    if batch_id is None:
-        raise ValueError("the stream has not completed a batch yet")
-    return spark.read.parquet(_finished(spark, _version(state_dir, batch_id)))
+def current_daily(spark: SparkSession, state_dir: str, record_schema,
+                  as_of: dt.date | str = profile.DEFAULT_AS_OF) -> DataFrame:
+    """The daily table after the last completed batch."""
+    return DayLedger(spark, state_dir, record_schema).current(as_of).select(*DAILY_COLUMNS)

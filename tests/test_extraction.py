@@ -97,7 +97,8 @@ def test_document_record(spark):
     r = doc_records(spark, [(1, REPORT_PAGES), (2, list(reversed(REPORT_PAGES)))])
     assert set(r) == {1, 2}
     one = r[1]
-    assert one.date == dt.date(2025, 8, 11) and one.product == "GLP"
+    # The colon after the end label rules its date out, so the start date counts.
+    assert one.date == dt.date(2025, 8, 10) and one.product == "GLP"
     assert (one.volume, one.revenue, one.price) == (6492.725, 860935.39, 137.48)
     assert (one.volume_neto, one.revenue_neto) == (6400.0, 850000.0)
     assert (one.pay_efectivo_vol, one.pay_efectivo_rev) == (1000.5, 137000.0)
@@ -114,6 +115,19 @@ def test_document_fallback_and_start_date(spark):
     assert (r[1].volume, r[1].revenue) == (1234.5, 2500.75)
 
 
+@pytest.mark.parametrize("text,day", [
+    ("Hora de inicio 10/8/25 06:00\nHora de finalización\n 11/08/25 05:59", dt.date(2025, 8, 11)),
+    ("Hora de finalización: 11/08/25\nHora de inicio 10/8/25", dt.date(2025, 8, 10)),
+    ("finalización del turno 9/8/25\nfinalización 11/08/25\nHora de inicio 10/8/25", dt.date(2025, 8, 11)),
+    ("finalización 41/08/25\nHora de inicio 10/8/25", dt.date(2025, 8, 10)),
+    ("finalización: 11/08/25", None),
+])
+def test_document_date_follows_its_label(spark, text, day):
+    pages = spark.createDataFrame([(1, 0, text)], "file_id long, page_no int, text string")
+    found = documents.document_dates(documents.document_text(pages)).collect()
+    assert [r.date for r in found] == ([day] if day else [])
+
+
 @pytest.mark.parametrize("text,product", [
     ("PRODUCTO PRINCIPAL GLP gas natural", "GLP"), ("gnl", "GNV"), ("nada", "GLP"),
 ])

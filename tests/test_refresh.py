@@ -72,6 +72,18 @@ def test_incremental_refresh_document(spark, archive):
     assert all(len(v) == 12 for v in row.seasonality.values())
 
 
+def test_second_refresh_equals_a_first_one(spark, archive, tmp_path):
+    """A run on the state of an earlier day gives the document that a run from scratch gives, and writes few days."""
+    folder, _ = archive
+    state = f"{tmp_path}/state"
+    pipeline.incremental_refresh(spark, folder, as_of="2026-06-01", recent=1, state=state)
+    versions = len(os.listdir(f"{state}/ledger/daily/versions"))
+    later = pipeline.incremental_refresh(spark, folder, state=state)
+    assert len(os.listdir(f"{state}/ledger/daily/versions")) == versions + 1
+    whole = pipeline.incremental_refresh(spark, folder)
+    assert sorted(map(str, later.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_second_store_refresh_only_retries(spark, archive, tmp_path):
     """The state that one run leaves makes the next one keep every file but those that failed."""
     folder, a = archive

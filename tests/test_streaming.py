@@ -9,8 +9,8 @@ from sql_results import assert_same_rows, duck_for
 from dayledger.plans.sql import DAILY_CTE
 from dayledger.schemas import RECORD_COLUMNS
 from dayledger.sources.archive import Archive
-from dayledger.streaming.consolidate import (_finished, _version, consolidate_batch, current_daily,
-                                             start_record_stream)
+from dayledger.sources.buckets import LISTING
+from dayledger.streaming.consolidate import consolidate_batch, current_daily, start_record_stream
 
 
 def test_stream_equals_batch(spark, data_root):
@@ -28,7 +28,7 @@ def test_stream_equals_batch(spark, data_root):
                                 files_per_batch=1)
     query.awaitTermination()
     assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 3
-    assert_same_rows(current_daily(spark, state, query), duck_for(folder),
+    assert_same_rows(current_daily(spark, state, schema), duck_for(folder),
                      f"WITH {DAILY_CTE}\nSELECT * FROM daily")
 
 
@@ -37,10 +37,11 @@ def test_interrupted_batch_is_written_again(spark, data_root, tmp_path):
     a = Archive(spark, folder)
     records = a.stored_records.select(*RECORD_COLUMNS)
     # What a crash leaves behind: some rows of the batch, but no mark that the write ended.
-    half = tmp_path / "records" / "batch-000000000000" / "attempt-lost"
+    half = tmp_path / "records" / "data" / "lost" / "_bucket=700"
     records.limit(50).write.parquet(str(half))
-    (half / "_SUCCESS").unlink()
+    listing = tmp_path / "records" / "versions" / "v-000000000000" / "attempt-lost"
+    spark.createDataFrame([(700, "lost/_bucket=700")], LISTING).write.json(str(listing))
+    (listing / "_SUCCESS").unlink()
     for _ in range(2):  # the second run is a replay after success
         consolidate_batch(spark, records, 0, str(tmp_path), a.report_files, a.products)
-    daily = spark.read.parquet(_finished(spark, _version(str(tmp_path), 0)))
-    assert_same_rows(daily, duck_for(folder), f"WITH {DAILY_CTE}\nSELECT * FROM daily")
+    assert_same_rows(current_daily(spark, str(tmp_path), records.schema), duck_for(folder), f"WITH {DAILY_CTE}\nSELECT * FROM daily")
