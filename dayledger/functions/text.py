@@ -72,6 +72,7 @@ _EXPANSION_CLASS = f"[{_char_class(_EXPANSIONS)[1:-1]}{HANGUL_CLASS[1:-1]}]"
 
 # Whitespace among ASCII characters as Python defines it.
 ASCII_WHITESPACE_CLASS = r"[\x09-\x0D\x1C-\x20]"
+NOT_ASCII = r"[^\x00-\x7F]"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -98,14 +99,16 @@ def _expand(piece: Column) -> Column:
             .otherwise(piece))
 
 
-def _unicode_fold(raw: Column) -> Column:
+def _ascii_fold(c: Column) -> Column:
+    return F.trim(F.regexp_replace(F.upper(c), ASCII_WHITESPACE_CLASS + "+", " "))
+
+
+def _rare_fold(c: Column) -> Column:
+    """Fold what the one-to-one table leaves beyond ASCII."""
     # One-to-many folds: isolate each such character as its own piece, then look it up.
-    c = _let(F.translate(raw, _TRANSLATE_FROM, _TRANSLATE_TO), lambda t: F.when(
-        t.rlike(_EXPANSION_CLASS),
-        F.array_join(F.transform(F.split(t, f"(?<={_EXPANSION_CLASS})|(?={_EXPANSION_CLASS})"), _expand), ""))
-        .otherwise(t))
-    # Precomposed accented letters were already mapped by the table; the long combining-mark
-    # class only runs on text that still holds a mark.
+    c = F.when(c.rlike(_EXPANSION_CLASS), F.array_join(F.transform(
+        F.split(c, f"(?<={_EXPANSION_CLASS})|(?={_EXPANSION_CLASS})"), _expand), "")).otherwise(c)
+    # The long class of combining marks only runs on text that still holds a mark.
     c = _let(c, lambda t: F.when(t.rlike(r"\p{M}"), F.regexp_replace(t, COMBINING_CLASS, "")).otherwise(t))
     return F.trim(F.regexp_replace(F.upper(c), WHITESPACE_CLASS + "+", " "))
 
@@ -113,13 +116,14 @@ def _unicode_fold(raw: Column) -> Column:
 def fold_text(col: Column | str) -> Column:
     """Folded form of a text column used for every label comparison.
 
-    Text made only of ASCII characters (nearly all cells) takes a short path of upper-casing
-    and whitespace collapsing; the full Unicode fold runs only for the rest. Each step is computed
-    once and each table stands in the plan once.
+    Text made only of ASCII characters (nearly all cells) takes a short path of upper-casing and whitespace
+    collapsing. Accented letters go through one table first, after which most texts are ASCII too; only the
+    rest needs the full Unicode fold. Each step is computed once and each table stands in the plan once.
     """
     raw = F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(""))
-    ascii_only = F.trim(F.regexp_replace(F.upper(raw), ASCII_WHITESPACE_CLASS + "+", " "))
-    return F.when(raw.rlike(r"[^\x00-\x7F]"), _unicode_fold(raw)).otherwise(ascii_only)
+    plain = _let(F.translate(raw, _TRANSLATE_FROM, _TRANSLATE_TO),
+                 lambda t: F.when(t.rlike(NOT_ASCII), _rare_fold(t)).otherwise(_ascii_fold(t)))
+    return F.when(raw.rlike(NOT_ASCII), plain).otherwise(_ascii_fold(raw))
 
 
 def strip_unicode(col: Column) -> Column:
