@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ BANDS, BAND_VALUES = 24, 5
 SEED = 42
 WORDS_HELD = 1 << 20
 # Hashes permuted at a time.
-BLOCK = 1 << 12
+BLOCK = 1 << 10
 # Pairs of a bucket are compared one by one once fewer of them are left than this times the bucket rows.
 PAIRS_PER_ROW = 2
 PIVOT_ROUNDS = 8
@@ -50,11 +51,10 @@ class WordHashes(dict):
     """64-bit hashes of words, each computed once."""
 
     def __missing__(self, word: bytes) -> int:
-        import xxhash
-
         if len(self) >= WORDS_HELD:
             self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word, SEED)
+        value = xxhash.xxh64_intdigest(word, SEED)
+        self[word] = value = value - ((value >> 63) << 64)  # numpy takes signed numbers over faster
         return value
 
 
@@ -62,14 +62,15 @@ def shingle_set(text: str | None, known: WordHashes, n: int = SHINGLE_WORDS) ->
     """Sorted hashes of a text's distinct shingles of ``n`` words. Letters A-Z count as lower case, and ASCII
     white space separates words. A text of fewer words is one shingle, one without words has none."""
     words = (text or "").encode("utf-8", "replace").lower().split()
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(known.__getitem__, words), np.int64, len(words)).view(np.uint64)
     width = min(n, len(words))
     if not width:
         return hashes
     out = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
         out = scrambled(out * np.uint64(0x9E3779B97F4A7C15) + hashes[i:len(words) - width + 1 + i])
-    return np.unique(out)
+    out.sort()
+    return out[np.concatenate([[True], out[1:] != out[:-1]])]
 
 
 def signature_values(shingles: np.ndarray) -> np.ndarray:
@@ -96,8 +97,6 @@ def sketch(values: np.ndarray) -> np.ndarray:
 def signature(text: str | Column, words_per_shingle: int) -> Column:
     """``n_shingles``, ``set_id`` (a hash of the whole set), ``sketch`` and ``bands`` of a text; null but for the
     first where it has no words."""
-    import xxhash
-
     known = WordHashes()
 
     @F.pandas_udf("n_shingles long, set_id long, sketch array<long>, bands array<long>")
