@@ -48,21 +48,24 @@ def window_starts(turns: Column, budget: int, history: int) -> Column:
         lambda s: s.starts)
 
 
-def window_turns(history: int) -> Column:
+def window_turns(budget: int, history: int) -> Column:
     """For each of ``starts``, ``turns`` as written in that window and how many of them only give context:
-    the system turn, and the last turns before the window that fit ``history``."""
+    the system turn, and the last turns before the window that fit ``history`` and what the window's own
+    turns leave of the budget."""
     turns = F.col("turns")
     system = (turns[0].role == SYSTEM).cast("int")
+    free = budget - F.when(turns[0].role == SYSTEM, turns[0].total).otherwise(0)
     reach = history // MIN_TOKENS  # no more turns than this can fit
 
     def window(first: Column, i: Column) -> Column:
         end = F.coalesce(F.get("starts", i + 1), F.size(turns))
         since = F.greatest(first - reach, system)
         before = F.get(turns, first - 1).total
+        room = F.least(F.lit(history), free - (F.get(turns, end - 1).total - before))
         context = F.concat(
             F.slice(turns, 1, F.least(first, system)),
             F.filter(F.slice(turns, since + 1, F.greatest(first - since, F.lit(0))),
-                     lambda t: before - t.total + t.tokens <= history))
+                     lambda t: before - t.total + t.tokens <= room))
         return F.struct(F.size(context).alias("n_context"),
                         F.concat(context, F.slice(turns, first + 1, end - first)).alias("turns"))
 
@@ -92,7 +95,8 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
 
     Tokens are words, numbers and single marks. Turns are ordered by number, then role and text, nulls
     first; repeated rows are turns of their own; null roles and texts count as empty. A turn is never cut:
-    one that is longer than the budget gets a window of its own. Rows with a null conversation form one.
+    one that fills the budget beside the system turn gets a window without history, and only such a window
+    may exceed the budget. Rows with a null conversation form one.
     """
     rows = turns.select(
         F.col(conversation).alias("conv"), F.col(turn).alias("turn"),
@@ -107,7 +111,7 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
         escaped("said").alias("body")).alias("t"))
     whole = rows.groupBy("conv").agg(F.sort_array(F.collect_list("t")).alias("turns"))
     cut = whole.select("conv", "turns", window_starts(F.col("turns"), budget, history).alias("starts"))
-    windows = cut.select("conv", F.posexplode(window_turns(history)).alias("window", "w")).select(
+    windows = cut.select("conv", F.posexplode(window_turns(budget, history)).alias("window", "w")).select(
         "conv", "window", "w.*")
     written = F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(END))), "")
     return windows.select(F.col("conv").alias(conversation), "window", written.alias("text"), "n_context",

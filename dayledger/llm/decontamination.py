@@ -11,17 +11,22 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayledger.sources.outputs import stored
+
 ERROR_RATE = 0.08
 MIN_CHARS = 20
 BLOCK_CHARS = 1 << 24
 # Thai to Lao, Burmese, Khmer, and Chinese and Japanese: written without spaces between words.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff]")
+HIT = ("item_id", "distance", "start", "length")
 LEAKS = "array<struct<item_id: long, distance: int, start: int, length: int>>"
 
 
@@ -163,25 +168,32 @@ def item_blocks(items: DataFrame, key: str = "item_id", text: str = "text",
         yield block
 
 
-def leaks(text: str | Column, items: DataFrame, **options) -> Column:
-    """The leaked items of a text: an array of (item_id, distance, start, length), empty for null and
-    empty texts. Every document is searched whole, against all items.
+def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
+    """One row per document and item that its text holds: all columns of ``docs`` but the text, and ``leak``
+    (item_id, distance, start, length) in place of a column of that name. Null and empty texts hold none;
+    every text is searched whole, against all items.
 
-    A block of items goes to the tasks at a time, so their memory is bounded by ``block_chars``
-    however large the test set is. ``options`` are those of :func:`item_blocks`.
+    The documents are searched for one block of items after another, and the hits of each block are stored
+    before the next one is read, so neither the driver nor a task ever holds more than ``block_chars`` of a
+    test set (and the item that ends a block). ``options`` are those of :func:`item_blocks`.
     """
-    spark = items.sparkSession
+    spark = docs.sparkSession
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "leak")]
 
-    def search(block: list[Item]) -> Column:
+    def search(block: list[Item]) -> DataFrame:
         sent = spark.sparkContext.broadcast(block)
 
         @F.pandas_udf(LEAKS)
-        def find(texts: pd.Series) -> pd.Series:
-            index = PieceIndex(sent.value)
-            return texts.map(lambda t: [
-                dict(zip(("item_id", "distance", "start", "length"), x)) for x in index.leaks(t)])
+        def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            index = PieceIndex(sent.value)  # once in a task
+            for texts in batches:
+                yield texts.map(lambda t: [dict(zip(HIT, x)) for x in index.leaks(t)])
 
-        return find(text)
+        hits = stored(spark, docs.select(*others, F.explode(find(F.col(f"`{text}`"))).alias("leak")), "leaks")
+        sent.destroy()
+        return hits
 
     found = [search(block) for block in item_blocks(items, **options)]
-    return F.concat(*found) if found else F.array().cast(LEAKS)
+    if not found:
+        return docs.select(*others, F.explode(F.array().cast(LEAKS)).alias("leak"))
+    return reduce(DataFrame.unionByName, found)

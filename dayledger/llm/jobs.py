@@ -68,9 +68,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold an item of the benchmark, with its edit distance and place."""
-    docs = read_table(spark, folder, "documents")
-    leaks = decontamination.leaks("text", read_table(spark, folder, "benchmark"))
-    return docs.select("doc_id", F.inline(leaks))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return decontamination.find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id", "leak.*")
 
 
 def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,9 +33,10 @@ def line_hashes(docs: DataFrame, key: str, text: str, min_chars: int) -> DataFra
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                         min_chars: int = MIN_CHARS,
-                        min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``docs`` with repeated lines removed from ``text``, all other columns as they were, and two more
-    columns: ``n_lines`` before dropping and ``n_dropped``.
+                        min_documents: int = MIN_DOCUMENTS, counts: bool = True) -> DataFrame:
+    """``docs`` with repeated lines removed from ``text`` and all other columns as they were. With
+    ``counts``, ``n_lines`` before dropping and ``n_dropped`` come last and take the place of columns that
+    ``docs`` has under these names.
 
     A line of at least ``min_chars`` characters that at least ``min_documents`` documents hold stays
     only in the one with the largest key, each time it stands there. Null texts count as empty; an
@@ -45,11 +46,11 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     spark = docs.sparkSession
     hashes = stored(spark, line_hashes(docs, key, text, min_chars), "line-hashes")
     # The count of distinct documents combines (line, document) pairs before it groups by line, so a
-    # line that most documents share is counted in many tasks.
-    repeated = (hashes.groupBy("h1", "h2")
-                .agg(F.count_distinct(F.struct("doc")).alias("n"),
-                     F.max("doc").alias("keeper"))
-                .where(F.col("n") >= min_documents).drop("n"))
+    # line that most documents share is counted in many tasks. Its result is stored before the join, whose
+    # sides then have shuffles of their own, so that the rows of such a line can be split there too.
+    repeated = stored(spark, hashes.groupBy("h1", "h2")
+                      .agg(F.count_distinct(F.struct("doc")).alias("n"), F.max("doc").alias("keeper"))
+                      .where(F.col("n") >= min_documents).drop("n"), "repeated-lines")
     dropped = (hashes.join(repeated, ["h1", "h2"])
                .where(~F.col("doc").eqNullSafe(F.col("keeper")))
                .groupBy("doc", "version").agg(F.sort_array(F.collect_set("pos")).alias("gone")))
@@ -65,6 +66,6 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     joined = docs.alias("d").join(dropped.alias("g"), same, "left")
     out = {text: F.when(F.col("g.gone").isNull(), F.coalesce(F.col(f"d.{text}"), F.lit("")))
            .otherwise(F.array_join(kept, "\n"))}
-    return joined.select(*[out.get(c, F.col(f"d.`{c}`")).alias(c) for c in docs.columns],
-                         F.size(lines).alias("n_lines"),
-                         F.coalesce(F.size("g.gone"), F.lit(0)).alias("n_dropped"))
+    added = {"n_lines": F.size(lines), "n_dropped": F.coalesce(F.size("g.gone"), F.lit(0))} if counts else {}
+    return joined.select(*[out.get(c, F.col(f"d.`{c}`")).alias(c) for c in docs.columns if c not in added],
+                         *[column.alias(c) for c, column in added.items()])

@@ -72,23 +72,25 @@ class WordIds(dict):
 
 
 class TextEncoder:
-    """Encodes texts as the tokenizer file does, without special tokens: their names in a text are
-    ordinary text."""
+    """Encodes texts as the tokenizer library does, without adding special tokens. The name of one in a
+    text becomes its single id, so such a text is encoded whole."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+        names = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(names) or "(?!)")
         self.vocabulary = tokenizer.get_vocab_size()
         self.first = WordIds(tokenizer)
         self.words = WordIds(tokenizer, " ", self.first)
 
     def ids(self, text: str | None, end_id: int = END_ID) -> np.ndarray:
         """The ids of a text followed by ``end_id``; null counts as empty."""
-        first, *words = (text or "").split(" ")
+        text = text or ""
+        first, *words = text.split(" ")
         end = pack_ids([end_id])
-        if first and first[-1].isspace() and words:
+        if first and first[-1].isspace() and words or self.special.search(text):
             return self.whole(text, end)
         self.words.joined = False
         data = b"".join([self.first[first], *map(self.words.__getitem__, words), end])

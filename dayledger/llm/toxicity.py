@@ -1,6 +1,7 @@
 """Toxicity categories by a chain of linear classifiers.
 
-The categories are predicted in a fixed order. Each category has a logistic model over the words and
+The categories are predicted in a fixed order: first kinds of toxic text, then whether a text is toxic at
+all. The kinds are learned: labelled toxic texts that share telling words, in any language, are of one kind. Each category has a logistic model over the words and
 word beginnings of a text and over the probabilities of the categories before it. While fitting, those
 probabilities come from models that have not seen the text (out-of-fold), so a later model learns how
 far it can trust them on new texts.
@@ -8,6 +9,7 @@ far it can trust them on new texts.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -19,12 +21,8 @@ from pyspark.sql import functions as F
 from dayledger.llm.samples import fit_logistic, labelled_sample
 
 WORD = re.compile(r"[^\W\d_]+")
-
-# English words that mark two kinds of abuse. A text labelled toxic belongs to a kind if it holds one
-# of its words; the last category, toxic, is the label itself and covers every language.
-INSULT = ("clown", "dumb", "fool", "idiot", "loser", "moron", "stupid")
-CONTEMPT = ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless")
-CATEGORIES = ("insult", "contempt", "toxic")
+KINDS = 2
+CATEGORIES = (*(f"kind_{i + 1}" for i in range(KINDS)), "toxic")
 BEGINNINGS = (4, 5, 6)
 # A feature that fewer of the labelled texts hold says nothing about other texts.
 MIN_TEXTS = 6
@@ -37,10 +35,12 @@ def features(text: str | None) -> set[str]:
     return words | {w[:n] + "-" for w in words for n in BEGINNINGS if len(w) > n}
 
 
-def categories_of(text: str, toxic: int) -> tuple[int, int, int]:
-    words = set(WORD.findall(text.lower()))
-    return (int(toxic and not words.isdisjoint(INSULT)),
-            int(toxic and not words.isdisjoint(CONTEMPT)), int(toxic))
+def link_probability(link, found: set[str], earlier) -> float:
+    """What one link of the chain makes of a text's features and its earlier probabilities."""
+    weights, links, intercept = link
+    z = intercept + sum(weights[f] for f in found if f in weights)
+    z += sum(v * float(p) for v, p in zip(links, earlier))
+    return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
 @dataclass(frozen=True)
@@ -50,13 +50,9 @@ class ToxicityModel:
     chain: tuple[tuple[dict[str, float], tuple[float, ...], float], ...]
 
     def probabilities(self, found: set[str]) -> list[float]:
-        import math
-
         earlier: list[float] = []
-        for weights, links, intercept in self.chain:
-            z = intercept + sum(weights[f] for f in found if f in weights)
-            z += sum(v * p for v, p in zip(links, earlier))
-            earlier.append(1 / (1 + math.exp(-max(-30.0, min(30.0, z)))))
+        for link in self.chain:
+            earlier.append(link_probability(link, found, earlier))
         return earlier
 
 
@@ -93,29 +89,59 @@ def fit_one(found: list[set[str]], earlier, y, n_features: int):
             tuple(map(float, w[len(names):])), b)
 
 
-def fit_chain(texts: list[str], labels: list[tuple[int, ...]], folds: int = 3,
-              n_features: int = 1500) -> ToxicityModel:
-    """Fit one model per category, in order, with out-of-fold probabilities of the earlier ones."""
-    import numpy as np
-
+def known_features(texts: list[str]) -> list[set[str]]:
+    """The features of each text that enough of the texts hold."""
     found = [features(t) for t in texts]
     held = Counter(f for s in found for f in s)
-    found = [{f for f in s if held[f] >= MIN_TEXTS} for s in found]
-    y = np.array(labels)
-    earlier = np.zeros((len(texts), 0), np.float32)
-    fold = np.arange(len(texts)) % folds
+    return [{f for f in s if held[f] >= MIN_TEXTS} for s in found]
+
+
+def toxic_kinds(found: list[set[str]], toxic: list[int], n_features: int = 500, steps: int = 20):
+    """One column of 0 and 1 per kind of toxic text: k-means by cosine over the features that tell toxic
+    texts from others. The first centre is the text least like all others, each
+    further one the text least like the centres before it."""
+    import numpy as np
+
+    y = np.array(toxic)
+    kinds, rows = np.zeros((len(y), KINDS), int), np.flatnonzero(y)
+    if not len(rows) or len(rows) == len(y):
+        return kinds
+    at = {f: i for i, f in enumerate(telling_features(found, toxic, n_features))}
+    x = np.zeros((len(rows), len(at) + 1))
+    x[:, -1] = 1e-3  # texts without a telling feature are alike
+    for i, row in enumerate(rows):
+        x[i, [at[f] for f in found[row] if f in at]] = 1
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    centres = x[[np.argmin(x @ x.mean(axis=0))]]
+    while len(centres) < KINDS:
+        centres = np.vstack([centres, x[np.argmin((x @ centres.T).max(axis=1))]])
+    for _ in range(steps):
+        own = np.argmax(x @ centres.T, axis=1)
+        centres = np.array([x[own == k].mean(axis=0) if (own == k).any() else centres[k] for k in range(KINDS)])
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    kinds[rows, own] = 1
+    return kinds
+
+
+def fit_chain(found: list[set[str]], labels, folds: int = 3, n_features: int = 1500) -> ToxicityModel:
+    """Fit one model per category (a column of ``labels``), in order, with out-of-fold probabilities of the
+    earlier ones."""
+    import numpy as np
+
+    y = np.asarray(labels)
+    earlier = np.zeros((len(found), 0), np.float32)
+    fold = np.arange(len(found)) % folds
     chain = []
     for k in range(y.shape[1]):
         chain.append(fit_one(found, earlier, y[:, k], n_features))
         if k + 1 == y.shape[1]:
             break
-        unseen = np.zeros(len(texts), np.float32)
+        unseen = np.zeros(len(found), np.float32)
         for j in range(folds):
             train, test = np.flatnonzero(fold != j), np.flatnonzero(fold == j)
             if len(train) and len(test):
-                part = ToxicityModel((*chain[:-1], fit_one(
-                    [found[i] for i in train], earlier[train], y[train, k], n_features)))
-                unseen[test] = [part.probabilities(found[i])[-1] for i in test]
+                part = fit_one([found[i] for i in train], earlier[train], y[train, k], n_features)
+                unseen[test] = [link_probability(part, found[i], earlier[i]) for i in test]
         earlier = np.column_stack([earlier, unseen])
     return ToxicityModel(tuple(chain))
 
@@ -130,7 +156,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     # Alternating kinds keeps both in every fold.
     rows = [r for _, r in sorted(((i, r) for y in (0, 1) for i, r in enumerate(
         [r for r in rows if r[1] == y])), key=lambda p: p[0])]
-    return fit_chain([t for t, _ in rows], [categories_of(t, y) for t, y in rows])
+    found, toxic = known_features([t for t, _ in rows]), [int(y) for _, y in rows]
+    return fit_chain(found, [(*kinds, y) for kinds, y in zip(toxic_kinds(found, toxic).tolist(), toxic)])
 
 
 def toxicity(text: str | Column, model: ToxicityModel) -> Column:

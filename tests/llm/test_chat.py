@@ -67,3 +67,18 @@ def test_long_conversation_keeps_windows_small(spark):
     assert max(n for _, n in sizes) <= 100 // 5 and sum(n - context for context, n in sizes) == 6000
     read = chat.read_conversations(windows).first()
     assert [t.text for t in read.turns] == [f"turn {i}" for i in range(6000)]
+
+
+def test_long_turn_leaves_less_history(spark):
+    """Repeated turns take only what the window's own turns leave of the budget."""
+    sizes = [5] * 10 + [80] + [5] * 3 + [97] + [200, 5]  # words; each turn has three marks
+    rows = [(1, i, ("user", "assistant")[i % 2], "word " * n) for i, n in enumerate(sizes)]
+    windows = chat.format_conversations(turns(spark, rows), 100, 40).orderBy("window").collect()
+    own, used = 0, {}
+    for w in windows:
+        written = len(re.findall("word|<.turn.>", w.text)) + 2 * w.text.count(chat.TURN)
+        n = w.text.count(chat.END) - w.n_context
+        used[own] = w.n_context
+        assert written <= 100 or (n, w.n_context, sizes[own]) == (1, 0, 200)
+        own += n
+    assert own == len(sizes) and used[10] == 2 and used[14] == 0

@@ -117,6 +117,14 @@ def test_repeated_lines_match_brute_force(spark):
     assert lines.drop_repeated_lines(documents(spark, []).drop("n_lines")).count() == 0
 
 
+def test_counts_take_the_place_of_columns_with_their_names(spark):
+    docs = documents(spark, ["one\ntwo", None])
+    counted, plain = lines.drop_repeated_lines(docs), lines.drop_repeated_lines(docs, counts=False)
+    assert counted.columns == [c for c in docs.columns if c != "n_lines"] + ["n_lines", "n_dropped"]
+    assert sorted((r.doc_id, r.n_lines) for r in counted.collect()) == [(0, 2), (1, 1)]
+    assert plain.columns == docs.columns and {r.n_lines for r in plain.collect()} == {"own"}
+
+
 def test_repeated_lines_with_null_and_repeated_keys(spark):
     line = "the same long line stands in all of these documents"
     docs = spark.createDataFrame([(None, line), (1, line), (1, line), (2, line + "\nown"), (3, line),
@@ -143,6 +151,14 @@ def test_bit_parallel_distance(pattern, text):
     assert distance == edit_distance(pattern, text)
 
 
+def leaks_by_document(docs, items, **options):
+    """All documents with their leaks in order."""
+    found = {r.doc_id: [] for r in docs.collect()}
+    for r in decontamination.find_leaks(docs, items, **options).collect():
+        found[r.doc_id].append(tuple(r.leak))
+    return {i: sorted(hits) for i, hits in found.items()}
+
+
 def test_leaks_survive_edits(spark):
     rng = random.Random(9)
     item = "What is the name of the river that flows through the old town and past the mill twice?"
@@ -161,24 +177,24 @@ def test_leaks_survive_edits(spark):
                                    (6, "Another question that no document holds at all")],
                                   "item_id long, text string")
     docs = documents(spark, texts)
-    rows = docs.select("doc_id", decontamination.leaks("text", items).alias("l")).collect()
-    found = {r.doc_id: [(x.item_id, x.distance) for x in r.l] for r in rows}
+    leaks = leaks_by_document(docs, items)
+    found = {i: [hit[:2] for hit in hits] for i, hits in leaks.items()}
     for i, t in enumerate(texts):
         d = edit_distance(decontamination.plain(item), decontamination.plain(t))
         short = re.search(r"\bthe name\b", decontamination.plain(t))
         assert found[i] == [(1, d)] * (d <= budget) + [(5, 0)] * bool(short), (i, d)
-    place = rows[7].l[0]
-    assert decontamination.plain(texts[7])[place.start:place.start + place.length] == item.lower()
-    assert docs.select(decontamination.leaks("text", items.limit(0)).alias("l")).where("size(l) > 0").count() == 0
-    one_by_one = docs.select("doc_id", decontamination.leaks("text", items, block_chars=1).alias("l"))
-    assert {r.doc_id: [(x.item_id, x.distance) for x in r.l] for r in one_by_one.collect()} == found
+    _, _, start, length = leaks[7][0]
+    assert decontamination.plain(texts[7])[start:start + length] == item.lower()
+    assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
+    assert leaks_by_document(docs, items, block_chars=1) == leaks
+    clash = docs.withColumnRenamed("lang", "leak")
+    assert leaks_by_document(clash, items) == leaks
 
 
 def test_short_items_are_found_as_whole_words(spark):
     items = spark.createDataFrame([(1, "Who is Ada?"), (2, "art"), (3, "誰ですか")], "item_id long, text string")
     docs = documents(spark, ["So: who  is ada? She", "who is adam?", "a party of art", "party, start", "彼は誰ですかと"])
-    rows = docs.select("doc_id", decontamination.leaks("text", items).alias("l")).collect()
-    assert {r.doc_id: [tuple(x) for x in r.l] for r in rows} == {
+    assert leaks_by_document(docs, items) == {
         0: [(1, 0, 4, 11)], 1: [], 2: [(2, 0, 11, 3)], 3: [], 4: [(3, 0, 2, 4)]}
 
 
