@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dayledger.llm.shards import answer_by_shard
+from dayledger.llm.shards import answer_by_shard, matrix
 
 SHARD_ROWS = 1 << 15
 POSITIVES = 5
@@ -65,14 +65,6 @@ def best(scores: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
     return rows[np.lexsort((rows, -scores[rows]))]
 
 
-def matrix(vectors: pa.Array, size: int | None = None) -> np.ndarray:
-    """List vectors as rows; shorter ones are filled up with zeros."""
-    lengths = np.diff(vectors.offsets.to_numpy())
-    out = np.zeros((len(vectors), max(int(lengths.max(initial=0)), size or 0)), np.int64)
-    out[np.arange(out.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return out
-
-
 def packed_shard(rows: pa.Table) -> PackedVectors:
     return PackedVectors(rows["id"].to_numpy(), rows["label"].to_numpy(),
                          matrix(rows["vector"].combine_chunks()))

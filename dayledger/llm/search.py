@@ -10,14 +10,17 @@ essential ones are traversed for all rows, the others are looked up for rows tha
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dayledger.llm.shards import answer_by_shard, matrix
+
 SHARD_ROWS = 1 << 14
-BLOCK_QUERIES = 1 << 12
 PROBE = 8
 
 
@@ -60,6 +63,27 @@ def best_rows(postings: np.ndarray, rows: np.ndarray, ids: np.ndarray, query: np
     return ids[live][best], exact[best]
 
 
+class Shard:
+    """The index of some vectors: their values by dimension and by row."""
+
+    def __init__(self, vectors: pa.Table):
+        self.ids = vectors["id"].to_numpy()
+        self.rows = matrix(vectors["v"].combine_chunks())
+        self.postings = np.ascontiguousarray(self.rows.T.astype(np.float32))
+
+
+def ask(shard: Shard, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+    """The shard's best rows for each query."""
+    size = shard.rows.shape[1]
+    asked = matrix(queries["v"], size)[:, :size]  # further components would meet zeros
+    found = [(q, *best_rows(shard.postings, shard.rows, shard.ids, w, q, k))
+             for q, w in zip(queries["id"].to_pylist(), asked)]
+    yield pa.RecordBatch.from_pydict({
+        "query_id": np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]),
+        "id": np.concatenate([i for _, i, _ in found]),
+        "score": np.concatenate([s for _, _, s in found])})
+
+
 def whole_numbers(vector: str | Column, scale: int = 256) -> Column:
     """Each component x as floor(scale * x); null where the vector is null or has a null, infinite or
     NaN component."""
@@ -74,44 +98,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id",
     inner product: query_id, rank, the key and score.
 
     ``vector`` is an array of whole numbers whose products fit 64 bits; a shorter one counts as filled up
-    with zeros. Rows with a null key or vector take no part. Each shard of vectors meets each block of
-    queries in one group of bounded size. Repeated rows count once.
+    with zeros. Rows with a null key or vector take no part, and repeated rows count once. Every vector is
+    moved once, to its shard, whose index is built once and then asked by all queries as they stream by.
     """
     def taken(df: DataFrame) -> DataFrame:
-        return df.select(F.col(key).alias("id"), F.col(vector).alias("v")).where(
+        return df.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("v")).where(
             "id is not null and v is not null").dropDuplicates(["id", "v"])
 
-    shards = max(1, math.ceil(vectors.count() / SHARD_ROWS))
-    blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
-
-    def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n).cast("long"))).withColumn(
-            other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(m - 1).cast("long"))))
-
-    def search(rows, asked):
-        size = max([0, *map(len, rows.v), *map(len, asked.v)])
-        if not (len(rows) and len(asked) and size):
-            return pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
-
-        def matrix(vs):
-            out = np.zeros((len(vs), size), np.int64)
-            for i, v in enumerate(vs):
-                out[i, :len(v)] = v
-            return out
-
-        values, ids = matrix(rows.v), rows.id.to_numpy()
-        postings = np.ascontiguousarray(values.T.astype(np.float32))
-        found = [(q, *best_rows(postings, values, ids, w, q, k))
-                 for q, w in zip(asked.id, matrix(asked.v))]
-        return pd.DataFrame({
-            "query_id": np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]),
-            "id": np.concatenate([i for _, i, _ in found]),
-            "score": np.concatenate([s for _, _, s in found])})
-
-    found = (dealt(taken(vectors), "shard", shards, "block", blocks).groupBy("shard", "block")
-             .cogroup(dealt(taken(queries), "block", blocks, "shard", shards)
-                      .groupBy("shard", "block"))
-             .applyInPandas(search, "query_id long, id long, score long"))
+    found = answer_by_shard(taken(vectors), taken(queries), "id", SHARD_ROWS, Shard, partial(ask, k=k),
+                            "query_id long, id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(key), "score"))

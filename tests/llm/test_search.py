@@ -6,10 +6,9 @@ import pytest
 from dayledger.llm import search
 
 
-@pytest.mark.parametrize("shard_rows,block_queries", [(1 << 14, 1 << 12), (60, 7)])
-def test_top_k_matches_full_sort(spark, monkeypatch, shard_rows, block_queries):
+@pytest.mark.parametrize("shard_rows", [1 << 14, 60])
+def test_top_k_matches_full_sort(spark, monkeypatch, shard_rows):
     monkeypatch.setattr(search, "SHARD_ROWS", shard_rows)
-    monkeypatch.setattr(search, "BLOCK_QUERIES", block_queries)
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 12)) * (rng.random((400, 12)) < 0.7)
     vectors[100:220] = vectors[0]  # a common vector: many ties
