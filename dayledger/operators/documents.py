@@ -1,6 +1,6 @@
 """Label-anchored extraction of daily records from the text of PDF reports.
 
-A report's pages are joined in order and folded once (``document_text``); every later step is a
+A report's pages are folded one by one and joined in order (``document_text``); every later step is a
 column expression over that one folded string per file, so after the single shuffle that
 gathers a file's pages the whole chain runs as narrow, code-generated projections. Amounts are
 found by the labels printed before them, e.g. ``VENTAS BRUTAS 6,492.725 gls RD$ 860,935.39``.
@@ -29,15 +29,16 @@ def pair_pattern(label: str) -> str:
 
 
 def document_text(pages: DataFrame) -> DataFrame:
-    """One folded text per file: distinct pages joined by newline in ``page_no`` order.
+    """One folded text per file: its distinct pages in ``page_no`` order.
 
     Copies of a page are removed inside the per-file array, so the pages are shuffled once,
-    by file.
+    by file. Folding leaves no white space around a page and one space inside, so folded pages joined by a
+    space are the same text as the folded whole; pages without text add nothing.
     """
     per_file = pages.groupBy("file_id").agg(
         F.array_sort(F.array_distinct(F.collect_list(F.struct("page_no", "text")))).alias("p"))
-    raw = F.array_join(F.transform(F.col("p"), lambda x: F.coalesce(x["text"], F.lit(""))), "\n")
-    return per_file.select("file_id", fold_text(raw).alias("doc"))
+    folded = F.transform("p", lambda x: fold_text(x["text"]))
+    return per_file.select("file_id", F.array_join(F.filter(folded, lambda t: t != ""), " ").alias("doc"))
 
 
 def _contains_any(doc: F.Column, phrases: list[str]) -> F.Column:

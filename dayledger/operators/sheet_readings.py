@@ -1,10 +1,11 @@
 """Every sheet-level reading of a decoded workbook sheet in one pass.
 
-Cells are hash-partitioned by sheet once (in ``prepare_cells``), each sheet's cells are
-gathered into one array sorted row-major, and every lookup (phrase detection, date and price
-beside their labels, the total row, payment lines, inventory sales) is a higher-order function
-over that array. A sheet is bounded by its file, so no group grows with the archive, and the
-whole extraction costs one shuffle and one scan of the cell table however many lookups run.
+Cells are hash-partitioned by sheet once (in ``prepare_cells``) and gathered by row. Only rows that hold a
+label go on into the array of their sheet, sorted row-major, and every lookup (date and price beside their
+labels, the total row, payment lines, inventory sales) is a higher-order function over that array. Of the
+other rows, a sheet keeps only text that can be part of a product phrase, so a sheet with millions of data
+rows stays small. The whole extraction costs one shuffle and one scan of the cell table however many
+lookups run.
 
 Readings are staged in successive projections, each reading earlier results as columns, so no
 lookup is evaluated twice. Callers keep or drop sheets with ``optional_rows`` so that no filter
@@ -13,7 +14,7 @@ is pushed below the projections that compute the readings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayledger import profile
@@ -46,21 +47,37 @@ def _contains_any(txt: Column, phrases: list[str]) -> Column:
     return cond
 
 
-def gather_sheets(prepared: DataFrame) -> DataFrame:
-    """One row per sheet: row count, name, its distinct cells sorted row-major (``cells``) and
-    the same cells indexed by row number (``by_row``).
+def joined_text(texts: Column) -> Column:
+    """The texts of ``texts`` (place ``k`` among the sheet's rows with text, and ``t``) in order. Where rows
+    were left out between two of them, a line break keeps phrases from matching across the gap."""
+    return F.array_join(F.transform(texts, lambda x, i: F.concat(
+        F.when(F.get(texts, i - 1)["k"] == x["k"] - 1, "").otherwise("\n"), x["t"])), " ")
 
-    Rows are gathered first and then sheets; both groupings are keyed by the sheet, so they
+
+def gather_sheets(prepared: DataFrame, is_label, phrases: list[str]) -> DataFrame:
+    """One row per sheet: row count, name, the distinct cells of rows with a label sorted row-major
+    (``cells``), the same cells indexed by row number (``by_row``), and the text of all rows that hold a word
+    of ``phrases`` (``txt``).
+
+    Rows are gathered first and then sheets; all groupings are keyed by the sheet, so they
     reuse the sheet partitioning of ``prepare_cells`` without another shuffle.
     """
+    words = sorted({w for p in phrases for w in p.split()})
     cell = F.struct("r", "c", "norm", "value", "as_date", "blank")
     rows = prepared.groupBy(*SHEET, "r").agg(
         F.max("n_rows").alias("n_rows"), F.min("source_sheet").alias("source_sheet"),
         F.array_sort(F.collect_list(cell)).alias("row"))
+    said = F.filter(F.transform("row", lambda x: x["norm"]), lambda t: t != "")
+    rows = rows.withColumn("t", F.array_join(said, " "))
+    # The running count passes through a sheet's rows one at a time and holds none of them.
+    upto = Window.partitionBy(*SHEET).orderBy("r").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("k", F.sum((F.col("t") != "").cast("long")).over(upto))
+    labelled = F.when(F.exists("row", is_label), F.struct("r", "row"))
+    telling = F.when(_contains_any(F.col("t"), words), F.struct("k", "t"))
     return (rows.groupBy(*SHEET).agg(
         F.max("n_rows").alias("n_rows"), F.min("source_sheet").alias("source_sheet"),
-        F.array_sort(F.collect_list(F.struct("r", "row"))).alias("rows"))
-        .select(*SHEET, "n_rows", "source_sheet",
+        F.array_sort(F.collect_list(labelled)).alias("rows"), F.array_sort(F.collect_list(telling)).alias("texts"))
+        .select(*SHEET, "n_rows", "source_sheet", joined_text(F.col("texts")).alias("txt"),
                 F.flatten(F.transform("rows", lambda x: x["row"])).alias("cells"),
                 F.map_from_entries("rows").alias("by_row")))
 
@@ -84,11 +101,18 @@ def sheet_readings(prepared: DataFrame,
     ``volume``, ``revenue`` (both null unless the total row has two numbers), ``payments``
     (array of method, volume, revenue) and ``inv_ventas``."""
     cells, by_row = F.col("cells"), F.col("by_row")
+    method_of = F.create_map(*[F.lit(x) for kv in payment_labels.items() for x in kv])
+
+    def method(x):
+        return F.try_element_at(method_of, F.trim(F.rtrim(x["norm"], F.lit(":"))))
+
+    def is_label(x):
+        return (x["norm"].contains(header) | x["norm"].startswith(date_prefix) | x["norm"].startswith(price_prefix)
+                | x["norm"].isin(inventory_label, generic_total, *total_labels.values()) | method(x).isNotNull())
+
     # Stage 1: the sheet's text for phrase detection and its label cells.
-    s1 = gather_sheets(prepared).select(
-        *SHEET, "n_rows", "source_sheet", "cells", "by_row",
-        F.array_join(F.transform(F.filter(cells, lambda x: x["norm"] != ""),
-                                 lambda x: x["norm"]), " ").alias("txt"),
+    s1 = gather_sheets(prepared, is_label, [*gnv_phrases, *glp_phrases, *glp_pair]).select(
+        *SHEET, "n_rows", "source_sheet", "cells", "by_row", "txt",
         _first(F.filter(cells, lambda x: x["norm"].contains(header))).alias("head"),
         F.filter(cells, lambda x: x["norm"].startswith(date_prefix)).alias("date_anchors"),
         F.filter(cells, lambda x: x["norm"].startswith(price_prefix)).alias("price_anchors"),
@@ -140,13 +164,11 @@ def sheet_readings(prepared: DataFrame,
                        F.try_element_at(pv, F.lit(-1)))
     tr, tc = F.col("tot.r"), F.col("tot.c")
     # Stage 3: the two numbers of the total row, and every payment line of the block.
-    method_of = F.create_map(*[F.lit(x) for kv in payment_labels.items() for x in kv])
     block = F.filter(cells, lambda x: (x["norm"] != "") & (x["r"] > F.col("r0")) &
                      (x["r"] < tr) & (F.abs(x["c"] - F.col("c0")) <= slack) &
-                     F.try_element_at(method_of, F.trim(F.regexp_replace(x["norm"], ":+$", "")))
-                     .isNotNull())
+                     method(x).isNotNull())
     lines = F.transform(block, lambda x: F.struct(
-        F.try_element_at(method_of, F.trim(F.regexp_replace(x["norm"], ":+$", ""))).alias("m"),
+        method(x).alias("m"),
         F.slice(_right_of(by_row, x["r"], x["c"], number_span, has_value), 1, 2).alias("n")))
     s3 = s2.select(
         *SHEET, "n_rows", "source_sheet", "product", "date", "n_price_anchors",

@@ -40,6 +40,29 @@ def as_cells(spark, blocks):
     return spark.createDataFrame(data, CELL_SCHEMA)
 
 
+def test_product_phrases_may_cross_rows_but_not_gaps(spark):
+    def column(*texts):
+        return [(i, 0, "text", t, None) for i, t in enumerate(texts)]
+
+    cells = as_cells(spark, [
+        (1, column("nota", "subtotal", "GLP")), (2, column("total", "otra cosa", "GLP")),
+        (3, column("total", " ", "GLP")), (4, column("Inventario", "GNL")), (5, column("x"))])
+    found = {r.file_id: r.product for r in sheets.classify_sheets(sheets.prepare_cells(cells)).collect()}
+    assert found == {1: "GLP", 2: None, 3: "GLP", 4: "GNV", 5: None}
+
+
+def test_only_rows_with_labels_are_gathered(spark):
+    """A sheet with many data rows becomes a small row."""
+    from dayledger.operators.sheet_readings import gather_sheets
+    data = [(100 + i, c, "number", str(i), float(i)) for i in range(3000) for c in (0, 1)]
+    prepared = sheets.prepare_cells(as_cells(spark, [(1, daily_sheet(0, 0) + data)]))
+    sheet = gather_sheets(prepared, lambda x: x["norm"] == "TOTAL", ["TOTAL GLP"]).first()
+    assert {x.r for x in sheet.cells} == set(sheet.by_row) == {7} and sheet.txt.split()[0] == "TOTAL"
+    files = spark.createDataFrame([(1, "2025-08/12/a.xlsx")], FILES_SCHEMA)
+    record = sheets.sheet_records(prepared, files).first()
+    assert (record.volume, record.revenue, record.inv_ventas) == (15.0, 1500.5, 14.9)
+
+
 def test_sheet_record_independent_of_offset(spark):
     cells = as_cells(spark, [(1, daily_sheet(0, 0)), (2, daily_sheet(7, 3)),
                              (3, daily_sheet(2, 1) + daily_sheet(2, 1))])
