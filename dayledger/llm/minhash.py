@@ -31,6 +31,11 @@ BLOCK = 1 << 10
 PAIRS_PER_ROW = 2
 PIVOT_ROUNDS = 8
 SKETCH_BITS_APART = 25
+# Buckets of more rows are compared block by block, each block holding no more texts and shingles than this.
+LARGE_BUCKET = 128
+BLOCK_TEXTS, BLOCK_SHINGLES = 1 << 12, 1 << 20
+# Shingles that more texts of a block hold are counted by matrix products.
+COMMON_HOLDERS = 64
 
 
 def random_odd(seed: int, n: int) -> np.ndarray:
@@ -172,6 +177,98 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
 
 
+def holders(owner: np.ndarray, shingle: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts that hold each of ``n`` shingles: all in one array, with the start and size of each part."""
+    sizes = np.bincount(shingle, minlength=n)
+    return owner[np.argsort(shingle, kind="stable")], np.cumsum(sizes) - sizes, sizes
+
+
+def common_counts(a: tuple, b: tuple, shape: tuple[int, int]) -> np.ndarray:
+    """How many shingles each text of ``a`` has in common with each text of ``b``. Both are given as the owners of
+    shingles and the shingles, numbered from 0."""
+    n = 1 + max(a[1].max(initial=-1), b[1].max(initial=-1))
+    (texts_a, start_a, size_a), (texts_b, start_b, size_b) = holders(*a, n), holders(*b, n)
+    often = (np.maximum(size_a, size_b) > COMMON_HOLDERS) & (size_a > 0) & (size_b > 0)
+    counts = np.zeros(shape, np.float32)
+    column, width = np.where(often, np.cumsum(often) - 1, -1), 1 << 11
+    for first in range(0, int(often.sum()), width):
+        sides = []
+        for (owner, shingle), rows in zip((a, b), shape):
+            at = column[shingle] - first
+            here = (at >= 0) & (at < width) & often[shingle]
+            sides.append(np.zeros((rows, width), np.float32))
+            sides[-1][owner[here], at[here]] = 1
+        counts += sides[0] @ sides[1].T
+    pairs = np.where(often, 0, size_a * size_b)
+    rare = np.flatnonzero(pairs)
+    groups = np.cumsum(pairs[rare]) >> 22
+    for part in np.split(rare, np.flatnonzero(np.diff(groups)) + 1):
+        # Every holder in a beside every holder in b, shingle by shingle.
+        shingle = np.repeat(part, pairs[part])
+        at = np.arange(len(shingle)) - np.repeat(np.cumsum(pairs[part]) - pairs[part], pairs[part])
+        i = texts_a[start_a[shingle] + at // size_b[shingle]]
+        j = texts_b[start_b[shingle] + at % size_b[shingle]]
+        np.add.at(counts.ravel(), i * shape[1] + j, np.float32(1))
+    return counts
+
+
+def smallest_reachable(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` numbers, the smallest that links i-j lead to."""
+    least, before = np.arange(n), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        np.minimum.at(least, i, before[j])
+        np.minimum.at(least, j, before[i])
+        least = least[least]
+    return least
+
+
+def block_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar texts with a bucket in common, without making their pairs.
+
+    Every text lives in a block with others of its largest bucket. Two blocks that meet in a bucket are compared as
+    a whole in one task, which gives at most one link per text. So a set is moved once for each block that its own
+    block meets, not once for each candidate.
+    """
+    import pyarrow as pa
+
+    spark = rows.sparkSession
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("m"))
+    rows = stored(spark, rows.select("node", "n", "bucket").join(stored(spark, sizes, "bucket-sizes"), "bucket"),
+                  "large-bucket-rows")
+    homes = stored(spark, rows.groupBy("node", "n").agg(F.max(F.struct("m", "bucket"))["bucket"].alias("home")), "homes")
+    chunks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES))
+    chunks = stored(spark, homes.groupBy("home").agg(chunks.alias("chunks")), "home-sizes")
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "chunks"))
+    blocks = stored(spark, homes.join(chunks, "home").select("node", block.alias("block")), "blocks")
+    met = stored(spark, rows.join(blocks, "node").select("bucket", "block").distinct(), "blocks-of-buckets")
+    tasks = (met.withColumnRenamed("block", "x").join(met.withColumnRenamed("block", "y"), "bucket")
+             .where("x <= y").select("x", "y").distinct())
+    sent = tasks.select("x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
+    members = stored(spark, blocks.join(sets, "node"), "block-members")
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        nodes, s = table["node"].to_numpy(), table["s"].combine_chunks()
+        size = np.diff(s.offsets.to_numpy())
+        shingle = np.unique(s.flatten().to_numpy(), return_inverse=True)[1]
+        owner = np.repeat(np.arange(len(nodes)), size)
+        first = table["block"].to_numpy() == table["x"][0].as_py()
+        sides = []
+        for side in (first, ~first if not first.all() else first):
+            here = side[owner]
+            sides.append((np.flatnonzero(side), ((np.cumsum(side) - 1)[owner[here]], shingle[here])))
+        (at_a, a), (at_b, b) = sides
+        common = common_counts(a, b, (len(at_a), len(at_b)))
+        i, j = np.nonzero((100 + percent) * common >= percent * (size[at_a][:, None] + size[at_b]))
+        least = smallest_reachable(at_a[i], at_b[j], len(nodes))
+        linked = least != np.arange(len(nodes))
+        return pa.table({"a": nodes[linked], "b": nodes[least[linked]]})
+
+    return (sent.join(members, "block").select("x", "y", "block", "node", "s").groupBy("x", "y")
+            .applyInArrow(compare, "a long, b long"))
+
+
 def open_buckets(rows: DataFrame) -> DataFrame:
     """Buckets with rows of several parts: the ``largest`` part, the number of rows, and the pairs ``left``."""
     m = F.col("m").cast("double")
@@ -187,15 +284,15 @@ def near_links(sets: DataFrame, docs: DataFrame, words_per_shingle: int, percent
 
     A bucket (band value) of m members has m^2 / 2 pairs, and most are not needed in a large group of copies. As
     long as that settles most of the pairs left, each round compares the members of a bucket with one of them and
-    joins what is similar; only pairs of unconnected nodes then go on. At last all of those are compared, so no
-    link is lost.
+    joins what is similar; only pairs of unconnected nodes then go on. At last all of those are compared, those of
+    large buckets block by block, so no link is lost.
     """
     spark = sets.sparkSession
     rows = sets.select("node", "n", F.col("sketch")[0].alias("s1"), F.col("sketch")[1].alias("s2"),
                        F.explode("bands").alias("bucket"), F.col("node").alias("part"))
     links = parts = spark.createDataFrame([], "a long, b long")
-    full, before = None, float("inf")
-    for turn in range(PIVOT_ROUNDS + 1):
+    full, before, turn = None, float("inf"), 0
+    while True:
         buckets = stored(spark, open_buckets(rows), "open-buckets")
         rows = stored(spark, rows.join(buckets.select("bucket"), "bucket", "left_semi"), "bucket-rows")
         left, total = buckets.agg(F.sum("left"), F.sum("rows")).first()
@@ -204,14 +301,21 @@ def near_links(sets: DataFrame, docs: DataFrame, words_per_shingle: int, percent
         if full is None:
             full = sets_of(rows.select("node").distinct(), sets.select("node", "key", "version"), docs,
                            words_per_shingle)
-        last = turn == PIVOT_ROUNDS or left <= PAIRS_PER_ROW * total or left > before / 2
-        before = left
-        pairs = remaining_pairs(rows, buckets.select("bucket", "largest"), percent) if last \
-            else pivot_pairs(rows, turn, percent)
-        links = stored(spark, links.unionByName(similar_pairs(pairs, full, percent)), "similar-pairs")
+        settled = turn >= PIVOT_ROUNDS or left <= PAIRS_PER_ROW * total or left > before / 2
+        large = buckets.where(F.col("rows") > LARGE_BUCKET).select("bucket")
+        last = settled and large.isEmpty()
+        if last:
+            found = similar_pairs(remaining_pairs(rows, buckets.select("bucket", "largest"), percent), full, percent)
+        elif settled:
+            found = block_links(rows.join(large, "bucket", "left_semi"), full, percent)
+            rows, turn = rows.join(large, "bucket", "left_anti"), PIVOT_ROUNDS
+        else:
+            found = similar_pairs(pivot_pairs(rows, turn, percent), full, percent)
+        links = stored(spark, links.unionByName(found), "similar-pairs")
         parts = connected_components(links)
         if last:
             break
+        before, turn = left, turn + 1
         rows = rows.drop("part").join(parts, F.col("node") == F.col("a"), "left").select(
             "node", "n", "s1", "s2", "bucket", F.coalesce("b", "node").alias("part"))
     return parts

@@ -3,6 +3,7 @@
 import random
 import string
 
+import numpy as np
 import pytest
 
 from dayledger.llm import minhash
@@ -25,9 +26,11 @@ def plain_components(texts):
     return {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root))}
 
 
-@pytest.mark.parametrize("pairs_per_row", [minhash.PAIRS_PER_ROW, 0])
-def test_components_match_all_pairs(spark, monkeypatch, pairs_per_row):
+@pytest.mark.parametrize("pairs_per_row, large_bucket", [(minhash.PAIRS_PER_ROW, minhash.LARGE_BUCKET), (0, 99), (9, 2)])
+def test_components_match_all_pairs(spark, monkeypatch, pairs_per_row, large_bucket):
     monkeypatch.setattr(minhash, "PAIRS_PER_ROW", pairs_per_row)
+    monkeypatch.setattr(minhash, "LARGE_BUCKET", large_bucket)
+    monkeypatch.setattr(minhash, "BLOCK_TEXTS", 3)
     monkeypatch.setattr(minhash, "PIVOT_ROUNDS", 2)
     rng = random.Random(8)
     words = ["".join(rng.choices("abcdeéß", k=5)) for _ in range(400)]
@@ -45,6 +48,15 @@ def test_components_match_all_pairs(spark, monkeypatch, pairs_per_row):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain_components(texts)
 
 
+@pytest.mark.parametrize("common_holders", [0, 3, 99])
+def test_common_counts_match_intersections(monkeypatch, common_holders):
+    monkeypatch.setattr(minhash, "COMMON_HOLDERS", common_holders)
+    rng = np.random.default_rng(1)
+    a, b = ([set((rng.integers(0, 60, k) ** 2 // 30).tolist()) for k in rng.integers(0, 30, n)] for n in (20, 31))
+    flat = [(np.repeat(np.arange(len(x)), [len(s) for s in x]), np.array([v for s in x for v in s])) for x in (a, b)]
+    assert minhash.common_counts(*flat, (20, 31)).tolist() == [[len(x & y) for y in b] for x in a]
+
+
 def test_odd_ids(spark):
     long = " ".join(map(str, range(5000)))
     rows = [(4, long), (4, long), (2, long + " end"), (None, long), (None, "alone here now"), (9, ""), (None, None)]
