@@ -27,12 +27,11 @@ SEED = 42
 WORDS_HELD = 1 << 20
 # Hashes permuted at a time.
 BLOCK = 1 << 10
-# Pairs of a bucket are compared one by one once fewer of them are left than this times the bucket rows.
+# No more pivots are drawn once fewer pairs are left than this times the bucket rows.
 PAIRS_PER_ROW = 2
 PIVOT_ROUNDS = 8
 SKETCH_BITS_APART = 25
-# Buckets of more rows are compared block by block, each block holding no more texts and shingles than this.
-LARGE_BUCKET = 128
+# A block of texts that are compared with another block in one task holds no more texts and shingles than this.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1 << 12, 1 << 20
 # Shingles that more texts of a block hold are counted by matrix products.
 COMMON_HOLDERS = 64
@@ -149,14 +148,6 @@ def pivot_pairs(rows: DataFrame, seed: int, percent: int) -> DataFrame:
     return rows.join(pivots, "bucket").where(plausible(percent))
 
 
-def remaining_pairs(rows: DataFrame, largest: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a bucket that are not connected yet: the rows outside its largest part, each beside the
-    rows of the other parts."""
-    outside = rows.join(largest, "bucket").where("part != largest").drop("largest")
-    outside = stored(rows.sparkSession, named_other(outside), "bucket-outsiders")
-    return rows.join(outside, "bucket").where(plausible(percent))
-
-
 def sets_of(nodes: DataFrame, places: DataFrame, docs: DataFrame, words_per_shingle: int) -> DataFrame:
     """The full shingle set ``s`` of each node. ``places`` names the document (key and text hash) that stands for
     it, so that of many copies only one text is moved."""
@@ -235,7 +226,7 @@ def block_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     spark = rows.sparkSession
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("m"))
     rows = stored(spark, rows.select("node", "n", "bucket").join(stored(spark, sizes, "bucket-sizes"), "bucket"),
-                  "large-bucket-rows")
+                  "sized-bucket-rows")
     homes = stored(spark, rows.groupBy("node", "n").agg(F.max(F.struct("m", "bucket"))["bucket"].alias("home")), "homes")
     chunks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES))
     chunks = stored(spark, homes.groupBy("home").agg(chunks.alias("chunks")), "home-sizes")
@@ -270,10 +261,10 @@ def block_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def open_buckets(rows: DataFrame) -> DataFrame:
-    """Buckets with rows of several parts: the ``largest`` part, the number of rows, and the pairs ``left``."""
+    """Buckets with rows of several parts: the number of rows, and the pairs of different parts ``left``."""
     m = F.col("m").cast("double")
     return (rows.groupBy("bucket", "part").agg(F.count("*").alias("m")).groupBy("bucket")
-            .agg(F.max_by("part", "m").alias("largest"), F.sum("m").alias("rows"),
+            .agg(F.sum("m").alias("rows"),
                  ((F.sum(m) * F.sum(m) - F.sum(m * m)) / 2).alias("left"), F.count("*").alias("parts"))
             .where("parts > 1"))
 
@@ -284,8 +275,8 @@ def near_links(sets: DataFrame, docs: DataFrame, words_per_shingle: int, percent
 
     A bucket (band value) of m members has m^2 / 2 pairs, and most are not needed in a large group of copies. As
     long as that settles most of the pairs left, each round compares the members of a bucket with one of them and
-    joins what is similar; only pairs of unconnected nodes then go on. At last all of those are compared, those of
-    large buckets block by block, so no link is lost.
+    joins what is similar; only buckets with unconnected nodes then go on. At last these are compared in full, block
+    by block, so no link is lost.
     """
     spark = sets.sparkSession
     rows = sets.select("node", "n", F.col("sketch")[0].alias("s1"), F.col("sketch")[1].alias("s2"),
@@ -302,18 +293,10 @@ def near_links(sets: DataFrame, docs: DataFrame, words_per_shingle: int, percent
             full = sets_of(rows.select("node").distinct(), sets.select("node", "key", "version"), docs,
                            words_per_shingle)
         settled = turn >= PIVOT_ROUNDS or left <= PAIRS_PER_ROW * total or left > before / 2
-        large = buckets.where(F.col("rows") > LARGE_BUCKET).select("bucket")
-        last = settled and large.isEmpty()
-        if last:
-            found = similar_pairs(remaining_pairs(rows, buckets.select("bucket", "largest"), percent), full, percent)
-        elif settled:
-            found = block_links(rows.join(large, "bucket", "left_semi"), full, percent)
-            rows, turn = rows.join(large, "bucket", "left_anti"), PIVOT_ROUNDS
-        else:
-            found = similar_pairs(pivot_pairs(rows, turn, percent), full, percent)
+        found = block_links(rows, full, percent) if settled else similar_pairs(pivot_pairs(rows, turn, percent), full, percent)
         links = stored(spark, links.unionByName(found), "similar-pairs")
         parts = connected_components(links)
-        if last:
+        if settled:
             break
         before, turn = left, turn + 1
         rows = rows.drop("part").join(parts, F.col("node") == F.col("a"), "left").select(

@@ -26,11 +26,10 @@ def plain_components(texts):
     return {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, root))}
 
 
-@pytest.mark.parametrize("pairs_per_row, large_bucket", [(minhash.PAIRS_PER_ROW, minhash.LARGE_BUCKET), (0, 99), (9, 2)])
-def test_components_match_all_pairs(spark, monkeypatch, pairs_per_row, large_bucket):
+@pytest.mark.parametrize("pairs_per_row, block_texts", [(minhash.PAIRS_PER_ROW, minhash.BLOCK_TEXTS), (0, 3)])
+def test_components_match_all_pairs(spark, monkeypatch, pairs_per_row, block_texts):
     monkeypatch.setattr(minhash, "PAIRS_PER_ROW", pairs_per_row)
-    monkeypatch.setattr(minhash, "LARGE_BUCKET", large_bucket)
-    monkeypatch.setattr(minhash, "BLOCK_TEXTS", 3)
+    monkeypatch.setattr(minhash, "BLOCK_TEXTS", block_texts)
     monkeypatch.setattr(minhash, "PIVOT_ROUNDS", 2)
     rng = random.Random(8)
     words = ["".join(rng.choices("abcdeéß", k=5)) for _ in range(400)]
