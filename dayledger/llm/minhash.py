@@ -293,7 +293,10 @@ def near_links(sets: DataFrame, docs: DataFrame, words_per_shingle: int, percent
             full = sets_of(rows.select("node").distinct(), sets.select("node", "key", "version"), docs,
                            words_per_shingle)
         settled = turn >= PIVOT_ROUNDS or left <= PAIRS_PER_ROW * total or left > before / 2
-        found = block_links(rows, full, percent) if settled else similar_pairs(pivot_pairs(rows, turn, percent), full, percent)
+        if settled:
+            found = block_links(rows, full, percent)
+        else:
+            found = similar_pairs(pivot_pairs(rows, turn, percent), full, percent)
         links = stored(spark, links.unionByName(found), "similar-pairs")
         parts = connected_components(links)
         if settled:
