@@ -36,10 +36,13 @@ def prepare_cells(cells: DataFrame, by: list[str] = SHEET) -> DataFrame:
     (``norm``), number reading (``value``), date reading (``as_date``) and blankness computed once."""
     base = cells.select("file_id", "sheet_idx", "source_sheet", "n_rows", "r", "c", "kind",
                         "text", "num", "ts")
+    return with_readings(base.repartition(*by).distinct().withColumn("norm", fold_text(F.col("text"))))
+
+
+def with_readings(cells: DataFrame) -> DataFrame:
+    """Add the number reading, the date reading and the blankness of each cell."""
     kind, text, num, ts = F.col("kind"), F.col("text"), F.col("num"), F.col("ts")
-    return (base.repartition(*by).distinct()
-            .withColumn("norm", fold_text(text))
-            .withColumn("value", cell_number(kind, text, num))
+    return (cells.withColumn("value", cell_number(kind, text, num))
             .withColumn("as_date", cell_date(kind, text, num, ts))
             .withColumn("blank", is_blank(text)))
 
@@ -78,22 +81,24 @@ def find_anchors(prepared: DataFrame, predicate: F.Column, max_row: int | None =
     return prepared.where(cond).select(*ANCHOR, F.col("norm").alias("norm_text"))
 
 
-def _right_of(anchors: DataFrame, prepared: DataFrame, span: int, cell_filter: F.Column) -> DataFrame:
-    """Band join: each anchor with the cells of its row in columns ``c+1 .. c+span``."""
+def _right_of(anchors: DataFrame, prepared: DataFrame, span: int) -> DataFrame:
+    """Band join: each anchor with the cells of its row in columns ``c+1 .. c+span``. Cells are read after
+    the join, so the many cells that stand beside no anchor are never read."""
     a = anchors.select(*SHEET, "r", "c")
-    cells = prepared.where(cell_filter).select(
-        *SHEET, "r", F.col("c").alias("value_c"), "kind", "text", "num", "ts", "value", "as_date")
-    return (a.join(cells, SHEET_ROW, "inner")
-            .where((F.col("value_c") > F.col("c")) & (F.col("value_c") <= F.col("c") + span)))
+    cells = prepared.select(*SHEET, "r", F.col("c").alias("value_c"), "kind", "text", "num", "ts")
+    beside = (a.join(cells, SHEET_ROW, "inner")
+              .where((F.col("value_c") > F.col("c")) & (F.col("value_c") <= F.col("c") + span)))
+    return with_readings(beside)
 
 
 def numbers_right(anchors: DataFrame, prepared: DataFrame, k: int = 2,
                   span: int = profile.NUMBER_SPAN) -> DataFrame:
     """The first ``k`` cells right of each anchor (within ``span``) that read as a number."""
-    w = Window.partitionBy(*ANCHOR).orderBy("value_c")
-    return (_right_of(anchors, prepared, span, F.col("value").isNotNull())
-            .withColumn("ordinal", F.row_number().over(w).cast("int"))
-            .where(F.col("ordinal") <= k)
+    # Cells that are no number add nothing to the count. A filter before it would be moved below the join.
+    w = Window.partitionBy(*ANCHOR).orderBy("value_c").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (_right_of(anchors, prepared, span)
+            .withColumn("ordinal", F.count("value").over(w).cast("int"))
+            .where(F.col("value").isNotNull() & (F.col("ordinal") <= k))
             .select(*ANCHOR, "ordinal", "value_c", "value"))
 
 
@@ -101,7 +106,7 @@ def value_right(anchors: DataFrame, prepared: DataFrame, span: int = profile.VAL
     """The first non-blank cell of any type right of each anchor, within ``span`` columns."""
     first = F.min_by(F.struct("value_c", "kind", "text", "num", "ts", "value", "as_date"),
                      F.col("value_c"))
-    return (_right_of(anchors, prepared, span, ~F.col("blank"))
+    return (_right_of(anchors, prepared, span).where(~F.col("blank"))
             .groupBy(*ANCHOR).agg(first.alias("v"))
             .select(*ANCHOR, "v.*"))
 

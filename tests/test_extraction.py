@@ -173,3 +173,15 @@ def test_any_offset_reads_the_same_record(spark, r0, c0, with_notes):
     r = sheets.sheet_records(sheets.prepare_cells(cells), files).first()
     assert (r.date, r.volume, r.revenue, r.price, r.inv_ventas) == (
         dt.date(2025, 8, 11), 15.0, 1500.5, 137.48, 14.9)
+
+
+def test_cells_beside_no_label_are_not_read(spark):
+    """Numbers and dates are read after the join with the labels, from the few cells beside one."""
+    prepared = sheets.prepare_cells(as_cells(spark, [(1, daily_sheet(0, 0))]), sheets.SHEET_ROW)
+    anchors = sheets.find_anchors(prepared, sheets.label_match("TOTAL"))
+    for found in (sheets.value_right(anchors, prepared), sheets.numbers_right(anchors, prepared)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        below = plan[plan.index("Join Inner"):].split("\n", 1)[1]
+        assert "try_cast" not in below and "gettimestamp" not in below.lower()
+    assert [(r.ordinal, r.value_c, r.value) for r in sheets.numbers_right(anchors, prepared).orderBy("ordinal").collect()
+            ] == [(1, 1, 15.0), (2, 5, 1500.5)]
