@@ -64,19 +64,19 @@ def gather_sheets(prepared: DataFrame, is_label, phrases: list[str]) -> DataFram
     """
     words = sorted({w for p in phrases for w in p.split()})
     cell = F.struct("r", "c", "norm", "value", "as_date", "blank")
+    # Labels are told cell by cell, in compiled code, and not by a search through each gathered row.
     rows = prepared.groupBy(*SHEET, "r").agg(
         F.max("n_rows").alias("n_rows"), F.min("source_sheet").alias("source_sheet"),
-        F.array_sort(F.collect_list(cell)).alias("row"))
-    said = F.filter(F.transform("row", lambda x: x["norm"]), lambda t: t != "")
-    rows = rows.withColumn("t", F.array_join(said, " "))
+        F.sort_array(F.collect_list(cell)).alias("row"), F.bool_or(is_label(cell)).alias("labelled"))
+    rows = rows.withColumn("t", F.array_join(F.array_remove("row.norm", ""), " "))
     # The running count passes through a sheet's rows one at a time and holds none of them.
     upto = Window.partitionBy(*SHEET).orderBy("r").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("k", F.sum((F.col("t") != "").cast("long")).over(upto))
-    labelled = F.when(F.exists("row", is_label), F.struct("r", "row"))
+    labelled = F.when(F.col("labelled"), F.struct("r", "row"))
     telling = F.when(_contains_any(F.col("t"), words), F.struct("k", "t"))
     return (rows.groupBy(*SHEET).agg(
         F.max("n_rows").alias("n_rows"), F.min("source_sheet").alias("source_sheet"),
-        F.array_sort(F.collect_list(labelled)).alias("rows"), F.array_sort(F.collect_list(telling)).alias("texts"))
+        F.sort_array(F.collect_list(labelled)).alias("rows"), F.sort_array(F.collect_list(telling)).alias("texts"))
         .select(*SHEET, "n_rows", "source_sheet", joined_text(F.col("texts")).alias("txt"),
                 F.flatten(F.transform("rows", lambda x: x["row"])).alias("cells"),
                 F.map_from_entries("rows").alias("by_row")))

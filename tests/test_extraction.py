@@ -185,3 +185,10 @@ def test_cells_beside_no_label_are_not_read(spark):
         assert "try_cast" not in below and "gettimestamp" not in below.lower()
     assert [(r.ordinal, r.value_c, r.value) for r in sheets.numbers_right(anchors, prepared).orderBy("ordinal").collect()
             ] == [(1, 1, 15.0), (2, 5, 1500.5)]
+
+
+def test_labels_are_told_before_rows_are_gathered(spark):
+    """No gathered row is searched for labels or put in order by a comparison written in the plan."""
+    prepared = sheets.prepare_cells(as_cells(spark, [(1, daily_sheet(0, 0))]))
+    plan = sheets.sheet_totals(prepared)._jdf.queryExecution().optimizedPlan().toString()
+    assert "exists(" not in plan and "array_sort(" not in plan
