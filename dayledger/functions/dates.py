@@ -20,6 +20,9 @@ TEXT_DATE_LAYOUTS = [
     (r"^\d{1,2}/\d{1,2}/\d{2}$", "M/d/yy"),
 ]
 
+# Every layout has a separator between two digits.
+DATE_LIKE = r"\d[-/]\d"
+
 
 def valid_year(d: Column, min_year: int = profile.MIN_YEAR,
                max_year: int = profile.MAX_YEAR) -> Column:
@@ -37,7 +40,7 @@ def parse_text_date(text: Column, min_year: int = profile.MIN_YEAR,
     head = F.regexp_extract(strip_unicode(text), r"^[^ ,]*", 0)
     parsed = F.coalesce(*[F.when(head.rlike(shape), F.try_to_date(head, pattern))
                           for shape, pattern in TEXT_DATE_LAYOUTS])
-    return F.when(valid_year(parsed, min_year, max_year), parsed)
+    return F.when(text.rlike(DATE_LIKE) & valid_year(parsed, min_year, max_year), parsed)
 
 
 def serial_date(num: Column) -> Column:

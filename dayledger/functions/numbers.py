@@ -11,16 +11,18 @@ from dayledger.functions.text import strip_unicode
 WHOLE_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # The first number-looking run inside other text.
 EMBEDDED_NUMBER = r"-?\d[\d,]*\.?\d*"
+DIGIT = r"\d"
 
 
 def parse_number(text: Column) -> Column:
     """Number read from text: NBSP and commas removed, the whole string tried as a decimal,
-    else the first embedded number with its commas removed, else null."""
+    else the first embedded number with its commas removed, else null. Texts without a digit,
+    such as most labels, are told at once."""
     no_nbsp = F.replace(text, F.lit(" "), F.lit(""))
     whole = strip_unicode(F.replace(no_nbsp, F.lit(","), F.lit("")))
     embedded = F.regexp_replace(F.regexp_extract(no_nbsp, EMBEDDED_NUMBER, 0), ",", "")
-    return (F.when(whole.rlike(WHOLE_DECIMAL), whole.try_cast("double"))
-             .when(embedded != "", embedded.try_cast("double")))
+    return F.when(text.rlike(DIGIT), F.when(whole.rlike(WHOLE_DECIMAL), whole.try_cast("double"))
+                  .when(embedded != "", embedded.try_cast("double")))
 
 
 def cell_number(kind: Column, text: Column, num: Column) -> Column:

@@ -7,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dayledger.functions.dates import cell_date, parse_text_date
-from dayledger.functions.numbers import parse_number
+from dayledger.functions.dates import DATE_LIKE, cell_date, parse_text_date
+from dayledger.functions.numbers import DIGIT, parse_number
 from dayledger.functions.rounding import exact_sum, round_half_even
 from dayledger.functions.text import fold_text
 
@@ -153,3 +153,15 @@ def test_parse_text_date_matches_the_standard_library(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r.d for r in df.select(parse_text_date(F.col("v")).alias("d")).collect()]
     assert got == [python_date(t) for t in texts]
+
+
+def test_texts_without_the_marks_of_a_date_or_number_are_not_parsed(spark):
+    """Such texts, here made up, read as nothing either way."""
+    texts = ["TOTAL GLP", "", None, "2026-3-4", " 5/6/26, 10:00", "a 7", "１２", "1-2", "-.5", "3/4/2026x", "+1e3", "7/8"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    read = df.select("i", parse_number(F.col("t")).alias("n"), parse_text_date(F.col("t")).alias("d"))
+    assert [r.n for r in read.orderBy("i").collect()] == [None, None, None, 2026.0, 5.0, 7.0, None, 1.0, -0.5, 3.0,
+                                                          1000.0, 7.0]
+    assert [str(r.d) for r in read.orderBy("i").collect() if r.d] == ["2026-03-04", "2026-06-05"]
+    plan = df.select(parse_number(F.col("t")), parse_text_date(F.col("t")))._jdf.queryExecution().optimizedPlan().toString()
+    assert DATE_LIKE in plan and f", {DIGIT})" in plan
