@@ -72,7 +72,10 @@ _EXPANSION_CLASS = f"[{_char_class(_EXPANSIONS)[1:-1]}{HANGUL_CLASS[1:-1]}]"
 
 # Whitespace among ASCII characters as Python defines it.
 ASCII_WHITESPACE_CLASS = r"[\x09-\x0D\x1C-\x20]"
-NOT_ASCII = r"[^\x00-\x7F]"
+# Whitespace to replace by one space: any run but a single space. The first range passes over most characters in
+# one comparison, which is what the time of folding long texts goes into.
+SPACING = (rf"[\x00-\x20](?:(?<= ){ASCII_WHITESPACE_CLASS}+"
+           rf"|(?<=[\x09-\x0D\x1C-\x1F]){ASCII_WHITESPACE_CLASS}*)")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -99,8 +102,13 @@ def _expand(piece: Column) -> Column:
             .otherwise(piece))
 
 
+def _is_ascii(c: Column) -> Column:
+    """Whether a valid text has one byte for each character."""
+    return F.octet_length(c) == F.char_length(c)
+
+
 def _ascii_fold(c: Column) -> Column:
-    return F.trim(F.regexp_replace(F.upper(c), ASCII_WHITESPACE_CLASS + "+", " "))
+    return F.trim(F.regexp_replace(F.upper(c), SPACING, " "))
 
 
 def _rare_fold(c: Column) -> Column:
@@ -120,17 +128,23 @@ def fold_text(col: Column | str) -> Column:
     collapsing. Accented letters go through one table first, after which most texts are ASCII too; only the
     rest needs the full Unicode fold. Each step is computed once and each table stands in the plan once.
     """
-    raw = F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(""))
+    raw = F.make_valid_utf8(F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit("")))
     plain = _let(F.translate(raw, _TRANSLATE_FROM, _TRANSLATE_TO),
-                 lambda t: F.when(t.rlike(NOT_ASCII), _rare_fold(t)).otherwise(_ascii_fold(t)))
-    return F.when(raw.rlike(NOT_ASCII), plain).otherwise(_ascii_fold(raw))
+                 lambda t: F.when(_is_ascii(t), _ascii_fold(t)).otherwise(_rare_fold(t)))
+    return F.when(_is_ascii(raw), _ascii_fold(raw)).otherwise(plain)
+
+
+def _visible(c: Column) -> Column:
+    """Whether a text starts with a visible ASCII character."""
+    return F.ascii(c).between(33, 126)
 
 
 def strip_unicode(col: Column) -> Column:
     """Trim leading and trailing whitespace of any kind (not only spaces)."""
-    return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.when(_visible(col) & _visible(F.right(col, F.lit(1))), col).otherwise(
+        F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", ""))
 
 
 def is_blank(col: Column) -> Column:
     """True when a text is null or holds only whitespace."""
-    return F.coalesce(col.rlike(f"^{WHITESPACE_CLASS}*$"), F.lit(True))
+    return F.when(_visible(col), False).otherwise(F.coalesce(col.rlike(f"^{WHITESPACE_CLASS}*$"), F.lit(True)))

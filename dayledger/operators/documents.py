@@ -86,43 +86,43 @@ def _group(doc: F.Column, pattern: str, idx: int) -> F.Column:
     return comma_number(F.regexp_extract(doc, pattern, idx))
 
 
-def amount_columns(doc: F.Column | None = None) -> list[F.Column]:
-    doc = F.col("doc") if doc is None else doc
+def with_sales_lines(docs: DataFrame, labels: dict[str, str] = profile.DOC_PAYMENT_LABELS) -> DataFrame:
+    """Adds the first sales line of each kind (``_gross_line``, ``_net_line`` and one for each payment method,
+    empty where none is printed), so that a document is searched once for all figures of a line."""
+    kinds = {"gross": profile.DOC_GROSS_LABEL, "net": profile.DOC_NET_LABEL, **labels}
+    return docs.select("*", *[F.regexp_extract("doc", pair_pattern(label), 0).alias(f"_{kind}_line")
+                              for kind, label in kinds.items()])
+
+
+def amount_columns() -> list[F.Column]:
     gross, net = pair_pattern(profile.DOC_GROSS_LABEL), pair_pattern(profile.DOC_NET_LABEL)
-    return [_group(doc, gross, 1).alias("volume"),
-            _group(doc, gross, 2).alias("revenue"),
-            _group(doc, profile.DOC_PRICE_LABEL + r"\s+" + profile.DOC_NUMBER, 1).alias("price"),
-            _group(doc, net, 1).alias("volume_neto"),
-            _group(doc, net, 2).alias("revenue_neto")]
+    return [_group(F.col("_gross_line"), gross, 1).alias("volume"),
+            _group(F.col("_gross_line"), gross, 2).alias("revenue"),
+            _group(F.col("doc"), profile.DOC_PRICE_LABEL + r"\s+" + profile.DOC_NUMBER, 1).alias("price"),
+            _group(F.col("_net_line"), net, 1).alias("volume_neto"),
+            _group(F.col("_net_line"), net, 2).alias("revenue_neto")]
 
 
-def has_gross_line(doc: F.Column | None = None) -> F.Column:
-    doc = F.col("doc") if doc is None else doc
-    return doc.rlike(pair_pattern(profile.DOC_GROSS_LABEL))
+def has_gross_line() -> F.Column:
+    return F.col("_gross_line") != ""
 
 
 def fallback_columns(doc: F.Column | None = None) -> list[F.Column]:
     """Total sales volume, and the revenue of the last meter-total line."""
     doc = F.col("doc") if doc is None else doc
-    meter = r"\b" + profile.DOC_METER_TOTAL_LABEL + r"\s+" + profile.DOC_NUMBER + r"\s+" + \
-        profile.DOC_NUMBER
+    # The label comes first, since a search for fixed text is much faster than one for word starts.
+    label = profile.DOC_METER_TOTAL_LABEL
+    meter = rf"{label}(?<=\b{label})\s+" + profile.DOC_NUMBER + r"\s+" + profile.DOC_NUMBER
     last_rev = F.try_element_at(F.regexp_extract_all(doc, F.lit(meter), F.lit(2)), F.lit(-1))
     return [_group(doc, profile.DOC_TOTAL_SALES_LABEL + r"\s+" + profile.DOC_NUMBER, 1)
             .alias("fb_volume"),
             comma_number(last_rev).alias("fb_revenue")]
 
 
-def payment_columns(doc: F.Column | None = None,
-                    labels: dict[str, str] = profile.DOC_PAYMENT_LABELS) -> list[F.Column]:
+def payment_columns(labels: dict[str, str] = profile.DOC_PAYMENT_LABELS) -> list[F.Column]:
     """``pay_<m>_vol`` and ``pay_<m>_rev`` for every method the document layout prints."""
-    doc = F.col("doc") if doc is None else doc
-    cols = []
-    for method, label in labels.items():
-        pat = pair_pattern(label)
-        matched = doc.rlike(pat)
-        cols.append(F.when(matched, _group(doc, pat, 1)).alias(f"pay_{method}_vol"))
-        cols.append(F.when(matched, _group(doc, pat, 2)).alias(f"pay_{method}_rev"))
-    return cols
+    return [_group(F.col(f"_{method}_line"), pair_pattern(label), i).alias(f"pay_{method}_{part}")
+            for method, label in labels.items() for i, part in ((1, "vol"), (2, "rev"))]
 
 
 def classify_documents(docs: DataFrame) -> DataFrame:
@@ -135,12 +135,12 @@ def document_dates(docs: DataFrame) -> DataFrame:
 
 
 def document_amounts(docs: DataFrame) -> DataFrame:
-    return docs.select("file_id", *amount_columns())
+    return with_sales_lines(docs, {}).select("file_id", *amount_columns())
 
 
 def document_fallback_totals(docs: DataFrame) -> DataFrame:
     vol, rev = fallback_columns()
-    return optional_rows(docs, [F.col("file_id"), has_gross_line().alias("gross"),
+    return optional_rows(with_sales_lines(docs, {}), [F.col("file_id"), has_gross_line().alias("gross"),
                                 vol.alias("volume"), rev.alias("revenue")],
                          lambda r: ~r["gross"]).drop("gross")
 
@@ -148,9 +148,8 @@ def document_fallback_totals(docs: DataFrame) -> DataFrame:
 def document_payments(docs: DataFrame,
                       labels: dict[str, str] = profile.DOC_PAYMENT_LABELS) -> DataFrame:
     """One row per file and method whose sales line is printed."""
-    wide = docs.select("file_id", *payment_columns(labels=labels),
-                       *[F.col("doc").rlike(pair_pattern(lbl)).alias(f"_has_{m}")
-                         for m, lbl in labels.items()])
+    wide = with_sales_lines(docs, labels).select("file_id", *payment_columns(labels), *[
+        (F.col(f"_{m}_line") != "").alias(f"_has_{m}") for m in labels])
     entries = F.array(*[F.when(F.col(f"_has_{m}"), F.struct(
         F.lit(m).alias("method"), F.col(f"pay_{m}_vol").alias("pay_vol"),
         F.col(f"pay_{m}_rev").alias("pay_rev"))) for m in labels])
@@ -164,9 +163,12 @@ def document_payments(docs: DataFrame,
 def document_records(docs: DataFrame, report_files: DataFrame) -> DataFrame:
     """One record per document with a date and a volume; revenue may be missing."""
     pays = {f"pay_{m}_{p}" for m in profile.DOC_PAYMENT_LABELS for p in ("vol", "rev")}
-    staged = with_date_texts(docs).select(
+    staged = with_sales_lines(with_date_texts(docs)).select(
         "file_id", document_product().alias("product"), document_date().alias("date"),
-        has_gross_line().alias("_gross"), *amount_columns(), *fallback_columns(),
+        has_gross_line().alias("_gross"), *amount_columns(),
+        # Most documents have a gross line, and the others alone are searched for fallback totals.
+        *[F.when(~has_gross_line(), c).alias(name)
+          for c, name in zip(fallback_columns(), ("fb_volume", "fb_revenue"))],
         *payment_columns())
     volume = F.when(F.col("_gross"), F.col("volume")).otherwise(F.col("fb_volume"))
     revenue = F.when(F.col("_gross"), F.col("revenue")).otherwise(F.col("fb_revenue"))

@@ -1,6 +1,7 @@
 """Column functions: folding, lenient numbers and dates, half-even rounding."""
 
 import datetime as dt
+import itertools
 
 import pytest
 from hypothesis import given, settings
@@ -33,6 +34,14 @@ def test_fold_text(spark, raw, folded):
     assert one(spark, fold_text, raw) == folded
 
 
+def test_fold_collapses_white_space_as_python_does(spark):
+    """Every run of up to three characters among white space, a control character and a letter."""
+    marks = [" ", "\t", "\n", "\r", "\x1c", "\x1f", "\x07", "a"]
+    texts = [f"x{''.join(m)}y" for n in (1, 2, 3) for m in itertools.product(marks, repeat=n)]
+    rows = spark.createDataFrame([(t,) for t in texts], "v string").select("v", fold_text("v").alias("f")).collect()
+    assert [r.f for r in rows] == [" ".join(r.v.upper().split()) for r in rows]
+
+
 def test_fold_is_idempotent(spark):
     df = spark.createDataFrame([(" Crédito:\t x ",), ("m³",), ("ÀÉÎÕÜ ß",)], "v string")
     once = df.select(fold_text("v").alias("v"))
