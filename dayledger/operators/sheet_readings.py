@@ -1,8 +1,8 @@
 """Every sheet-level reading of a decoded workbook sheet in one pass.
 
 Cells are hash-partitioned by sheet once (in ``prepare_cells``) and gathered by row. Only rows that hold a
-label go on into the array of their sheet, sorted row-major, and every lookup (date and price beside their
-labels, the total row, payment lines, inventory sales) is a higher-order function over that array. Of the
+label go on to their sheet, with their labels in one sorted array, and every lookup (date and price beside their
+labels, the total row, payment lines, inventory sales) is a higher-order function over these. Of the
 other rows, a sheet keeps only text that can be part of a product phrase, so a sheet with millions of data
 rows stays small. The whole extraction costs one shuffle and one scan of the cell table however many
 lookups run.
@@ -55,19 +55,20 @@ def joined_text(texts: Column) -> Column:
 
 
 def gather_sheets(prepared: DataFrame, is_label, phrases: list[str]) -> DataFrame:
-    """One row per sheet: row count, name, the distinct cells of rows with a label sorted row-major
-    (``cells``), the same cells indexed by row number (``by_row``), and the text of all rows that hold a word
-    of ``phrases`` (``txt``).
+    """One row per sheet: row count, name, the distinct cells that are a label sorted row-major (``cells``), all
+    cells of their rows indexed by row number (``by_row``), and the text of all rows that hold a word of
+    ``phrases`` (``txt``).
 
     Rows are gathered first and then sheets; all groupings are keyed by the sheet, so they
     reuse the sheet partitioning of ``prepare_cells`` without another shuffle.
     """
     words = sorted({w for p in phrases for w in p.split()})
-    cell = F.struct("r", "c", "norm", "value", "as_date", "blank")
     # Labels are told cell by cell, in compiled code, and not by a search through each gathered row.
+    prepared = prepared.withColumn("label", is_label(F.struct("norm")))
+    cell = F.struct("r", "c", "norm", "value", "as_date", "blank", "label")
     rows = prepared.groupBy(*SHEET, "r").agg(
         F.max("n_rows").alias("n_rows"), F.min("source_sheet").alias("source_sheet"),
-        F.sort_array(F.collect_list(cell)).alias("row"), F.bool_or(is_label(cell)).alias("labelled"))
+        F.sort_array(F.collect_list(cell)).alias("row"), F.bool_or("label").alias("labelled"))
     rows = rows.withColumn("t", F.array_join(F.array_remove("row.norm", ""), " "))
     # The running count passes through a sheet's rows one at a time and holds none of them.
     upto = Window.partitionBy(*SHEET).orderBy("r").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -78,7 +79,7 @@ def gather_sheets(prepared: DataFrame, is_label, phrases: list[str]) -> DataFram
         F.max("n_rows").alias("n_rows"), F.min("source_sheet").alias("source_sheet"),
         F.sort_array(F.collect_list(labelled)).alias("rows"), F.sort_array(F.collect_list(telling)).alias("texts"))
         .select(*SHEET, "n_rows", "source_sheet", joined_text(F.col("texts")).alias("txt"),
-                F.flatten(F.transform("rows", lambda x: x["row"])).alias("cells"),
+                F.flatten(F.transform("rows", lambda x: F.filter(x["row"], lambda y: y["label"]))).alias("cells"),
                 F.map_from_entries("rows").alias("by_row")))
 
 

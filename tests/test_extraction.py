@@ -1,6 +1,7 @@
 """Label-anchored extraction: layouts at any offset give the same record; made-up reports."""
 
 import datetime as dt
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -63,6 +64,25 @@ def test_only_rows_with_labels_are_gathered(spark):
     assert (record.volume, record.revenue, record.inv_ventas) == (15.0, 1500.5, 14.9)
 
 
+def test_lookups_search_labels_only(spark):
+    """Cells beside a label are found through their row, so the searched array holds none of them."""
+    from dayledger.operators.sheet_readings import gather_sheets
+    prepared = sheets.prepare_cells(as_cells(spark, [(1, daily_sheet(0, 0))]))
+    sheet = gather_sheets(prepared, lambda x: x["norm"].startswith("T"), []).first()
+    assert [(x.r, x.c, x.norm) for x in sheet.cells] == [(5, 1, "TARJETAS"), (6, 0, "TARJETA"), (7, 0, "TOTAL")]
+    assert [len(sheet.by_row[r]) for r in (5, 6, 7)] == [2, 2, 4]
+
+
+def test_documents_are_searched_once_for_each_sales_line(spark):
+    docs = spark.createDataFrame([(1, "VENTAS BRUTAS 6,492.725 GLS RD$ 860,935.39 HORA DE INICIO 01/02/24")],
+                                 "file_id long, doc string")
+    records = documents.document_records(docs, spark.createDataFrame([(1, "a.pdf")], FILES_SCHEMA))
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"doc#\d+, VENTAS BRUTAS|RLIKE VENTAS BRUTAS", plan)) == 1
+    record = records.first()
+    assert (record.volume, record.revenue, str(record.date)) == (6492.725, 860935.39, "2024-02-01")
+
+
 def test_sheet_record_independent_of_offset(spark):
     cells = as_cells(spark, [(1, daily_sheet(0, 0)), (2, daily_sheet(7, 3)),
                              (3, daily_sheet(2, 1) + daily_sheet(2, 1))])
