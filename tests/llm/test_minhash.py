@@ -5,6 +5,7 @@ import string
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dayledger.llm import minhash
 
@@ -63,3 +64,13 @@ def test_odd_ids(spark):
     assert sorted(map(tuple, found), key=str) == sorted([
         (4, 4998, 2), (4, 4998, 2), (2, 4999, 2), (None, 4998, 2), (None, 1, None), (9, 0, 9), (None, 0, None)], key=str)
     assert minhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_only_wanted_texts_are_moved(spark):
+    docs = spark.range(5000).selectExpr("id AS key", "concat('text ', id) AS text").withColumn(
+        "version", F.xxhash64("text"))
+    found = minhash.marked(docs, docs.where("key % 100 = 7"))
+    assert found.columns == docs.columns
+    keys = {r.key for r in found.collect()}
+    assert keys >= set(range(7, 5000, 100)) and len(keys) < 60
+    assert minhash.marked(docs, docs.limit(0)).count() == 0
